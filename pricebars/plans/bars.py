@@ -167,3 +167,126 @@ def bars_outside_slices(spark: SparkSession, data_dir: str, anchor: str = "2023-
     start = F.timestamp_add("DAY", F.col("MONTHS_NUMBER") * -30, anchor_ts)
     late = (F.col(TIME) < start) | (F.col(TIME) >= anchor_ts)
     return bars.join(runs, RUN_TS, "inner").where(late).select(SYMBOL, RUN_TS, TIME, CLOSE, "MONTHS_NUMBER")
+
+
+# Reference SQL (DuckDB dialect) over the tables as views of their own names.
+# Each states what the job of the same name returns; tests compare the two.
+
+_CLEAN_BARS_CTE = """
+clean AS (
+    SELECT DISTINCT symbol, run_ts, time, open, high, low, close, volume
+    FROM price_bars
+    WHERE symbol IS NOT NULL AND run_ts IS NOT NULL AND time IS NOT NULL
+      AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+      AND close IS NOT NULL AND volume IS NOT NULL
+      AND NOT isnan(open) AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(close)
+)"""
+
+_PAIRS_CTE = _CLEAN_BARS_CTE + """,
+m AS (
+    SELECT symbol AS COMPANY, run_ts AS RUN_TS, CAST(year(time) AS INTEGER) AS YEAR,
+           CAST(month(time) AS INTEGER) AS MONTH, time, close
+    FROM {source}
+),
+b AS (SELECT COMPANY, RUN_TS, YEAR, MONTH, min(time) AS lo, max(time) AS hi FROM m GROUP BY ALL),
+s AS (SELECT m.COMPANY, m.RUN_TS, m.YEAR, m.MONTH, m.close AS START_PRICE
+      FROM m JOIN b USING (COMPANY, RUN_TS, YEAR, MONTH) WHERE m.time = b.lo),
+e AS (SELECT m.COMPANY, m.RUN_TS, m.YEAR, m.MONTH, m.close AS END_PRICE
+      FROM m JOIN b USING (COMPANY, RUN_TS, YEAR, MONTH) WHERE m.time = b.hi),
+pairs AS (SELECT COMPANY, RUN_TS, YEAR, MONTH, START_PRICE, END_PRICE FROM s JOIN e USING (COMPANY, RUN_TS, YEAR, MONTH))"""
+
+_PROFIT_EXPR = """(CASE WHEN CAST({s} AS DOUBLE) >= CAST({e} AS DOUBLE)
+            THEN (CAST({s} AS DOUBLE) / nullif(CAST({e} AS DOUBLE), 0) - 1) * -100
+            WHEN CAST({s} AS DOUBLE) < CAST({e} AS DOUBLE)
+            THEN (CAST({e} AS DOUBLE) / nullif(CAST({s} AS DOUBLE), 0) - 1) * 100 END) + 0.0"""
+
+MONTHLY_PROFIT_SQL = "WITH " + _PAIRS_CTE.format(source="clean") + """
+SELECT YEAR, MONTH, """ + _PROFIT_EXPR.format(s="START_PRICE", e="END_PRICE") + """ AS PROFIT, COMPANY, RUN_TS
+FROM pairs"""
+
+MONTHLY_PROFIT_ONE_SQL = "WITH " + _CLEAN_BARS_CTE + """,
+m AS (SELECT symbol AS COMPANY, run_ts AS RUN_TS, CAST(year(time) AS INTEGER) AS YEAR,
+             CAST(month(time) AS INTEGER) AS MONTH, time, close FROM clean),
+b AS (SELECT COMPANY, RUN_TS, YEAR, MONTH, min(time) AS lo, max(time) AS hi FROM m GROUP BY ALL),
+g AS (SELECT b.COMPANY, b.RUN_TS, b.YEAR, b.MONTH,
+             min(m.close) FILTER (WHERE m.time = b.lo) AS S,
+             max(m.close) FILTER (WHERE m.time = b.hi) AS E
+      FROM m JOIN b USING (COMPANY, RUN_TS, YEAR, MONTH) GROUP BY ALL)
+SELECT YEAR, MONTH, """ + _PROFIT_EXPR.format(s="S", e="E") + """ AS PROFIT, COMPANY, RUN_TS FROM g"""
+
+NEWEST_RUN_PROFIT_OF_BARS_SQL = "WITH newest AS (SELECT symbol, max(run_ts) AS run_ts FROM price_bars GROUP BY symbol), " + _PAIRS_CTE.format(
+    source="(SELECT c.* FROM clean c JOIN newest USING (symbol, run_ts))"
+).replace("clean AS (", "clean AS (", 1) + """
+SELECT YEAR, MONTH, """ + _PROFIT_EXPR.format(s="START_PRICE", e="END_PRICE") + """ AS PROFIT, COMPANY
+FROM pairs"""
+
+CLEAN_BARS_SQL = "WITH " + _CLEAN_BARS_CTE + """
+SELECT symbol AS SYMBOL, run_ts AS RUN_TS, time AS TIME, open AS OPEN, high AS HIGH, low AS LOW,
+       close AS CLOSE, volume AS VOLUME FROM clean"""
+
+DISTINCT_BARS_SQL = """SELECT DISTINCT symbol AS SYMBOL, run_ts AS RUN_TS, time AS TIME, open AS OPEN, high AS HIGH,
+       low AS LOW, close AS CLOSE, volume AS VOLUME FROM price_bars"""
+
+COMPLETE_BARS_SQL = """SELECT symbol AS SYMBOL, run_ts AS RUN_TS, time AS TIME, open AS OPEN, high AS HIGH,
+       low AS LOW, close AS CLOSE, volume AS VOLUME FROM price_bars
+WHERE symbol IS NOT NULL AND run_ts IS NOT NULL AND time IS NOT NULL
+  AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+  AND NOT isnan(open) AND NOT isnan(high) AND NOT isnan(low) AND NOT isnan(close)"""
+
+UPPERCASE_BARS_SQL = """SELECT symbol AS SYMBOL, run_ts AS RUN_TS, time AS TIME, open AS OPEN, high AS HIGH,
+       low AS LOW, close AS CLOSE, volume AS VOLUME FROM price_bars"""
+
+BAR_CALENDAR_SQL = """SELECT symbol AS SYMBOL, time AS TIME, CAST(year(time) AS INTEGER) AS YEAR,
+       CAST(month(time) AS INTEGER) AS MONTH FROM price_bars WHERE time IS NOT NULL"""
+
+PROJECTED_PRICES_SQL = "WITH " + _CLEAN_BARS_CTE + """
+SELECT symbol AS COMPANY, run_ts AS RUN_TS, time AS TIME, close AS CLOSE FROM clean"""
+
+_PROJECTED_CAL = "WITH " + _CLEAN_BARS_CTE + """,
+p AS (SELECT symbol AS COMPANY, run_ts AS RUN_TS, time AS TIME, close AS CLOSE,
+             CAST(year(time) AS INTEGER) AS YEAR, CAST(month(time) AS INTEGER) AS MONTH FROM clean)"""
+
+MONTH_LATEST_TIMES_SQL = _PROJECTED_CAL + """
+SELECT COMPANY, RUN_TS, TIME, CLOSE, YEAR, MONTH,
+       max(TIME) OVER (PARTITION BY COMPANY, RUN_TS, YEAR, MONTH) AS MAX_DATE_IN_MONTH_YEAR FROM p"""
+
+MONTH_EARLIEST_TIMES_SQL = _PROJECTED_CAL + """
+SELECT COMPANY, RUN_TS, TIME, CLOSE, YEAR, MONTH,
+       min(TIME) OVER (PARTITION BY COMPANY, RUN_TS, YEAR, MONTH) AS MIN_DATE_IN_MONTH_YEAR FROM p"""
+
+MONTH_END_PRICES_SQL = _PROJECTED_CAL + """
+SELECT COMPANY, RUN_TS, YEAR, MONTH, TIME, CLOSE AS END_PRICE FROM p
+QUALIFY TIME = max(TIME) OVER (PARTITION BY COMPANY, RUN_TS, YEAR, MONTH)"""
+
+MONTH_START_PRICES_SQL = _PROJECTED_CAL + """
+SELECT COMPANY, RUN_TS, YEAR, MONTH, TIME, CLOSE AS START_PRICE FROM p
+QUALIFY TIME = min(TIME) OVER (PARTITION BY COMPANY, RUN_TS, YEAR, MONTH)"""
+
+MONTH_BOUNDARY_PAIRS_SQL = "WITH " + _PAIRS_CTE.format(source="clean") + """
+SELECT COMPANY, RUN_TS, YEAR, MONTH, START_PRICE, END_PRICE FROM pairs"""
+
+BOUNDARY_PROFITS_SQL = "WITH " + _PAIRS_CTE.format(source="clean") + """
+SELECT COMPANY, RUN_TS, YEAR, MONTH, START_PRICE, END_PRICE,
+       """ + _PROFIT_EXPR.format(s="START_PRICE", e="END_PRICE") + """ AS PROFIT FROM pairs"""
+
+BOUNDARY_TIES_SQL = _PROJECTED_CAL + """,
+b AS (SELECT COMPANY, RUN_TS, YEAR, MONTH, min(TIME) AS lo, max(TIME) AS hi FROM p GROUP BY ALL),
+c AS (SELECT COMPANY, RUN_TS, YEAR, MONTH,
+             count(*) FILTER (WHERE TIME = lo) AS START_ROWS,
+             count(*) FILTER (WHERE TIME = hi) AS END_ROWS
+      FROM p JOIN b USING (COMPANY, RUN_TS, YEAR, MONTH) GROUP BY ALL)
+SELECT COMPANY, RUN_TS, YEAR, MONTH, START_ROWS, END_ROWS, START_ROWS * END_ROWS AS PAIRS
+FROM c WHERE START_ROWS * END_ROWS > 1"""
+
+NEWEST_MONTH_COVERAGE_SQL = "WITH newest AS (SELECT symbol, max(run_ts) AS run_ts FROM price_bars GROUP BY symbol), " + _CLEAN_BARS_CTE + """
+SELECT symbol AS COMPANY, CAST(year(time) AS INTEGER) AS YEAR, CAST(month(time) AS INTEGER) AS MONTH,
+       min(time) AS FIRST_TIME, max(time) AS LAST_TIME, count(*) AS BARS,
+       count(DISTINCT CAST(time AS DATE)) AS TRADING_DAYS
+FROM clean JOIN newest USING (symbol, run_ts) GROUP BY ALL"""
+
+BARS_OUTSIDE_SLICES_SQL = """
+SELECT b.symbol AS SYMBOL, b.run_ts AS RUN_TS, b.time AS TIME, b.close AS CLOSE, r.months_number AS MONTHS_NUMBER
+FROM price_bars b JOIN ingest_runs r ON b.run_ts = r.run_ts AND r.months_number BETWEEN 1 AND 24
+WHERE b.time IS NOT NULL
+  AND (b.time < TIMESTAMP '2023-01-02 00:00:00' - to_days(30 * r.months_number)
+       OR b.time >= TIMESTAMP '2023-01-02 00:00:00')"""
