@@ -156,14 +156,14 @@ def runs_with_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over the tables as views of their own names.
 
-_LANDED_LINES_CTE = r"""
-f AS (SELECT symbol, run_ts, file_name, string_split(content, chr(10)) AS parts FROM landed_files),
+_LINES_CTE = r"""
+f AS (SELECT symbol, run_ts, file_name, string_split(content, chr(10)) AS parts FROM ({source})),
 fi AS (SELECT symbol, run_ts, file_name, parts, unnest(range(1, len(parts) + 1)) AS i FROM f),
 l AS (SELECT symbol, run_ts, file_name, CAST(i AS INTEGER) AS LINE_NO, regexp_replace(parts[i], '\r$', '') AS LINE FROM fi),
 fs AS (SELECT *, string_split(LINE, ',') AS x FROM l WHERE LINE <> ''),
 parsed AS (
     SELECT symbol, run_ts, file_name, LINE_NO, LINE,
-        CASE WHEN regexp_full_match(x[1], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN TRY_CAST(x[1] AS TIMESTAMP) END AS TIME,
+        CASE WHEN regexp_full_match(x[1], '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}') THEN TRY_CAST(x[1] AS TIMESTAMP) END AS TIME,
         CASE WHEN regexp_full_match(x[2], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN') THEN TRY_CAST(x[2] AS FLOAT) END AS OPEN,
         CASE WHEN regexp_full_match(x[3], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN') THEN TRY_CAST(x[3] AS FLOAT) END AS HIGH,
         CASE WHEN regexp_full_match(x[4], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN') THEN TRY_CAST(x[4] AS FLOAT) END AS LOW,
@@ -172,6 +172,14 @@ parsed AS (
     FROM fs
 )"""
 
+
+def _lines_cte(source: str) -> str:
+    """CTEs ending in ``parsed``: every non-empty line of ``source``'s content, parsed."""
+    return _LINES_CTE.format(source=source)
+
+
+_LANDED_LINES_CTE = _lines_cte("SELECT symbol, run_ts, file_name, content FROM landed_files")
+
 _COMPLETE = """(TIME IS NOT NULL AND OPEN IS NOT NULL AND HIGH IS NOT NULL AND LOW IS NOT NULL
      AND CLOSE IS NOT NULL AND VOLUME IS NOT NULL
      AND NOT isnan(OPEN) AND NOT isnan(HIGH) AND NOT isnan(LOW) AND NOT isnan(CLOSE))"""

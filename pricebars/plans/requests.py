@@ -163,16 +163,20 @@ SELECT * FROM (
               WHEN regexp_matches(body, '^\s*\{') THEN 'notice' END AS REASON
   FROM final) WHERE REASON IS NOT NULL"""
 
-REPLAYED_FETCH_SQL = "WITH " + _FINAL_CTE + f""",
+_REPLAYED_CTE = _FINAL_CTE + f""",
 req AS (SELECT run_id, {_CANON} AS COMPANY, CAST(n AS INTEGER) AS SLICE_NO,
                'year' || CAST((n - 1) // 12 + 1 AS VARCHAR) || 'month' || CAST((n - 1) % 12 + 1 AS VARCHAR) AS SLICE
-        FROM (SELECT *, unnest(range(1, months_number + 1)) AS n FROM ingest_runs WHERE months_number BETWEEN 1 AND 24))
+        FROM (SELECT *, unnest(range(1, months_number + 1)) AS n FROM ingest_runs WHERE months_number BETWEEN 1 AND 24)),
+replayed AS (
 SELECT req.run_id AS RUN_ID, SLICE_NO, COMPANY, f.status_code AS STATUS,
        CASE WHEN f.status_code = 200 THEN f.body END AS PAYLOAD,
        CASE WHEN f.status_code IS NULL THEN 'no response'
             WHEN f.status_code <> 200 THEN 'HTTP ' || CAST(f.status_code AS VARCHAR) || ': ' || coalesce(f.body, '') END AS ERROR,
        coalesce(f.attempts, 0) AS ATTEMPTS
-FROM req LEFT JOIN final f ON f.run_id = req.run_id AND f.slice_label = req.SLICE"""
+FROM req LEFT JOIN final f ON f.run_id = req.run_id AND f.slice_label = req.SLICE)"""
+
+REPLAYED_FETCH_SQL = "WITH " + _REPLAYED_CTE + """
+SELECT * FROM replayed"""
 
 OVERSIZED_ANSWERS_SQL = """
 SELECT response_id AS RESPONSE_ID, run_id AS RUN_ID, symbol AS SYMBOL, slice_label AS SLICE_LABEL,

@@ -20,11 +20,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..functions.payload import bar_is_complete, parse_bar, payload_lines
 from ..schema import BAR_FIELDS
 
+# The text reader takes string columns only; run_ts is cast after reading.
 LANDED_TEXT_SCHEMA = StructType(
     [
         StructField("value", StringType(), True),
         StructField("company", StringType(), True),
-        StructField("run_ts", LongType(), True),
+        StructField("run_ts", StringType(), True),
     ]
 )
 
@@ -120,10 +121,32 @@ def read_landed_text(spark: SparkSession, root: str, extra_partitions: StructTyp
     """
     schema = LANDED_TEXT_SCHEMA
     if extra_partitions is not None:
-        schema = StructType(schema.fields + extra_partitions.fields)
-    df = spark.read.schema(schema).option("wholetext", True).text(root)
+        schema = StructType(schema.fields + [StructField(f.name, StringType(), True) for f in extra_partitions.fields])
+    df = spark.read.schema(schema).text(root, wholetext=True)
     text = F.expr("substring(value, 1, length(value) - 1)")
-    return df.withColumn("TEXT", text).drop("value")
+    casts = {"run_ts": F.col("run_ts").cast("bigint")}
+    if extra_partitions is not None:
+        casts.update({f.name: F.col(f.name).cast(f.dataType) for f in extra_partitions.fields})
+    return df.withColumns(casts).withColumn("TEXT", text).drop("value")
+
+
+def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """company, run_ts, size_bytes of every landed file, without reading any content.
+
+    Folder values are kept as text while the listing is built, so a company
+    such as ``012345`` is not turned into a number.
+    """
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        listing = spark.read.format("binaryFile").load(root)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    return listing.select("company", F.col("run_ts").cast("bigint").alias("run_ts"), F.col("length").alias("size_bytes"))
 
 
 def read_newest_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -133,12 +156,7 @@ def read_newest_landed(spark: SparkSession, root: str) -> DataFrame:
     content) with a grouped max, one row per company, and applied as a
     partition filter so the scan lists and opens the newest folders only.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary, company string, run_ts bigint")
-        .load(root)
-        .select("company", "run_ts", F.col("length").alias("size_bytes"))
-    )
+    listing = list_landed_files(spark, root)
     newest = newest_landed_runs(listing, "company", "run_ts").collect()
     if not newest:
         return read_landed_text(spark, root).limit(0)
