@@ -208,9 +208,8 @@ NEWEST_RUN_TAGGED_SQL = "WITH " + _NEWEST_CTE + "," + _LANDED_LINES_CTE + """
 SELECT TIME, OPEN, HIGH, LOW, CLOSE, VOLUME, symbol AS COMPANY
 FROM parsed JOIN newest USING (symbol, run_ts)"""
 
-NEWEST_SNAPSHOT_PROFIT_SQL = "WITH " + _NEWEST_CTE + "," + _LANDED_LINES_CTE + """,
-clean AS (SELECT DISTINCT symbol, TIME, OPEN, HIGH, LOW, CLOSE, VOLUME
-          FROM parsed JOIN newest USING (symbol, run_ts) WHERE """ + _COMPLETE + """),
+_SNAPSHOT_PROFIT_TAIL = """,
+clean AS (SELECT DISTINCT symbol, TIME, OPEN, HIGH, LOW, CLOSE, VOLUME FROM chosen WHERE """ + _COMPLETE + """),
 m AS (SELECT symbol AS COMPANY, CAST(year(TIME) AS INTEGER) AS YEAR, CAST(month(TIME) AS INTEGER) AS MONTH,
              TIME, CAST(CLOSE AS DOUBLE) AS CLOSE FROM clean),
 b AS (SELECT COMPANY, YEAR, MONTH, min(TIME) AS lo, max(TIME) AS hi FROM m GROUP BY ALL),
@@ -221,6 +220,12 @@ SELECT YEAR, MONTH,
        COMPANY
 FROM s JOIN e USING (COMPANY, YEAR, MONTH)"""
 
+NEWEST_SNAPSHOT_PROFIT_SQL = (
+    "WITH " + _NEWEST_CTE + "," + _LANDED_LINES_CTE
+    + ",\nchosen AS (SELECT parsed.* FROM parsed JOIN newest USING (symbol, run_ts))"
+    + _SNAPSHOT_PROFIT_TAIL
+)
+
 BAD_LANDED_LINES_SQL = "WITH " + _LANDED_LINES_CTE + """
 SELECT symbol AS SYMBOL, run_ts AS RUN_TS, file_name AS FILE_NAME, LINE_NO, LINE
 FROM parsed WHERE NOT coalesce(""" + _COMPLETE + """, false)"""

@@ -131,7 +131,7 @@ def read_landed_text(spark: SparkSession, root: str, extra_partitions: StructTyp
 
 
 def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """company, run_ts, size_bytes of every landed file, without reading any content.
+    """company, run_ts and payload size_bytes of every landed file, without reading any content.
 
     Folder values are kept as text while the listing is built, so a company
     such as ``012345`` is not turned into a number.
@@ -146,7 +146,9 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-    return listing.select("company", F.col("run_ts").cast("bigint").alias("run_ts"), F.col("length").alias("size_bytes"))
+    # Every landed file ends with the one LF the writer adds after the payload.
+    payload_bytes = F.greatest(F.col("length") - 1, F.lit(0))
+    return listing.select("company", F.col("run_ts").cast("bigint").alias("run_ts"), payload_bytes.alias("size_bytes"))
 
 
 def read_newest_landed(spark: SparkSession, root: str) -> DataFrame:
