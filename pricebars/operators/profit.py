@@ -2,23 +2,26 @@
 
 Plan, for bars keyed by a series (company and run) and calendar month:
 
-1. Drop incomplete rows (narrow filter, pushed to the scan).
-2. Find each month's first and last time with a grouped min/max. This is a
-   partial aggregation: each task sends one row per month it saw, so the
-   exchange is tiny and a hot company costs nothing extra.
-3. Join the bars to those boundary times on (series, month, time). Only bars
-   at a boundary survive. Adaptive execution broadcasts the boundary side when
-   its measured size allows and otherwise shuffles both sides on the join key;
-   the key includes the month, so no group grows with the data.
-4. Remove exact repeats among the surviving rows only (cleaning commutes with
-   the boundary filter, because repeats share their time), gather the closes
-   at each boundary and pair them.
+1. Drop incomplete rows (a narrow filter whose null checks reach the scan).
+2. One window partitioned by (series, year, month) puts each month's first
+   and last time on its rows. This is the only exchange of the bars: one
+   shuffle, hash-partitioned on the run-month key.
+3. Keep only rows at a boundary, then remove exact repeats among them (repeats
+   share their time, so cleaning commutes with the boundary filter) and gather
+   the closes at each boundary. Both steps need clustering by a superset of
+   the run-month key, which the window's partitioning already provides, so
+   neither shuffles again.
+
+A group is one run-month of one company, bounded by the bars one monthly
+slice can hold, so a company holding a large share of all bars is spread over
+its many runs and months rather than landing in one task.
 
 ``ties="all"`` reproduces the classic self-join result: m closes at the first
 time and n at the last give m x n rows. ``ties="one"`` gives one row per
 month -- the lowest close at the first time against the highest close at the
-last -- from a single partial aggregation, with no join and no repeat removal
-(min and max ignore repeats).
+last -- from a single partial aggregation: each task sends one row per month it
+saw, so the exchange is tiny and needs no repeat removal (min and max ignore
+repeats).
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from __future__ import annotations
 import logging
 import threading
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import with_calendar
@@ -42,35 +45,20 @@ _IS_START = "_IS_START"
 _IS_END = "_IS_END"
 
 
-def month_bounds(rows: DataFrame, series) -> DataFrame:
-    """First and last time of every series-month (one row per series-month)."""
-    key = [*series, YEAR, MONTH]
-    return rows.groupBy(*key).agg(F.min(TIME).alias(_FIRST), F.max(TIME).alias(_LAST))
-
-
 def boundary_rows(rows: DataFrame, series, distinct: bool = True) -> DataFrame:
     """Rows at their series-month's first or last time, flagged as start and/or end.
 
     ``rows`` must carry YEAR and MONTH. With ``distinct``, rows equal in every
     input column count once.
     """
-    key = [*series, YEAR, MONTH]
-    bounds = month_bounds(rows, series)
-    same = F.col(_FIRST) == F.col(_LAST)
-    edge = F.struct
-    edges = bounds.select(
-        *key,
-        F.explode(
-            F.when(same, F.array(edge(F.col(_FIRST).alias(TIME), F.lit(True).alias(_IS_START), F.lit(True).alias(_IS_END))))
-            .otherwise(
-                F.array(
-                    edge(F.col(_FIRST).alias(TIME), F.lit(True).alias(_IS_START), F.lit(False).alias(_IS_END)),
-                    edge(F.col(_LAST).alias(TIME), F.lit(False).alias(_IS_START), F.lit(True).alias(_IS_END)),
-                )
-            )
-        ).alias("_edge"),
-    ).select(*key, "_edge.*")
-    at_edges = rows.join(edges, [*key, TIME], "inner")
+    month = Window.partitionBy(*series, YEAR, MONTH)
+    time = F.col(TIME)
+    flagged = rows.withColumns({_FIRST: F.min(TIME).over(month), _LAST: F.max(TIME).over(month)})
+    at_edges = (
+        flagged.where((time == F.col(_FIRST)) | (time == F.col(_LAST)))
+        .withColumns({_IS_START: time == F.col(_FIRST), _IS_END: time == F.col(_LAST)})
+        .drop(_FIRST, _LAST)
+    )
     return at_edges.distinct() if distinct else at_edges
 
 
