@@ -154,14 +154,12 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
 def read_newest_landed(spark: SparkSession, root: str) -> DataFrame:
     """Files of each company's newest run, reading only those run folders.
 
-    The run list is derived from the folder listing (file sizes only, no
-    content) with a grouped max, one row per company, and applied as a
-    partition filter so the scan lists and opens the newest folders only.
+    The run list comes from the folder listing (file sizes only, no content)
+    as a grouped max, one row per company, and is applied with a semi-join on
+    the partition columns. Spark turns that join into a dynamic partition
+    filter on the text scan, so older run folders are never opened. Should the
+    run list ever be too large to broadcast, the same join still gives the
+    same rows, reading all runs.
     """
-    listing = list_landed_files(spark, root)
-    newest = newest_landed_runs(listing, "company", "run_ts").collect()
-    if not newest:
-        return read_landed_text(spark, root).limit(0)
-    chosen = [f"{r['company']}\u0000{r['run_ts']}" for r in newest]
-    df = read_landed_text(spark, root)
-    return df.where(F.concat_ws("\u0000", "company", F.col("run_ts").cast("string")).isin(chosen))
+    newest = newest_landed_runs(list_landed_files(spark, root), "company", "run_ts")
+    return read_landed_text(spark, root).join(newest, ["company", "run_ts"], "left_semi")

@@ -115,8 +115,25 @@ def test_newest_run_read_prunes_folders(spark, scratch):
     _landing(spark, root, [("A", 1, "x"), ("A", 2, "y")])
     df = read_newest_landed(spark, root)
     assert [r["TEXT"] for r in df.collect()] == ["y"]
-    scan = df._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
-    assert scan.metrics().apply("numFiles").value() == 1
+    text_scans = [n for name, n in _scan_file_counts(df._jdf.queryExecution().executedPlan()) if name == "Scan text "]
+    assert text_scans == [1]
+
+
+def _scan_file_counts(node, out=None):
+    """(node name, files read) of every file scan in an executed plan, adaptive stages included."""
+    out = [] if out is None else out
+    if "Scan" in node.nodeName() and node.metrics().contains("numFiles"):
+        out.append((node.nodeName(), node.metrics().apply("numFiles").value()))
+    for inner in ("plan", "executedPlan"):
+        if hasattr(node, inner):
+            try:
+                _scan_file_counts(getattr(node, inner)(), out)
+            except Exception:
+                pass
+    children = node.children().iterator()
+    while children.hasNext():
+        _scan_file_counts(children.next(), out)
+    return out
 
 
 def test_newest_run_files_table(spark):
