@@ -103,3 +103,17 @@ def test_calendar_is_wall_clock(spark, zone):
         assert sorted((r["YEAR"], r["MONTH"]) for r in with_calendar(df).collect()) == [(2022, 1), (2022, 2)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_split_runs_pairs_only_close_runs(spark, scratch):
+    from pricebars.plans.quality import split_runs
+
+    root = scratch("tables")
+    files = spark.createDataFrame(
+        [("A", 1000, "f", "x", 1), ("A", 1999, "f", "x", 1), ("A", 2999, "f", "x", 1), ("A", 9000, "f", "x", 1),
+         ("B", 1500, "f", "x", 1)],
+        "symbol string, run_ts bigint, file_name string, content string, size_bytes bigint",
+    )
+    files.write.parquet(f"{root}/landed_files.parquet")
+    got = sorted(tuple(r) for r in split_runs(spark, root).collect())
+    assert got == [("A", 1000, 1999, 999), ("A", 1999, 2999, 1000)]
