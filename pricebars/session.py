@@ -29,8 +29,7 @@ def state_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="pricebars-state-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -16,6 +16,11 @@ from pricebars.sources.topics import decode_records, publish, read_records, repe
 from pricebars.streaming.drain import drain, drained_rows
 from pricebars.streaming.landing import route_landing, start_landing
 
+def local(path):
+    """A local file system path for a path that may carry a file: scheme."""
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 REC = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestamp_type int"
 
 
@@ -80,7 +85,7 @@ def test_landing_one_file_per_record_under_one_run(spark, scratch):
     start_landing(_topic_stream(spark, topic), root, scratch("ck"), run_ts=1700000000000).awaitTermination()
     got = sorted((r["company"], r["run_ts"], r["TEXT"]) for r in read_landed_text(spark, root).collect())
     assert got == [("012345", 1700000000000, ""), ("012345", 1700000000000, "a,b\r\n"), ("X&Y", 1700000000000, "q")]
-    files = [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".txt")]
+    files = [f for _, _, fs in os.walk(local(root)) for f in fs if f.endswith(".txt")]
     assert len(files) == 3
 
 
@@ -88,7 +93,7 @@ def test_sink_routing(spark, scratch):
     topic, root, ck = scratch("topic"), scratch("landing"), scratch("ck")
     _publish(spark, topic, [("A", b"1", b"x")])
     route_landing(_topic_stream(spark, topic), "debug", root, ck, run_ts=1).awaitTermination()
-    assert not os.path.exists(root)
+    assert not os.path.exists(local(root))
     with pytest.raises(ValueError, match="LOCAL"):
         route_landing(_topic_stream(spark, topic), "LOCAL", root, ck, run_ts=1)
     route_landing(_topic_stream(spark, topic), "local", root, ck, run_ts=1).awaitTermination()
