@@ -43,3 +43,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Session settings sized for the bars a job will read.
+
+    Results never depend on these; they size tasks so that partitions fit in
+    executor memory and shuffles neither spill badly nor fragment:
+
+    * scan splits of up to 512 MiB, so 100 TB of Parquet is ~200k scan tasks;
+    * initial shuffle partitions from the input size (one per
+      ``target_partition_bytes``), never fewer than twice the cores and at
+      most 100k; adaptive execution then coalesces small ones and splits
+      skewed ones;
+    * broadcasts only of sides measured below 64 MiB at runtime;
+    * streaming state in RocksDB, so state size is bounded by disk, not heap.
+
+    Apply with ``SparkSession.builder.config(map=scale_settings(...))``.
+    """
+    partitions = max(2 * total_cores, min(100_000, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(512 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

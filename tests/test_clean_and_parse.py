@@ -117,3 +117,13 @@ def test_split_runs_pairs_only_close_runs(spark, scratch):
     files.write.parquet(f"{root}/landed_files.parquet")
     got = sorted(tuple(r) for r in split_runs(spark, root).collect())
     assert got == [("A", 1000, 1999, 999), ("A", 1999, 2999, 1000)]
+
+
+def test_scale_settings_bound_partitions():
+    from pricebars.session import scale_settings
+
+    small = scale_settings(10 << 20, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    huge = scale_settings(100 * 10**12, total_cores=4000)
+    assert huge["spark.sql.shuffle.partitions"] == "100000"
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -74,3 +74,23 @@ def test_ingest_lands_complete_runs_once_across_retries(spark, scratch):
     assert "401" in failed[0]["FIRST_ERROR"]
     rejected = {r["RUN_ID"] for r in spark.read.parquet(f"{paths.reports}/rejected").collect()}
     assert rejected == {3, 4}
+
+
+def test_merge_is_idempotent_and_restatements_are_null_aware(spark):
+    from pricebars.operators.results import current_loaded, merge_results, restatements
+
+    loaded = spark.createDataFrame(
+        [(2022, 1, 1.0, "A", T(2023, 1, 1)), (2022, 1, None, "A", T(2023, 2, 1)), (2022, 1, 5.0, "A", T(2023, 2, 1)),
+         (2022, 2, None, "A", T(2023, 1, 1)), (2022, 3, 7.0, "B", T(2023, 1, 1))],
+        "year int, month int, profit double, company string, loaded_at timestamp",
+    )
+    current = current_loaded(loaded)
+    assert sorted((r["MONTH"], r["PROFIT"]) for r in current.where("COMPANY = 'A'").collect()) == [(1, 5.0), (2, None)]
+    new = spark.createDataFrame([(2022, 1, 5.0, "A"), (2022, 2, 3.0, "A"), (2022, 4, None, "C")], "YEAR int, MONTH int, PROFIT double, COMPANY string")
+    now = T(2023, 4, 1)
+    once = merge_results(current, new, now)
+    twice = merge_results(once, new, now)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+    assert once.count() == 4
+    changed = [(r["MONTH"], r["OLD_PROFIT"], r["NEW_PROFIT"]) for r in restatements(current, new).collect()]
+    assert changed == [(2, None, 3.0)]
