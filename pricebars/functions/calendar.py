@@ -19,6 +19,13 @@ def calendar_month(time: Column) -> Column:
 
 
 def with_calendar(df: DataFrame, time_col: str = TIME) -> DataFrame:
-    """Append YEAR and MONTH of ``time_col``."""
+    """Append YEAR and MONTH of ``time_col``.
+
+    A frame that already carries both (derived from the same time, as every
+    frame of this library does) is returned as it is, which keeps a
+    partitioning by those columns usable by later steps.
+    """
+    if YEAR in df.columns and MONTH in df.columns:
+        return df
     t = F.col(time_col)
     return df.withColumns({YEAR: calendar_year(t), MONTH: calendar_month(t)})

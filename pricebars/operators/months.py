@@ -26,7 +26,7 @@ def _month_window(series):
 
 
 def month_max_time(projected: DataFrame, series=(COMPANY, RUN_TS)) -> DataFrame:
-    """Attach the latest bar time of each row's series-month."""
+    """Attach the latest bar time of each row's series-month (YEAR and MONTH added unless present)."""
     return with_calendar(projected).withColumn(MAX_TIME, F.max(TIME).over(_month_window(series)))
 
 

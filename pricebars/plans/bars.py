@@ -64,24 +64,37 @@ def projected_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_prices(as_run_series(cleaned_bars(spark, data_dir)), SERIES)
 
 
+def clean_run_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected clean bars with YEAR and MONTH, clustered by run-month.
+
+    The one shuffle, on (company, run, year, month), serves the repeat removal
+    and every later per-month window or join, which all key on a superset of
+    it. YEAR and MONTH derive from TIME, so removing repeats with them gives
+    the same rows as without.
+    """
+    rows = with_calendar(as_run_series(drop_incomplete_rows(raw_bars(spark, data_dir))))
+    clean = rows.repartition(*SERIES, YEAR, MONTH).distinct()
+    return clean.select(*SERIES, TIME, CLOSE, YEAR, MONTH)
+
+
 def month_latest_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return month_max_time(projected_prices(spark, data_dir), SERIES)
+    return month_max_time(clean_run_months(spark, data_dir), SERIES)
 
 
 def month_earliest_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return month_min_time(projected_prices(spark, data_dir), SERIES)
+    return month_min_time(clean_run_months(spark, data_dir), SERIES)
 
 
 def month_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return month_end_price(projected_prices(spark, data_dir), SERIES)
+    return month_end_price(clean_run_months(spark, data_dir), SERIES)
 
 
 def month_start_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return month_start_price(projected_prices(spark, data_dir), SERIES)
+    return month_start_price(clean_run_months(spark, data_dir), SERIES)
 
 
 def month_boundary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    projected = projected_prices(spark, data_dir)
+    projected = clean_run_months(spark, data_dir)
     return month_boundary_join(month_start_price(projected, SERIES), month_end_price(projected, SERIES), SERIES)
 
 
@@ -141,14 +154,23 @@ def boundary_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each company-month the newest run's clean bars cover."""
+    """How much of each company-month the newest run's clean bars cover.
+
+    Days are counted per (run, month, date) first and then per month, and the
+    run stays in both keys (each company has one newest run), so both
+    aggregations and the repeat removal reuse the join's partitioning by
+    (company, run).
+    """
     clean = clean_bars(newest_run_bars(as_run_series(raw_bars(spark, data_dir))))
-    return with_calendar(clean).groupBy(COMPANY, YEAR, MONTH).agg(
-        F.min(TIME).alias("FIRST_TIME"),
-        F.max(TIME).alias("LAST_TIME"),
-        F.count(F.lit(1)).alias("BARS"),
-        F.count_distinct(F.to_date(TIME)).alias("TRADING_DAYS"),
+    per_day = with_calendar(clean).groupBy(*SERIES, YEAR, MONTH, F.to_date(TIME).alias("_day")).agg(
+        F.min(TIME).alias("_first"), F.max(TIME).alias("_last"), F.count(F.lit(1)).alias("_bars")
     )
+    return per_day.groupBy(*SERIES, YEAR, MONTH).agg(
+        F.min("_first").alias("FIRST_TIME"),
+        F.max("_last").alias("LAST_TIME"),
+        F.sum("_bars").alias("BARS"),
+        F.count(F.lit(1)).alias("TRADING_DAYS"),
+    ).select(COMPANY, YEAR, MONTH, "FIRST_TIME", "LAST_TIME", "BARS", "TRADING_DAYS")
 
 
 def bars_outside_slices(spark: SparkSession, data_dir: str, anchor: str = "2023-01-02 00:00:00") -> DataFrame:

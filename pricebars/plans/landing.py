@@ -92,8 +92,10 @@ def newest_snapshot_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     Per company, parsed rows equal in all six fields count once and rows with
     a NULL or NaN are dropped; then profit with all tied pairs.
     """
-    bars = _newest_bars(spark, data_dir).select(COMPANY, *BAR_FIELDS)
-    return monthly_profit(bars, (COMPANY,), ties="all")
+    bars = _newest_bars(spark, data_dir).select(COMPANY, RUN_TS, *BAR_FIELDS)
+    # One run per company: keying by the run as well changes no group and lets
+    # the month window reuse the newest-run join's partitioning.
+    return monthly_profit(bars, (COMPANY, RUN_TS), ties="all").drop(RUN_TS)
 
 
 def bad_landed_lines(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
