@@ -151,7 +151,7 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return listing.select("company", F.col("run_ts").cast("bigint").alias("run_ts"), payload_bytes.alias("size_bytes"))
 
 
-def read_newest_landed(spark: SparkSession, root: str) -> DataFrame:
+def read_newest_landed(spark: SparkSession, root: str, companies=None) -> DataFrame:
     """Files of each company's newest run, reading only those run folders.
 
     The run list comes from the folder listing (file sizes only, no content)
@@ -160,6 +160,13 @@ def read_newest_landed(spark: SparkSession, root: str) -> DataFrame:
     filter on the text scan, so older run folders are never opened. Should the
     run list ever be too large to broadcast, the same join still gives the
     same rows, reading all runs.
+
+    With ``companies``, only those are read, and one that has no landed files
+    at all is a ValueError.
     """
-    newest = newest_landed_runs(list_landed_files(spark, root), "company", "run_ts")
+    listing = list_landed_files(spark, root)
+    if companies is not None:
+        check_symbols_exist(listing, companies, "company")
+        listing = listing.where(F.col("company").isin(list(companies)))
+    newest = newest_landed_runs(listing, "company", "run_ts")
     return read_landed_text(spark, root).join(newest, ["company", "run_ts"], "left_semi")

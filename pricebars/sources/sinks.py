@@ -46,9 +46,13 @@ def append_jdbc(
     connections: int = 8,
     column_types: str | None = None,
     batch_size: int = 10000,
+    mode: str = "append",
 ) -> int:
     """Append ``df`` to a database table from the executors; returns the row count.
 
+    Appending is the default, so a rerun adds its rows again; pass another
+    save ``mode`` to replace the table instead.
+
     The table is created on first write. Credentials travel as connection
     properties, never inside the address. ``connections`` caps concurrent
     connections (Spark coalesces to that many partitions); each executor
@@ -62,7 +66,7 @@ def append_jdbc(
         .option("dbtable", table)
         .option("numPartitions", connections)
         .option("batchsize", batch_size)
-        .mode("append")
+        .mode(mode)
     )
     if user is not None:
         writer = writer.option("user", user)

@@ -151,3 +151,36 @@ def test_newest_run_files_table(spark):
     check_symbols_exist(files, ["A"])
     with pytest.raises(ValueError, match="ZZZ"):
         check_symbols_exist(files, ["A", "ZZZ"])
+
+
+def test_landing_stopped_mid_stream_resumes_exactly_once(spark, scratch):
+    import time
+
+    topic, root, ck = scratch("topic"), scratch("landing"), scratch("ck")
+    for i in range(4):
+        _publish(spark, topic, [("A", str(i).encode(), f"payload {i}".encode())])
+    schema = "topic string, key binary, value binary, headers array<struct<key:string,value:binary>>, timestamp timestamp"
+    from pyspark.sql.types import _parse_datatype_string
+
+    def one_file_batches():
+        return read_records(spark, fmt="parquet", options={"path": topic, "maxFilesPerTrigger": "1"}, stream=True,
+                            schema=_parse_datatype_string(schema))
+
+    query = start_landing(one_file_batches(), root, ck, available_now=False)
+    deadline = time.time() + 60
+    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in query.recentProgress):
+        time.sleep(0.2)
+    query.stop()
+    partial = read_landed_text(spark, root).count()
+    assert 1 <= partial <= 4
+    start_landing(one_file_batches(), root, ck).awaitTermination()
+    texts = sorted(r["TEXT"] for r in read_landed_text(spark, root).collect())
+    assert texts == [f"payload {i}" for i in range(4)]
+
+
+def test_newest_landed_for_named_companies(spark, scratch):
+    root = scratch("landing")
+    _landing(spark, root, [("A", 1, "x"), ("A", 2, "y"), ("B", 1, "z")])
+    assert [r["TEXT"] for r in read_newest_landed(spark, root, ["A"]).collect()] == ["y"]
+    with pytest.raises(ValueError, match="Q"):
+        read_newest_landed(spark, root, ["A", "Q"])
