@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.clean import drop_incomplete_rows
 from ..operators.columns import tag_company
 from ..operators.profit import monthly_profit
 from ..schema import BAR_FIELDS, COMPANY, RUN_TS
@@ -20,7 +19,6 @@ from ..sources.landed import (
     newest_landed_runs,
     newest_run_files,
     parse_files,
-    parse_lines,
 )
 from ..sources.tables import read_table
 from ..functions.payload import bar_is_complete, parse_bar

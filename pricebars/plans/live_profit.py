@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.columns import uppercase_columns
 from ..schema import COMPANY, RUN_TS, SYMBOL

@@ -17,7 +17,6 @@ from ..sources.landed import read_landed_text
 from ..sources.requests import replay_answers, slice_requests
 from ..sources.tables import read_table
 from ..sources.topics import (
-    RECORD_SCHEMA,
     decode_records,
     publish,
     read_records,

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from pricebars.operators.profit import monthly_profit
 from pricebars.plans.ingest import IngestPaths, ingest_to_landing, landed_slices, publish_runs
