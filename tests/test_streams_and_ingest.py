@@ -4,7 +4,16 @@ import datetime as dt
 
 
 from pricebars.operators.profit import monthly_profit
-from pricebars.plans.ingest import IngestPaths, ingest_to_landing, landed_slices, publish_runs
+from pricebars.plans.ingest import (
+    IngestPaths,
+    etl_runs,
+    ingest,
+    ingest_to_landing,
+    landed_slices,
+    live_endpoint,
+    publish_runs,
+    recorded_answers,
+)
 from pricebars.streaming.bars import current_profits, start_profit_updates
 
 T = dt.datetime
@@ -62,7 +71,8 @@ def _data_dir(spark, scratch):
 def test_ingest_lands_complete_runs_once_across_retries(spark, scratch):
     data = _data_dir(spark, scratch)
     paths = IngestPaths.fresh(spark)
-    publish_runs(spark, data, paths)
+    runs = spark.read.parquet(f"{data}/ingest_runs.parquet")
+    publish_runs(spark, runs, recorded_answers(spark.read.parquet(f"{data}/api_responses.parquet")), paths)
     assert landed_slices(spark, paths.landing).count() == 0
     first = sorted(tuple(r) for r in ingest_to_landing(spark, data, paths).collect())
     assert first == [("AA", 1000, 1, "time\r\n2022-12-01 10:00:00,1,1,1,1,1\r\n"), ("AA", 1000, 2, "")]
@@ -93,3 +103,23 @@ def test_merge_is_idempotent_and_restatements_are_null_aware(spark):
     assert once.count() == 4
     changed = [(r["MONTH"], r["OLD_PROFIT"], r["NEW_PROFIT"]) for r in restatements(current, new).collect()]
     assert changed == [(2, None, 3.0)]
+
+
+def test_live_fetch_path_end_to_end(spark, scratch):
+    data = _data_dir(spark, scratch)
+    runs = spark.read.parquet(f"{data}/ingest_runs.parquet")
+    payload = "time,open,high,low,close,volume\n2022-12-01 10:00:00,1,1,1,{c},1\n2022-12-30 10:00:00,1,1,1,{d},1\n"
+
+    # A made-up endpoint: every slice answers with the same two bars.
+    def endpoint(url, timeout):
+        assert "apikey=secret" in url
+        return 200, payload.format(c=10, d=15)
+
+    loaded = []
+    rows = etl_runs(
+        spark, runs, live_endpoint("secret", transport=endpoint, concurrency=2), IngestPaths.fresh(spark),
+        load=lambda df: loaded.append(df.count()) or loaded[-1],
+    )
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == [(2022, 12, 50.0, "AA"), (2022, 12, 50.0, "BB")]
+    assert loaded == [2]
