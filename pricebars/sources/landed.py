@@ -170,3 +170,17 @@ def read_newest_landed(spark: SparkSession, root: str, companies=None) -> DataFr
         listing = listing.where(F.col("company").isin(list(companies)))
     newest = newest_landed_runs(listing, "company", "run_ts")
     return read_landed_text(spark, root).join(newest, ["company", "run_ts"], "left_semi")
+
+
+def read_bar_csv(spark: SparkSession, paths, schema=None) -> DataFrame:
+    """Bars of plain CSV files, read by Spark's CSV source in one multi-path scan.
+
+    The schema is applied by position with no header option, so a header line
+    or a notice parses to NULLs that cleaning drops; a field that does not fit
+    its type is NULL (permissive mode). Names come out upper-cased.
+    """
+    from ..operators.columns import uppercase_columns
+    from ..schema import BAR_SCHEMA
+
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return uppercase_columns(spark.read.schema(schema or BAR_SCHEMA).csv(paths))

@@ -1,6 +1,7 @@
 """Renaming, cleaning and CSV parsing, including a deliberately dirty payload."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +128,23 @@ def test_scale_settings_bound_partitions():
     huge = scale_settings(100 * 10**12, total_cores=4000)
     assert huge["spark.sql.shuffle.partitions"] == "100000"
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_plain_csv_files_read_like_payloads(spark, scratch):
+    from pricebars.session import path_exists
+    from pricebars.sources.landed import read_bar_csv
+
+    folder = scratch("csv")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local)
+    half = DIRTY_CSV.split("\r\n")
+    with open(os.path.join(local, "part_1.csv"), "w", newline="") as f:
+        f.write("\r\n".join(half[:7]) + "\r\n")
+    with open(os.path.join(local, "part_2.csv"), "w", newline="") as f:
+        f.write("\r\n".join(half[7:]))
+    assert path_exists(spark, folder)
+    bars = read_bar_csv(spark, [f"{folder}/part_1.csv", f"{folder}/part_2.csv"])
+    assert bars.columns == ["TIME", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME"]
+    assert bars.count() == 12
+    assert distinct_rows(bars).count() == 10
+    assert clean_bars(bars).count() == 3

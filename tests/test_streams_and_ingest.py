@@ -123,3 +123,20 @@ def test_live_fetch_path_end_to_end(spark, scratch):
     got = sorted(tuple(r) for r in rows.collect())
     assert got == [(2022, 12, 50.0, "AA"), (2022, 12, 50.0, "BB")]
     assert loaded == [2]
+
+
+def test_loading_twice_appends_twice(spark, scratch):
+    from pricebars.sources.sinks import append_parquet, write_new_parquet
+
+    import pytest
+
+    rows = spark.createDataFrame([(2022, 1, 1.5, "A"), (2022, 2, None, "A")], "YEAR int, MONTH int, PROFIT double, COMPANY string")
+    table = scratch("results")
+    assert append_parquet(rows, table) == 2
+    assert append_parquet(rows, table) == 2
+    assert spark.read.parquet(table).count() == 4
+    fresh = scratch("profit")
+    assert write_new_parquet(rows, fresh) == 2
+    with pytest.raises(Exception):
+        write_new_parquet(rows, fresh)
+    assert sorted(map(tuple, spark.read.parquet(fresh).collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
