@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 
 from pricebars.operators.profit import monthly_profit
 from pricebars.plans.ingest import (
@@ -128,8 +130,6 @@ def test_live_fetch_path_end_to_end(spark, scratch):
 def test_loading_twice_appends_twice(spark, scratch):
     from pricebars.sources.sinks import append_parquet, write_new_parquet
 
-    import pytest
-
     rows = spark.createDataFrame([(2022, 1, 1.5, "A"), (2022, 2, None, "A")], "YEAR int, MONTH int, PROFIT double, COMPANY string")
     table = scratch("results")
     assert append_parquet(rows, table) == 2
