@@ -130,25 +130,35 @@ def read_landed_text(spark: SparkSession, root: str, extra_partitions: StructTyp
     return df.withColumns(casts).withColumn("TEXT", text).drop("value")
 
 
+# Spark writes a NULL partition value as this folder name.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_value(path, name: str):
+    """Text of partition ``name`` in a file path, exactly as written (NULL for a NULL value).
+
+    Spark escapes special characters of partition values as %XX and leaves
+    '+' alone, so protecting '+' and URL-decoding restores the value.
+    """
+    raw = F.regexp_extract(path, f"/{name}=([^/]*)/", 1)
+    value = F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))
+    return F.when(raw != NULL_PARTITION, value)
+
+
 def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """company, run_ts and payload size_bytes of every landed file, without reading any content.
 
-    Folder values are kept as text while the listing is built, so a company
-    such as ``012345`` is not turned into a number.
+    Folder values are taken from the file paths as text, so a company such as
+    ``012345`` is never turned into a number.
     """
-    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        listing = spark.read.format("binaryFile").load(root)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    listing = spark.read.format("binaryFile").load(root)
     # Every landed file ends with the one LF the writer adds after the payload.
     payload_bytes = F.greatest(F.col("length") - 1, F.lit(0))
-    return listing.select("company", F.col("run_ts").cast("bigint").alias("run_ts"), payload_bytes.alias("size_bytes"))
+    return listing.select(
+        partition_value(F.col("path"), "company").alias("company"),
+        partition_value(F.col("path"), "run_ts").cast("bigint").alias("run_ts"),
+        payload_bytes.alias("size_bytes"),
+    )
 
 
 def read_newest_landed(spark: SparkSession, root: str, companies=None) -> DataFrame:
