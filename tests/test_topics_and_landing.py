@@ -184,3 +184,16 @@ def test_newest_landed_for_named_companies(spark, scratch):
     assert [r["TEXT"] for r in read_newest_landed(spark, root, ["A"]).collect()] == ["y"]
     with pytest.raises(ValueError, match="Q"):
         read_newest_landed(spark, root, ["A", "Q"])
+
+
+def test_newest_landed_profit_of_one_company(spark, scratch):
+    from pricebars.plans.ingest import newest_landed_profit
+
+    root = scratch("landing")
+    old = "time,open,high,low,close,volume\n2022-03-01 10:00:00,1,1,1,10,1\n2022-03-31 10:00:00,1,1,1,30,1\n"
+    new = "2022-03-01 10:00:00,1,1,1,10,1\r\n2022-03-31 10:00:00,1,1,1,20,1\r\n"
+    _landing(spark, root, [("012345", 99, old), ("012345", 100, new), ("B", 5, old)])
+    got = [tuple(r) for r in newest_landed_profit(spark, root, ["012345"]).collect()]
+    assert got == [(2022, 3, 100.0, "012345")]
+    with pytest.raises(ValueError):
+        newest_landed_profit(spark, root, ["NOPE"])
