@@ -44,3 +44,18 @@ def as_run_series(bars: DataFrame) -> DataFrame:
 def project_prices(clean: DataFrame, series=(COMPANY, RUN_TS)) -> DataFrame:
     """Narrow clean bars to the series key, time and close (repeats kept)."""
     return clean.select(*series, TIME, CLOSE)
+
+
+def union_all(frames) -> DataFrame:
+    """Stack frames by position (UNION ALL): repeats survive, nothing is sorted.
+
+    Files are better read in one multi-path scan; this is for frames that
+    already exist separately.
+    """
+    frames = list(frames)
+    if not frames:
+        raise ValueError("union_all needs at least one frame")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.union(frame)
+    return out

@@ -148,3 +148,12 @@ def test_plain_csv_files_read_like_payloads(spark, scratch):
     assert bars.count() == 12
     assert distinct_rows(bars).count() == 10
     assert clean_bars(bars).count() == 3
+
+
+def test_union_all_keeps_repeats_by_position(spark):
+    from pricebars.operators.columns import union_all
+
+    a = spark.createDataFrame([(1, "path_1")], "id int, path string")
+    b = spark.createDataFrame([(2, "path_2")], "n int, p string")
+    assert sorted(map(tuple, union_all([a, b]).collect())) == [(1, "path_1"), (2, "path_2")]
+    assert union_all([a, a]).count() == 2
