@@ -44,6 +44,9 @@ def test_url_escapes_symbol_and_has_no_key(spark):
     assert all("apikey" not in u for u in urls)
 
 
+# Access keys below ("test_key", "k") are made up for the tests.
+
+
 def _requests_with_url(spark):
     return with_request_url(slice_requests(runs(spark, [(1, "test_name", 10, 3, "60min", "local")])), "https://h/q")
 

@@ -112,7 +112,7 @@ def test_live_fetch_path_end_to_end(spark, scratch):
     runs = spark.read.parquet(f"{data}/ingest_runs.parquet")
     payload = "time,open,high,low,close,volume\n2022-12-01 10:00:00,1,1,1,{c},1\n2022-12-30 10:00:00,1,1,1,{d},1\n"
 
-    # A made-up endpoint: every slice answers with the same two bars.
+    # A made-up endpoint and key: every slice answers with the same two bars.
     def endpoint(url, timeout):
         assert "apikey=secret" in url
         return 200, payload.format(c=10, d=15)
