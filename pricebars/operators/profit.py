@@ -90,14 +90,17 @@ def monthly_profit(
             YEAR, MONTH, profit_percent(F.col("_first")[CLOSE], F.col("_last")[CLOSE]).alias(PROFIT), *series
         )
     edges = boundary_rows(rows, series, distinct=clean)
+    # Closes travel wrapped in a struct so that a NULL close (possible only
+    # without cleaning) still forms its pairs, as the self-join would.
     closes = edges.groupBy(*key).agg(
-        F.collect_list(F.when(F.col(_IS_START), F.col(CLOSE))).alias("_starts"),
-        F.collect_list(F.when(F.col(_IS_END), F.col(CLOSE))).alias("_ends"),
+        F.collect_list(F.when(F.col(_IS_START), F.struct(CLOSE))).alias("_starts"),
+        F.collect_list(F.when(F.col(_IS_END), F.struct(CLOSE))).alias("_ends"),
     )
     pairs = closes.select(*key, F.explode("_starts").alias("_s"), "_ends").select(
         *key, "_s", F.explode("_ends").alias("_e")
     )
-    return pairs.select(YEAR, MONTH, profit_percent(F.col("_s"), F.col("_e")).alias(PROFIT), *series)
+    profit = profit_percent(F.col("_s")[CLOSE], F.col("_e")[CLOSE])
+    return pairs.select(YEAR, MONTH, profit.alias(PROFIT), *series)
 
 
 def count_rows(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:

@@ -13,14 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def newest_runs(df: DataFrame, company: str, run: str, has_data=None) -> DataFrame:
-    """One row per company: its highest ``run`` value, among rows where ``has_data`` holds."""
-    src = df if has_data is None else df.where(has_data)
-    return src.groupBy(company).agg(F.max(run).alias(run))
+def newest_runs(df: DataFrame, company: str, run: str) -> DataFrame:
+    """One row per company: its highest ``run`` value."""
+    return df.groupBy(company).agg(F.max(run).alias(run))
 
 
-def keep_newest_run(df: DataFrame, company: str, run: str, has_data=None) -> DataFrame:
+def keep_newest_run(df: DataFrame, company: str, run: str) -> DataFrame:
     """Rows of ``df`` that belong to their company's newest run."""
-    newest = newest_runs(df.select(company, run, *([] if has_data is None else [has_data.alias("_has")])),
-                         company, run, None if has_data is None else F.col("_has"))
-    return df.join(newest, [company, run], "left_semi")
+    return df.join(newest_runs(df.select(company, run), company, run), [company, run], "left_semi")

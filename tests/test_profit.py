@@ -156,3 +156,12 @@ def test_order_and_partitioning_do_not_matter(spark, closes, parts):
         sorted(map(tuple, monthly_profit(df.where(F.col("COMPANY") == c)).collect()), key=str) for c in ("C0", "C1")
     ]
     assert sorted(one_company[0] + one_company[1], key=str) == base
+
+
+def test_uncleaned_null_close_still_pairs(spark):
+    rows = [("X", 1, T(2022, 5, 2, 10), None), ("X", 1, T(2022, 5, 2, 10), 10.0), ("X", 1, T(2022, 5, 31, 10), 20.0)]
+    df = bars_df(spark, rows)
+    got = sorted((r["PROFIT"] is None, r["PROFIT"]) for r in monthly_profit(df, clean=False).collect())
+    assert got == [(False, 100.0), (True, None)]
+    joined = with_profit(month_boundary_join(month_start_price(df), month_end_price(df)))
+    assert sorted((r["PROFIT"] is None, r["PROFIT"]) for r in joined.collect()) == got
