@@ -75,8 +75,10 @@ def newest_landed_runs(files: DataFrame, symbol: str = "symbol", run_ts: str = "
 def newest_run_files(files: DataFrame, symbol: str = "symbol", run_ts: str = "run_ts") -> DataFrame:
     """Every file (empty ones included) of each symbol's newest run.
 
-    The newest runs come from the small key columns alone; the content column
-    is read only for the chosen runs.
+    The newest runs are chosen from the small key columns alone, without
+    touching the content; the files are then kept with a semi-join on
+    (symbol, run_ts). In the folder layout the same join prunes whole run
+    folders (``read_newest_landed``).
     """
     keys = files.select(symbol, run_ts, "size_bytes")
     return files.join(newest_landed_runs(keys, symbol, run_ts), [symbol, run_ts], "left_semi")
