@@ -39,18 +39,22 @@ def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uppercase_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars with every column name upper-cased (SYMBOL, RUN_TS, TIME, OPEN, HIGH, LOW, CLOSE, VOLUME); values and order unchanged."""
     return raw_bars(spark, data_dir)
 
 
 def distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct bar row over all columns (NULLs equal NULLs, NaNs equal NaNs)."""
     return distinct_rows(raw_bars(spark, data_dir))
 
 
 def complete_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar rows with no NULL and no NaN in any column; repeats stay."""
     return drop_incomplete_rows(raw_bars(spark, data_dir))
 
 
 def cleaned_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars: distinct rows with no NULL and no NaN."""
     return clean_bars(raw_bars(spark, data_dir))
 
 
@@ -61,6 +65,7 @@ def bar_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def projected_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars narrowed to COMPANY, RUN_TS, TIME, CLOSE; bars differing only in other columns stay as separate rows."""
     return project_prices(as_run_series(cleaned_bars(spark, data_dir)), SERIES)
 
 
@@ -78,27 +83,33 @@ def clean_run_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_latest_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected clean bars with YEAR, MONTH and the latest bar time of their run-month."""
     return month_max_time(clean_run_months(spark, data_dir), SERIES)
 
 
 def month_earliest_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected clean bars with YEAR, MONTH and the earliest bar time of their run-month."""
     return month_min_time(clean_run_months(spark, data_dir), SERIES)
 
 
 def month_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars at their run-month's latest time; their close is the month's end price (ties all kept)."""
     return month_end_price(clean_run_months(spark, data_dir), SERIES)
 
 
 def month_start_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars at their run-month's earliest time; their close is the month's start price (ties all kept)."""
     return month_start_price(clean_run_months(spark, data_dir), SERIES)
 
 
 def month_boundary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every start row paired with every end row of the same run-month."""
     projected = clean_run_months(spark, data_dir)
     return month_boundary_join(month_start_price(projected, SERIES), month_end_price(projected, SERIES), SERIES)
 
 
 def boundary_profits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boundary pairs with the signed percentage profit from start to end price."""
     return with_profit(month_boundary_pairs(spark, data_dir))
 
 
