@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..session import path_exists
 
@@ -49,5 +49,6 @@ def drained_rows(spark: SparkSession, sink_path: str, drain_id: str, schema: Str
     """Rows one drain committed to a Parquet sink (empty when it found nothing)."""
     if not path_exists(spark, sink_path):
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(sink_path)
+    with_drain = StructType(schema.fields + [StructField(DRAIN_COLUMN, StringType(), True)])
+    rows = spark.read.schema(with_drain).parquet(sink_path)
     return rows.where(F.col(DRAIN_COLUMN) == drain_id).select(*schema.fieldNames())
