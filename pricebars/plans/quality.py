@@ -123,7 +123,7 @@ def unlanded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "ingest_runs")
     accepted = runs.where(F.col("months_number").between(1, 24) & (F.col("sink_type") == "local"))
     landed = read_table(spark, data_dir, "landed_files").select("run_ts").distinct()
-    answers = final_answers(read_table(spark, data_dir, "api_responses"))
+    answers = final_answers(read_table(spark, data_dir, "api_responses"), carry={})
     failed = answers.groupBy("run_id").agg(F.count_if(F.col("status_code") != 200).alias("FAILED_SLICES"))
     return (
         accepted.join(landed, "run_ts", "left_anti")

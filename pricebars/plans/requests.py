@@ -78,13 +78,13 @@ def resolve_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slice requests whose final answer is not a CSV document, with the reason."""
-    answers = final_answers(read_table(spark, data_dir, "api_responses"))
-    status, body = F.col("status_code"), F.col("body")
-    reason = (
-        F.when(status != 200, "http_error")
-        .when(body.isNull() | body.rlike(r"^\s*$"), "empty")
-        .when(body.rlike(r"^\s*\{"), "notice")
-    )
+    # The body is classified before the aggregation, so only a short label
+    # travels with each answer instead of the document itself.
+    body = F.col("body")
+    body_kind = F.when(body.isNull() | body.rlike(r"^\s*$"), "empty").when(body.rlike(r"^\s*\{"), "notice")
+    answers = final_answers(read_table(spark, data_dir, "api_responses"), carry={"body_kind": body_kind})
+    status = F.col("status_code")
+    reason = F.when(status != 200, "http_error").otherwise(F.col("body_kind"))
     return answers.select(
         F.col("run_id").alias("RUN_ID"), F.col("slice_label").alias("SLICE_LABEL"), F.col("symbol").alias("SYMBOL"),
         status.alias("FINAL_STATUS"), "ATTEMPTS", reason.alias("REASON"),

@@ -66,19 +66,24 @@ def with_request_url(requests: DataFrame, endpoint: str = DEFAULT_ENDPOINT) -> D
     return requests.withColumn("URL", request_url(F.col("COMPANY"), F.col("INTERVAL"), F.col("SLICE"), endpoint))
 
 
-def final_answers(responses: DataFrame) -> DataFrame:
+def final_answers(responses: DataFrame, carry=None) -> DataFrame:
     """The last answer of every (run_id, slice_label) and how many attempts it took.
 
     Latest fetched_at wins, ties go to the highest response_id. A partial
     aggregation: each task keeps one candidate per request before the shuffle.
+    ``carry`` maps output names to columns of the answer to keep (by default
+    the whole body); pass small derived columns instead of the body when the
+    payload itself is not needed, so megabyte bodies never cross the shuffle.
     """
-    last = F.max(F.struct("fetched_at", "response_id", "status_code", "body", "symbol"))
+    carry = {"body": F.col("body")} if carry is None else carry
+    kept = [c.alias(name) for name, c in carry.items()]
+    last = F.max(F.struct("fetched_at", "response_id", "status_code", "symbol", *kept))
     return responses.groupBy("run_id", "slice_label").agg(last.alias("_last"), F.count(F.lit(1)).alias("ATTEMPTS")).select(
         "run_id", "slice_label", "ATTEMPTS",
         F.col("_last.status_code").alias("status_code"),
-        F.col("_last.body").alias("body"),
         F.col("_last.symbol").alias("symbol"),
         F.col("_last.response_id").alias("response_id"),
+        *[F.col(f"_last.{name}").alias(name) for name in carry],
     )
 
 
