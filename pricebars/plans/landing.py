@@ -14,6 +14,7 @@ from ..operators.profit import monthly_profit
 from ..schema import BAR_FIELDS, COMPANY, RUN_TS
 from ..session import fresh_path
 from ..sources.landed import (
+    check_symbols_exist,
     file_lines,
     line_counts,
     newest_landed_runs,
@@ -39,9 +40,17 @@ def scan_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def newest_run_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file of each symbol's newest run with data (its empty files included)."""
-    files = newest_run_files(landed_files(spark, data_dir))
+def newest_run_file_scan(spark: SparkSession, data_dir: str, symbols=None) -> DataFrame:
+    """Every file of each symbol's newest run with data (its empty files included).
+
+    With ``symbols``, only those are scanned; one that has no landed files at
+    all is a ValueError.
+    """
+    files = landed_files(spark, data_dir)
+    if symbols is not None:
+        check_symbols_exist(files.select("symbol"), symbols)
+        files = files.where(F.col("symbol").isin(list(symbols)))
+    files = newest_run_files(files)
     return files.select(
         F.col("symbol").alias("SYMBOL"), F.col("run_ts").alias(RUN_TS), F.col("file_name").alias("FILE_NAME"),
         F.col("content").alias("CONTENT"),

@@ -197,3 +197,13 @@ def test_newest_landed_profit_of_one_company(spark, scratch):
     assert got == [(2022, 3, 100.0, "012345")]
     with pytest.raises(ValueError):
         newest_landed_profit(spark, root, ["NOPE"])
+
+
+def test_newest_run_scan_for_named_symbols(spark, sf0001):
+    from pricebars.plans.landing import newest_run_file_scan
+
+    some = newest_run_file_scan(spark, sf0001).select("SYMBOL").first()[0]
+    picked = newest_run_file_scan(spark, sf0001, [some])
+    assert {r["SYMBOL"] for r in picked.collect()} == {some}
+    with pytest.raises(ValueError, match="NO_SUCH"):
+        newest_run_file_scan(spark, sf0001, [some, "NO_SUCH"])
