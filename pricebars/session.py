@@ -45,6 +45,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_completed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its job left the ``_SUCCESS`` marker)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
     """Session settings sized for the bars a job will read.
 

@@ -140,3 +140,27 @@ def test_loading_twice_appends_twice(spark, scratch):
     with pytest.raises(Exception):
         write_new_parquet(rows, fresh)
     assert sorted(map(tuple, spark.read.parquet(fresh).collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_fetch_after_a_failed_attempt_fetches_again(spark, scratch):
+    from pricebars.plans.ingest import fetch_once
+
+    data = _data_dir(spark, scratch)
+    runs = spark.read.parquet(f"{data}/ingest_runs.parquet")
+    answers = recorded_answers(spark.read.parquet(f"{data}/api_responses.parquet"))
+    paths = IngestPaths.fresh(spark)
+
+    def broken(requests):
+        # A made-up fetcher that fails part-way, as a lost connection would.
+        def explode(batches):
+            for _ in batches:
+                raise RuntimeError("connection lost")
+                yield
+
+        return requests.mapInPandas(explode, "RUN_ID bigint, SLICE_NO int, COMPANY string, STATUS int, PAYLOAD string, ERROR string, ATTEMPTS bigint")
+
+    with pytest.raises(Exception):
+        fetch_once(spark, runs, broken, paths)
+    fetched = fetch_once(spark, runs, answers, paths)
+    assert fetched.count() == 3
+    assert fetch_once(spark, runs, broken, paths).count() == 3
