@@ -117,6 +117,10 @@ def report_count_when_ready(obs: Observation, label: str) -> None:
     """Log an observed row count as soon as the action that fills it finishes."""
 
     def wait_and_log():
-        log.info("%s: %s", label, obs.get["ROWS"])
+        try:
+            log.info("%s: %s", label, obs.get["ROWS"])
+        except Exception as exc:
+            # The session stopped before any action produced the count.
+            log.debug("%s: no count (%s)", label, exc)
 
     threading.Thread(target=wait_and_log, name=f"count-{label}", daemon=True).start()
