@@ -17,6 +17,18 @@ def slice_label(slice_no: Column) -> Column:
     return F.format_string("year%dmonth%d", F.floor(n / 12).cast("int") + 1, F.pmod(n, F.lit(12)) + 1)
 
 
+def checked_slice_label(slice_no: Column) -> Column:
+    """``slice_label``, but an index outside 1..24 fails the query with an error naming it.
+
+    For building single requests; the batch expansion rejects and reports
+    such runs instead of failing.
+    """
+    n = slice_no.cast("int")
+    return F.when(n.between(1, MAX_SLICES), slice_label(n)).otherwise(
+        F.raise_error(F.format_string("slice index %s is outside 1..%d", F.coalesce(n.cast("string"), F.lit("NULL")), F.lit(MAX_SLICES)))
+    )
+
+
 def url_form_encode(value: Column) -> Column:
     """Percent-encode a form value: letters, digits, '.', '-', '_', '*' stay,
     every other UTF-8 byte becomes %XX. A space is %20, not '+'."""

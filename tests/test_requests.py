@@ -98,3 +98,12 @@ def test_replay_picks_final_answer(spark):
     out = {r["SLICE_NO"]: r for r in replay_answers(req, answers).collect()}
     assert out[1]["STATUS"] == 200 and out[1]["PAYLOAD"] == "time\n" and out[1]["ATTEMPTS"] == 2
     assert out[2]["STATUS"] is None and out[2]["ERROR"] == "no response" and out[2]["ATTEMPTS"] == 0
+
+
+@pytest.mark.parametrize("n", [0, 25, -1])
+def test_checked_slice_label_rejects_out_of_range(spark, n):
+    from pricebars.functions.requests import checked_slice_label
+
+    with pytest.raises(Exception, match="outside 1..24"):
+        spark.range(1).select(checked_slice_label(F.lit(n))).collect()
+    assert spark.range(1).select(checked_slice_label(F.lit(24)).alias("s")).first()["s"] == "year2month12"
