@@ -135,6 +135,7 @@ def fetch_slices(
     max_attempts: int = 3,
     retry_statuses=(429, 503),
     backoff: float = 1.0,
+    min_interval: float = 0.0,
 ) -> DataFrame:
     """Fetch every request's payload on the executors.
 
@@ -142,7 +143,9 @@ def fetch_slices(
     ``concurrency`` requests are in flight: one sequential fetch loop per
     partition. The access key is appended to the address only inside the
     fetch and scrubbed from any error text. Statuses in ``retry_statuses`` are
-    retried up to ``max_attempts`` times. Every action on the result fetches
+    retried up to ``max_attempts`` times. Each fetch loop waits at least
+    ``min_interval`` seconds between requests, so the whole job sends at most
+    ``concurrency / min_interval`` requests per second. Every action on the result fetches
     again, so write it out once (see ``plans.ingest``) before using it twice.
     """
     key_param = "&apikey=" + quote(api_key, safe="")
@@ -151,12 +154,23 @@ def fetch_slices(
         return text.replace(api_key, "***").replace(quote(api_key, safe=""), "***") if api_key else text
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_sent = None
+
+        def pace():
+            nonlocal last_sent
+            if last_sent is not None and min_interval > 0:
+                wait = min_interval - (time.monotonic() - last_sent)
+                if wait > 0:
+                    time.sleep(wait)
+            last_sent = time.monotonic()
+
         for pdf in batches:
             out = []
             for run_id, slice_no, company, url in zip(pdf["RUN_ID"], pdf["SLICE_NO"], pdf["COMPANY"], pdf["URL"]):
                 status, body, error, attempts = None, None, None, 0
                 while attempts < max_attempts:
                     attempts += 1
+                    pace()
                     try:
                         status, body = transport(url + key_param, timeout)
                     except Exception as exc:

@@ -107,3 +107,15 @@ def test_checked_slice_label_rejects_out_of_range(spark, n):
     with pytest.raises(Exception, match="outside 1..24"):
         spark.range(1).select(checked_slice_label(F.lit(n))).collect()
     assert spark.range(1).select(checked_slice_label(F.lit(24)).alias("s")).first()["s"] == "year2month12"
+
+
+def test_fetch_keeps_a_minimum_interval(spark):
+    import time
+
+    # A made-up transport that records when it was called.
+    def stamp(url, timeout):
+        return 200, str(time.monotonic())
+
+    out = fetch_slices(_requests_with_url(spark), api_key="k", transport=stamp, concurrency=1, min_interval=0.3).collect()
+    times = sorted(float(r["PAYLOAD"]) for r in out)
+    assert all(b - a >= 0.29 for a, b in zip(times, times[1:]))
