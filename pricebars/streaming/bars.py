@@ -85,3 +85,19 @@ def current_profits(spark: SparkSession, table_path: str, series=(COMPANY, RUN_T
     changes = spark.read.parquet(table_path)
     newest = changes.groupBy(*series, YEAR, MONTH).agg(F.max(F.struct("BATCH_ID", PROFIT)).alias("_v"))
     return newest.select(YEAR, MONTH, F.col("_v")[PROFIT].alias(PROFIT), *series)
+
+
+def compact_profits(spark: SparkSession, table_path: str, out_path: str, series=(COMPANY, RUN_TS)) -> int:
+    """Write the current value of every series-month as a new change table; returns its row count.
+
+    The change table grows by one set of changed months per batch; its
+    compacted copy holds one row per month, tagged with the newest batch id,
+    so ``current_profits`` over it gives the same result and readers (or the
+    stream's next table) can switch to it. Nothing is removed.
+    """
+    series = list(series)
+    changes = spark.read.parquet(table_path)
+    newest = changes.groupBy(*series, YEAR, MONTH).agg(F.max(F.struct("BATCH_ID", PROFIT)).alias("_v"))
+    compacted = newest.select(YEAR, MONTH, F.col("_v")[PROFIT].alias(PROFIT), *series, F.col("_v")["BATCH_ID"].alias("BATCH_ID"))
+    compacted.write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path).count()

@@ -16,7 +16,7 @@ from pricebars.plans.ingest import (
     publish_runs,
     recorded_answers,
 )
-from pricebars.streaming.bars import current_profits, start_profit_updates
+from pricebars.streaming.bars import compact_profits, current_profits, start_profit_updates
 
 T = dt.datetime
 BARS = "COMPANY string, RUN_TS bigint, TIME timestamp_ntz, OPEN float, HIGH float, LOW float, CLOSE float, VOLUME int"
@@ -45,6 +45,9 @@ def test_streaming_profit_survives_restart_and_late_bars(spark, scratch):
     want = sorted(tuple(r) for r in monthly_profit(spark.createDataFrame(batch1 + batch2, BARS), ties="one").collect())
     assert got == want
     assert ("A", 1) in {(r[3], r[4]) for r in got}
+    compacted = scratch("live-compacted")
+    assert compact_profits(spark, table, compacted) == len(want)
+    assert sorted(tuple(r) for r in current_profits(spark, compacted).collect()) == want
 
 
 API = "response_id bigint, run_id bigint, symbol string, interval_code string, slice_label string, fetched_at timestamp, status_code int, body string"
