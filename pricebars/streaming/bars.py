@@ -18,6 +18,7 @@ from ..functions.payload import bar_is_complete, decode_utf8, parse_bar, payload
 from ..functions.profit import profit_percent
 from ..operators.clean import drop_incomplete_rows
 from ..schema import BAR_FIELDS, CLOSE, COMPANY, MONTH, PROFIT, RUN_TS, TIME, YEAR
+from ..sources.sinks import write_new_parquet
 
 
 def complete_bars_of_records(records: DataFrame) -> DataFrame:
@@ -99,5 +100,4 @@ def compact_profits(spark: SparkSession, table_path: str, out_path: str, series=
     changes = spark.read.parquet(table_path)
     newest = changes.groupBy(*series, YEAR, MONTH).agg(F.max(F.struct("BATCH_ID", PROFIT)).alias("_v"))
     compacted = newest.select(YEAR, MONTH, F.col("_v")[PROFIT].alias(PROFIT), *series, F.col("_v")["BATCH_ID"].alias("BATCH_ID"))
-    compacted.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path).count()
+    return write_new_parquet(compacted, out_path)
