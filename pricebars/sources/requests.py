@@ -118,18 +118,10 @@ def replay_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
 Transport = Callable[[str, float], tuple[int, str]]
 
 
-def http_get(url: str, timeout: float) -> tuple[int, str]:
-    """GET ``url`` with a timeout; returns (status, body text)."""
-    import requests as http
-
-    resp = http.get(url, timeout=timeout)
-    return resp.status_code, resp.text
-
-
 def fetch_slices(
     requests: DataFrame,
     api_key: str,
-    transport: Transport = http_get,
+    transport: Transport | None = None,
     concurrency: int = 4,
     timeout: float = 30.0,
     max_attempts: int = 3,
@@ -147,6 +139,10 @@ def fetch_slices(
     ``min_interval`` seconds between requests, so the whole job sends at most
     ``concurrency / min_interval`` requests per second. Every action on the result fetches
     again, so write it out once (see ``plans.ingest``) before using it twice.
+
+    ``transport(url, timeout) -> (status, body)`` defaults to an HTTP GET.
+    Everything the executors run is defined inside this call, so workers need
+    only pandas and requests installed, not this package.
     """
     key_param = "&apikey=" + quote(api_key, safe="")
 
@@ -154,6 +150,14 @@ def fetch_slices(
         return text.replace(api_key, "***").replace(quote(api_key, safe=""), "***") if api_key else text
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        send = transport
+        if send is None:
+            import requests as http
+
+            def send(url, timeout):
+                resp = http.get(url, timeout=timeout)
+                return resp.status_code, resp.text
+
         last_sent = None
 
         def pace():
@@ -172,7 +176,7 @@ def fetch_slices(
                     attempts += 1
                     pace()
                     try:
-                        status, body = transport(url + key_param, timeout)
+                        status, body = send(url + key_param, timeout)
                     except Exception as exc:
                         status, body, error = None, None, scrub(f"{type(exc).__name__}: {exc}")
                         break
