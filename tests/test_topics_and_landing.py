@@ -207,3 +207,17 @@ def test_newest_run_scan_for_named_symbols(spark, sf0001):
     assert {r["SYMBOL"] for r in picked.collect()} == {some}
     with pytest.raises(ValueError, match="NO_SUCH"):
         newest_run_file_scan(spark, sf0001, [some, "NO_SUCH"])
+
+
+def test_kafka_topic_names_are_valid_and_distinct(spark):
+    from pricebars.sources.topics import kafka_topic_name
+
+    names = ["KY&MMS", "A_B", "A&B", "012345", "GORX.K", "X-Y", "é", "B\\S"]
+    df = spark.createDataFrame([(n,) for n in names], "c string")
+    got = {r["c"]: r["t"] for r in df.select("c", kafka_topic_name(F.col("c")).alias("t")).collect()}
+    assert got["KY&MMS"] == "KY_26MMS" and got["A_B"] == "A_5FB" and got["012345"] == "012345"
+    assert got["GORX.K"] == "GORX.K" and got["X-Y"] == "X-Y" and got["é"] == "_C3A9"
+    assert len(set(got.values())) == len(names)
+    import re
+
+    assert all(re.fullmatch(r"[A-Za-z0-9._-]{1,249}", t) for t in got.values())
