@@ -6,3 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. Column pruning and filters reach the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def save_bucketed_bars(bars: DataFrame, table: str, path: str, buckets: int) -> None:
+    """Store parsed bars as a catalog table bucketed by (symbol, run_ts) and sorted by time.
+
+    Every per-run step keys on (company, run) plus more columns -- the month
+    window of monthly profit, the newest-run joins -- so on a bucketed table
+    they find the rows already hash-partitioned and need no shuffle at all:
+    monthly profit becomes scan, window and pairing in one stage. Write once
+    per ingest and read many times; pick ``buckets`` so a bucket file is a few
+    hundred MB. The data goes to ``path``; an existing table or path is an error.
+    """
+    (
+        bars.write.bucketBy(buckets, "symbol", "run_ts")
+        .sortBy("symbol", "run_ts", "time")
+        .option("path", path)
+        .mode("errorifexists")
+        .saveAsTable(table)
+    )

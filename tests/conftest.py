@@ -15,6 +15,7 @@ def spark():
         .appName("pricebars-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="pricebars-warehouse-"))
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()

@@ -45,3 +45,22 @@ def test_calendar_reads_two_columns(spark, sf001):
 def test_inventory_counts_lines_without_shuffling_them(spark, sf001):
     plan = physical(landing.landed_inventory(spark, sf001))
     assert "Generate" not in plan
+
+
+def test_bucketed_bars_need_no_shuffle(spark, sf001, scratch):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from pricebars.operators.columns import as_run_series, uppercase_columns
+    from pricebars.operators.profit import monthly_profit
+    from pricebars.sources.tables import read_table, save_bucketed_bars
+
+    bars = read_table(spark, sf001, "price_bars")
+    table = f"bars_{uuid.uuid4().hex}"
+    save_bucketed_bars(bars, table, scratch("bucketed-bars"), buckets=8)
+    bucketed = monthly_profit(as_run_series(uppercase_columns(spark.table(table))))
+    assert "Exchange" not in physical(bucketed)
+    plain = monthly_profit(as_run_series(uppercase_columns(bars)))
+    key = [F.col(c) for c in plain.columns]
+    assert bucketed.sort(*key).collect() == plain.sort(*key).collect()
