@@ -12,7 +12,7 @@ live in ``pricebars.plans``.
 from .functions.profit import profit_percent
 from .operators.clean import clean_bars, distinct_rows, drop_incomplete_rows
 from .operators.columns import tag_company, union_all, uppercase_columns
-from .operators.profit import monthly_profit
+from .operators.profit import monthly_profit, transform_bars
 
 __all__ = [
     "clean_bars",
@@ -21,6 +21,7 @@ __all__ = [
     "monthly_profit",
     "profit_percent",
     "tag_company",
+    "transform_bars",
     "union_all",
     "uppercase_columns",
 ]

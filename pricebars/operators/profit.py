@@ -124,3 +124,16 @@ def report_count_when_ready(obs: Observation, label: str) -> None:
             log.debug("%s: no count (%s)", label, exc)
 
     threading.Thread(target=wait_and_log, name=f"count-{label}", daemon=True).start()
+
+
+def transform_bars(bars: DataFrame, series=(COMPANY, RUN_TS), ties: str = "all") -> tuple[DataFrame, Observation]:
+    """The whole transform of a raw bar frame: upper-case names, clean, monthly profit.
+
+    Returns the result and an observation that holds its row count once the
+    result has been written or collected (``obs.get["ROWS"]``), counted in the
+    same pass. A frame whose company column is called SYMBOL is keyed by it.
+    """
+    from .columns import as_run_series, uppercase_columns
+
+    result = monthly_profit(as_run_series(uppercase_columns(bars)), series, ties=ties)
+    return count_rows(result, "transform_bars")

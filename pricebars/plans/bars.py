@@ -23,7 +23,7 @@ from ..operators.months import (
     month_start_price,
     with_profit,
 )
-from ..operators.profit import count_rows, monthly_profit, report_count_when_ready
+from ..operators.profit import monthly_profit, report_count_when_ready, transform_bars
 from ..operators.runs import keep_newest_run
 from ..schema import CLOSE, COMPANY, MONTH, RUN_TS, SYMBOL, TIME, YEAR
 from ..sources.tables import read_table
@@ -140,9 +140,7 @@ def transform_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     The result row count is counted in the same pass that produces the rows
     and logged once the caller's action completes.
     """
-    bars = uppercase_columns(read_table(spark, data_dir, "price_bars"))
-    result = monthly_profit(as_run_series(bars), SERIES, ties="all")
-    observed, obs = count_rows(result, "transform_bars")
+    observed, obs = transform_bars(read_table(spark, data_dir, "price_bars"), SERIES)
     report_count_when_ready(obs, "transform_bars result rows")
     return observed
 

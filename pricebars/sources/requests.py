@@ -197,3 +197,23 @@ def fetch_slices(
 def route_sink(sink_type):
     """'landing' for exactly 'local', 'console' for exactly 'debug', else 'rejected'."""
     return F.when(sink_type == "local", "landing").when(sink_type == "debug", "console").otherwise("rejected")
+
+
+def requested_run(spark, company: str, months_number: int = 2, interval: str = DEFAULT_INTERVAL,
+                  run_ts: int | None = None, sink_type: str = "local", run_id: int | None = None) -> DataFrame:
+    """A one-row table of requested runs, for ingesting a single company.
+
+    ``run_ts`` (epoch milliseconds) names the run's landing folder and
+    defaults to now; pass the same value again to retry the same run. The
+    month count must lie in 1..24.
+    """
+    import time as clock
+
+    if not 1 <= int(months_number) <= MAX_SLICES:
+        raise ValueError(f"months_number {months_number} is outside 1..{MAX_SLICES}")
+    run_ts = int(clock.time() * 1000) if run_ts is None else int(run_ts)
+    run_id = run_ts if run_id is None else int(run_id)
+    return spark.createDataFrame(
+        [(run_id, company, run_ts, int(months_number), interval, sink_type)],
+        "run_id bigint, symbol string, run_ts bigint, months_number int, interval_code string, sink_type string",
+    )

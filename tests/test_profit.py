@@ -165,3 +165,16 @@ def test_uncleaned_null_close_still_pairs(spark):
     assert got == [(False, 100.0), (True, None)]
     joined = with_profit(month_boundary_join(month_start_price(df), month_end_price(df)))
     assert sorted((r["PROFIT"] is None, r["PROFIT"]) for r in joined.collect()) == got
+
+
+def test_transform_reports_its_row_count(spark):
+    from pricebars.operators.profit import transform_bars
+
+    raw = spark.createDataFrame(
+        [("X", 1, T(2022, 5, 2, 10), 10.0, 1), ("X", 1, T(2022, 5, 2, 10), 10.0, 1), ("X", 1, T(2022, 5, 31, 10), 20.0, 1),
+         ("Y", 1, T(2022, 5, 3, 10), None, 1)],
+        "symbol string, run_ts bigint, time timestamp_ntz, close float, volume int",
+    )
+    result, obs = transform_bars(raw)
+    assert [tuple(r) for r in result.collect()] == [(2022, 5, 100.0, "X", 1)]
+    assert obs.get["ROWS"] == 1

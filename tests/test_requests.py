@@ -119,3 +119,13 @@ def test_fetch_keeps_a_minimum_interval(spark):
     out = fetch_slices(_requests_with_url(spark), api_key="k", transport=stamp, concurrency=1, min_interval=0.3).collect()
     times = sorted(float(r["PAYLOAD"]) for r in out)
     assert all(b - a >= 0.29 for a, b in zip(times, times[1:]))
+
+
+def test_requested_run_for_one_company(spark):
+    from pricebars.sources.requests import requested_run
+
+    run = requested_run(spark, "A&B", months_number=3, run_ts=1700000000000)
+    req = slice_requests(run).orderBy("SLICE_NO").collect()
+    assert [(r["COMPANY"], r["SLICE"]) for r in req] == [("A&B", "year1month1"), ("A&B", "year1month2"), ("A&B", "year1month3")]
+    with pytest.raises(ValueError):
+        requested_run(spark, "A", months_number=25)
