@@ -19,13 +19,14 @@ from ..functions.profit import profit_percent
 from ..operators.clean import drop_incomplete_rows
 from ..schema import BAR_FIELDS, CLOSE, COMPANY, MONTH, PROFIT, RUN_TS, TIME, YEAR
 from ..sources.sinks import write_new_parquet
+from .landing import record_company
 
 
 def complete_bars_of_records(records: DataFrame) -> DataFrame:
     """COMPANY, SLICE_NO and the six bar fields of every complete line of every decodable record."""
     text = decode_utf8(F.col("value"))
     lines = records.where(text.isNotNull()).select(
-        F.col("topic").alias(COMPANY),
+        record_company(records).alias(COMPANY),
         slice_number(F.col("key")).alias("SLICE_NO"),
         F.explode(payload_lines(text)).alias("_line"),
     )
