@@ -40,6 +40,11 @@ def expand_slice_requests(spark: SparkSession, data_dir: str, rejected_path: str
     return slice_requests(runs)
 
 
+def slice_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API label of every requested slice: RUN_ID, SLICE_NO and SLICE (year<Y>month<M>)."""
+    return slice_requests(ingest_runs(spark, data_dir)).select("RUN_ID", "SLICE_NO", "SLICE")
+
+
 def slice_request_urls(spark: SparkSession, data_dir: str, endpoint: str = DEFAULT_ENDPOINT) -> DataFrame:
     """Address of every slice request, without the access key."""
     return with_request_url(slice_requests(ingest_runs(spark, data_dir)), endpoint).select("RUN_ID", "SLICE_NO", "URL")
@@ -129,6 +134,11 @@ SELECT run_id AS RUN_ID, {_CANON} AS COMPANY, CAST(n AS INTEGER) AS SLICE_NO,
        coalesce(interval_code, '60min') AS INTERVAL
 FROM (SELECT *, unnest(range(1, months_number + 1)) AS n FROM ingest_runs WHERE months_number BETWEEN 1 AND 24)"""
 
+SLICE_LABELS_SQL = f"""
+SELECT run_id AS RUN_ID, CAST(n AS INTEGER) AS SLICE_NO,
+       'year' || CAST((n - 1) // 12 + 1 AS VARCHAR) || 'month' || CAST((n - 1) % 12 + 1 AS VARCHAR) AS SLICE
+FROM (SELECT *, unnest(range(1, months_number + 1)) AS n FROM ingest_runs WHERE months_number BETWEEN 1 AND 24)"""
+
 SLICE_REQUEST_URLS_SQL = f"""
 SELECT run_id AS RUN_ID, CAST(n AS INTEGER) AS SLICE_NO,
        'https://api.example.test/query?function=TIME_SERIES_INTRADAY_EXTENDED&symbol='
