@@ -103,3 +103,48 @@ def test_monthly_profit_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "COMPANY string, RUN_TS bigint, TIME timestamp_ntz, CLOSE float, VOLUME int")
     got = Counter(tuple(r) for r in monthly_profit(df).collect())
     assert got == brute_force_profits(rows)
+
+
+def brute_force_newest(files):
+    """Per symbol, the highest run holding a non-empty file, and all files of that run."""
+    best = {}
+    for symbol, run_ts, name, size in files:
+        if size > 0 and (symbol not in best or run_ts > best[symbol]):
+            best[symbol] = run_ts
+    return sorted((s, r, n) for s, r, n, _ in files if best.get(s) == r)
+
+
+landed_file = st.tuples(
+    st.sampled_from(["A", "012345", "A&B", "X.Y"]), st.sampled_from([99, 100, 1000, 5]),
+    st.sampled_from(["part_1.csv", "part_2.csv"]), st.sampled_from([0, 10]),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(files=st.lists(landed_file, min_size=1, max_size=20, unique_by=lambda f: (f[0], f[1], f[2])))
+def test_newest_run_files_match_brute_force(spark, files):
+    from pricebars.sources.landed import newest_run_files
+
+    df = spark.createDataFrame(
+        [(s, r, n, "x" * z, z) for s, r, n, z in files],
+        "symbol string, run_ts bigint, file_name string, content string, size_bytes bigint",
+    )
+    got = sorted((r["symbol"], r["run_ts"], r["file_name"]) for r in newest_run_files(df).collect())
+    assert got == brute_force_newest(files)
+
+
+@settings(max_examples=5, deadline=None)
+@given(files=st.lists(landed_file, min_size=1, max_size=12, unique_by=lambda f: (f[0], f[1], f[2])))
+def test_newest_landed_folders_match_brute_force(spark, files):
+    import uuid
+
+    from pricebars.session import fresh_path
+    from pricebars.sources.landed import read_newest_landed, write_landed_text
+
+    root = fresh_path(spark, f"landing-{uuid.uuid4().hex}")
+    rows = [(s, r, f"{n}:" + "x" * z if z else "") for s, r, n, z in files]
+    write_landed_text(spark.createDataFrame(rows, "company string, run_ts bigint, value string"), root)
+    got = sorted((r["company"], r["run_ts"], r["TEXT"]) for r in read_newest_landed(spark, root).collect())
+    want = sorted((s, r, f"{n}:" + "x" * z if z else "") for s, r, n in brute_force_newest(files) for s2, r2, n2, z in files
+                  if (s2, r2, n2) == (s, r, n))
+    assert got == want
