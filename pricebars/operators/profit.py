@@ -39,6 +39,9 @@ from .clean import drop_incomplete_rows
 
 log = logging.getLogger(__name__)
 
+START_PRICE = "START_PRICE"
+END_PRICE = "END_PRICE"
+
 _FIRST = "_FIRST_TIME"
 _LAST = "_LAST_TIME"
 _IS_START = "_IS_START"
@@ -89,7 +92,23 @@ def monthly_profit(
         return per_month.select(
             YEAR, MONTH, profit_percent(F.col("_first")[CLOSE], F.col("_last")[CLOSE]).alias(PROFIT), *series
         )
-    edges = boundary_rows(rows, series, distinct=clean)
+    pairs = boundary_pairs(rows, series, distinct=clean)
+    profit = profit_percent(F.col(START_PRICE), F.col(END_PRICE))
+    return pairs.select(YEAR, MONTH, profit.alias(PROFIT), *series)
+
+
+def boundary_pairs(rows: DataFrame, series=(COMPANY, RUN_TS), distinct: bool = False) -> DataFrame:
+    """Every close at a series-month's first time paired with every close at its last time.
+
+    Columns: *series, YEAR, MONTH, START_PRICE, END_PRICE -- the rows an inner
+    self-join of month-start rows to month-end rows gives, m x n per month,
+    computed with the one window of ``boundary_rows`` and no join. ``rows``
+    carries TIME and CLOSE (YEAR and MONTH are added unless present); with
+    ``distinct`` rows equal in every column count once.
+    """
+    series = list(series)
+    key = [*series, YEAR, MONTH]
+    edges = boundary_rows(with_calendar(rows), series, distinct=distinct)
     # Closes travel wrapped in a struct so that a NULL close (possible only
     # without cleaning) still forms its pairs, as the self-join would.
     closes = edges.groupBy(*key).agg(
@@ -99,8 +118,7 @@ def monthly_profit(
     pairs = closes.select(*key, F.explode("_starts").alias("_s"), "_ends").select(
         *key, "_s", F.explode("_ends").alias("_e")
     )
-    profit = profit_percent(F.col("_s")[CLOSE], F.col("_e")[CLOSE])
-    return pairs.select(YEAR, MONTH, profit.alias(PROFIT), *series)
+    return pairs.select(*key, F.col("_s")[CLOSE].alias(START_PRICE), F.col("_e")[CLOSE].alias(END_PRICE))
 
 
 def count_rows(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:

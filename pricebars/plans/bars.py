@@ -16,14 +16,13 @@ from ..functions.calendar import with_calendar
 from ..operators.clean import clean_bars, distinct_rows, drop_incomplete_rows
 from ..operators.columns import as_run_series, project_prices, uppercase_columns
 from ..operators.months import (
-    month_boundary_join,
     month_end_price,
     month_max_time,
     month_min_time,
     month_start_price,
     with_profit,
 )
-from ..operators.profit import monthly_profit, report_count_when_ready, transform_bars
+from ..operators.profit import boundary_pairs, monthly_profit, report_count_when_ready, transform_bars
 from ..operators.runs import keep_newest_run
 from ..schema import CLOSE, COMPANY, MONTH, RUN_TS, SYMBOL, TIME, YEAR
 from ..sources.tables import read_table
@@ -103,9 +102,12 @@ def month_start_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_boundary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every start row paired with every end row of the same run-month."""
-    projected = clean_run_months(spark, data_dir)
-    return month_boundary_join(month_start_price(projected, SERIES), month_end_price(projected, SERIES), SERIES)
+    """Every start row paired with every end row of the same run-month.
+
+    The same pairs as joining ``month_start_price`` to ``month_end_price``
+    (``operators.months.month_boundary_join``), from one window and no join.
+    """
+    return boundary_pairs(clean_run_months(spark, data_dir), SERIES)
 
 
 def boundary_profits(spark: SparkSession, data_dir: str) -> DataFrame:
