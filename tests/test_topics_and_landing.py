@@ -221,3 +221,24 @@ def test_kafka_topic_names_are_valid_and_distinct(spark):
     import re
 
     assert all(re.fullmatch(r"[A-Za-z0-9._-]{1,249}", t) for t in got.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landed_records_round_trip_exactly(spark, data_root, folder):
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from pricebars.plans.topics import land_records
+
+    path = os.path.join(data_root, folder)
+    want = Counter()
+    for rec in pq.read_table(os.path.join(path, "topic_messages.parquet"), columns=["topic", "value"]).to_pylist():
+        if rec["value"] is None:
+            continue
+        try:
+            want[(rec["topic"], 1700000000000, rec["value"].decode("utf-8"))] += 1
+        except UnicodeDecodeError:
+            continue
+    got = Counter(tuple(r) for r in land_records(spark, path, run_ts=1700000000000).collect())
+    assert got == want
