@@ -98,20 +98,49 @@ def land_records(spark: SparkSession, data_dir: str, run_ts: int | None = None,
     return read_landed_text(spark, root).select(F.col("company").alias("COMPANY"), F.col("run_ts").alias("RUN_TS"), "TEXT")
 
 
-def land_records_with_restarts(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
-    """Land the topic continuously, stopping and restarting from the saved offsets.
+def stop_after_first_batch(query, timeout_s: float = 300.0) -> None:
+    """Stop a running stream between batches, once one with records has committed.
 
-    Each micro-batch lands under a run_ts of its own; a restart resumes after
-    the last committed batch, so no record lands twice and none is lost. A
-    restart that finds no new records lands nothing. Returns COMPANY, TEXT.
+    Waiting for the trigger to go idle means the stop never interrupts a batch
+    in flight; after ``timeout_s`` it stops regardless, which is safe too.
     """
+    deadline = time.monotonic() + timeout_s
+    while query.isActive and time.monotonic() < deadline:
+        done = any(p["numInputRows"] > 0 for p in query.recentProgress)
+        if done and not query.status["isTriggerActive"]:
+            break
+        time.sleep(0.05)
+    query.stop()
+
+
+def land_records_with_restarts(spark: SparkSession, data_dir: str, restarts: int = 2, files: int = 8) -> DataFrame:
+    """Land the topic continuously, stopping and restarting it from the saved offsets.
+
+    The records are first copied into ``files`` record files, so the stream
+    reads them over several micro-batches, one file each. The landing is
+    stopped after a batch ``restarts`` times and then drained to the end; each
+    batch lands under a run_ts of its own. A restart resumes after the last
+    committed batch, so no record lands twice and none is lost, and a batch
+    with no records lands nothing. Undecodable records go to a quarantine
+    table. Returns the landed files read back: COMPANY, TEXT.
+    """
+    staged = fresh_path(spark, "topic-staged")
+    records = topic_records(spark, data_dir)
+    records.repartition(files).write.parquet(staged)
+    schema = records.schema
+
+    def stream(one_file_per_batch: bool):
+        options = {"path": staged}
+        if one_file_per_batch:
+            options["maxFilesPerTrigger"] = "1"
+        return read_records(spark, fmt="parquet", options=options, stream=True, schema=schema)
+
     root = fresh_path(spark, "landing")
     checkpoint = fresh_path(spark, "landing-offsets")
-    quarantine = fresh_path(spark, "quarantine-records")
-    quarantine_ck = fresh_path(spark, "quarantine-offsets")
-    for _ in range(restarts + 1):
-        start_landing(topic_stream(spark, data_dir), root, checkpoint).awaitTermination()
-        start_quarantine(topic_stream(spark, data_dir), quarantine, quarantine_ck).awaitTermination()
+    for _ in range(restarts):
+        stop_after_first_batch(start_landing(stream(True), root, checkpoint, available_now=False, processing_time="2 seconds"))
+    start_landing(stream(True), root, checkpoint).awaitTermination()
+    start_quarantine(stream(False), fresh_path(spark, "quarantine-records"), fresh_path(spark, "quarantine-offsets")).awaitTermination()
     return read_landed_text(spark, root).select(F.col("company").alias("COMPANY"), "TEXT")
 
 
