@@ -154,8 +154,6 @@ def test_newest_run_files_table(spark):
 
 
 def test_landing_stopped_mid_stream_resumes_exactly_once(spark, scratch):
-    import time
-
     topic, root, ck = scratch("topic"), scratch("landing"), scratch("ck")
     for i in range(4):
         _publish(spark, topic, [("A", str(i).encode(), f"payload {i}".encode())])
@@ -166,11 +164,9 @@ def test_landing_stopped_mid_stream_resumes_exactly_once(spark, scratch):
         return read_records(spark, fmt="parquet", options={"path": topic, "maxFilesPerTrigger": "1"}, stream=True,
                             schema=_parse_datatype_string(schema))
 
-    query = start_landing(one_file_batches(), root, ck, available_now=False)
-    deadline = time.time() + 60
-    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in query.recentProgress):
-        time.sleep(0.2)
-    query.stop()
+    from pricebars.plans.topics import stop_after_first_batch
+
+    stop_after_first_batch(start_landing(one_file_batches(), root, ck, available_now=False, processing_time="2 seconds"), 60)
     partial = read_landed_text(spark, root).count()
     assert 1 <= partial <= 4
     start_landing(one_file_batches(), root, ck).awaitTermination()
