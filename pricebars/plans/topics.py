@@ -117,7 +117,8 @@ def land_records_with_restarts(spark: SparkSession, data_dir: str, restarts: int
     """Land the topic continuously, stopping and restarting it from the saved offsets.
 
     The records are first copied into ``files`` record files, so the stream
-    reads them over several micro-batches, one file each. The landing is
+    reads them over several micro-batches, one file each (a broker's topic is
+    read in batches by itself and needs no such copy). The landing is
     stopped after a batch ``restarts`` times and then drained to the end; each
     batch lands under a run_ts of its own. A restart resumes after the last
     committed batch, so no record lands twice and none is lost, and a batch
