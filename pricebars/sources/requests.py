@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from ..functions.requests import DEFAULT_ENDPOINT, DEFAULT_INTERVAL, MAX_SLICES, request_url, slice_label
 
+# Bar intervals the price endpoint serves.
 VALID_INTERVALS = ("1min", "5min", "15min", "30min", "60min")
+# Sink names a run may ask for: land files, or print to the console.
 VALID_SINKS = ("local", "debug")
 
 FETCH_SCHEMA = "RUN_ID bigint, SLICE_NO int, COMPANY string, STATUS int, PAYLOAD string, ERROR string, ATTEMPTS bigint"
