@@ -1,10 +1,11 @@
-"""Jobs on the result table: current values, merging, restatements and sinks."""
+"""Jobs on the result table: current values, merging, restatements, best and worst months, and sinks."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.columns import as_run_series
 from ..operators.profit import monthly_profit
@@ -47,6 +48,25 @@ def restated_profits(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements(current_loaded_profits(spark, data_dir), newest_profits_one_per_month(spark, data_dir))
 
 
+def profit_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, its best and worst month among the current values of the result table.
+
+    Months with a NULL profit are left out; among equal profits the latest
+    month wins. MONTHS counts the company's months with a profit. One grouped
+    aggregation per company over at most one row per month.
+    """
+    current = current_loaded_profits(spark, data_dir).where(F.col("PROFIT").isNotNull())
+    best = F.max(F.struct("PROFIT", "YEAR", "MONTH"))
+    worst = F.min(F.struct(F.col("PROFIT"), (-F.col("YEAR")).alias("NY"), (-F.col("MONTH")).alias("NM")))
+    per_company = current.groupBy("COMPANY").agg(best.alias("_b"), worst.alias("_w"), F.count(F.lit(1)).alias("MONTHS"))
+    return per_company.select(
+        "COMPANY",
+        F.col("_b.YEAR").alias("BEST_YEAR"), F.col("_b.MONTH").alias("BEST_MONTH"), F.col("_b.PROFIT").alias("BEST_PROFIT"),
+        (-F.col("_w.NY")).alias("WORST_YEAR"), (-F.col("_w.NM")).alias("WORST_MONTH"), F.col("_w.PROFIT").alias("WORST_PROFIT"),
+        "MONTHS",
+    )
+
+
 def newest_profit_to_parquet(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the newest-run monthly profit to a new Parquet folder; returns it as read back."""
     path = path or fresh_path(spark, "profit-parquet")
@@ -98,3 +118,15 @@ RESTATED_PROFITS_SQL = "WITH " + _NEW_VALUES_CTE + """
 SELECT c.COMPANY, c.YEAR, c.MONTH, c.PROFIT AS OLD_PROFIT, n.PROFIT AS NEW_PROFIT
 FROM current c JOIN new_values n USING (COMPANY, YEAR, MONTH)
 WHERE c.PROFIT IS DISTINCT FROM n.PROFIT"""
+
+PROFIT_EXTREMES_SQL = """
+WITH cur AS (""" + CURRENT_LOADED_PROFITS_SQL + """),
+c AS (SELECT * FROM cur WHERE PROFIT IS NOT NULL),
+b AS (SELECT COMPANY, YEAR, MONTH, PROFIT,
+             row_number() OVER (PARTITION BY COMPANY ORDER BY PROFIT DESC, YEAR DESC, MONTH DESC) AS rb,
+             row_number() OVER (PARTITION BY COMPANY ORDER BY PROFIT ASC, YEAR DESC, MONTH DESC) AS rw,
+             count(*) OVER (PARTITION BY COMPANY) AS n
+      FROM c)
+SELECT bb.COMPANY, bb.YEAR AS BEST_YEAR, bb.MONTH AS BEST_MONTH, bb.PROFIT AS BEST_PROFIT,
+       ww.YEAR AS WORST_YEAR, ww.MONTH AS WORST_MONTH, ww.PROFIT AS WORST_PROFIT, bb.n AS MONTHS
+FROM b bb JOIN b ww ON bb.COMPANY = ww.COMPANY AND bb.rb = 1 AND ww.rw = 1"""
