@@ -99,15 +99,16 @@ def land_records(spark: SparkSession, data_dir: str, run_ts: int | None = None,
 
 
 def stop_after_first_batch(query, timeout_s: float = 300.0) -> None:
-    """Stop a running stream between batches, once one with records has committed.
+    """Stop a running stream between batches, once its first trigger has completed.
 
-    Waiting for the trigger to go idle means the stop never interrupts a batch
-    in flight; after ``timeout_s`` it stops regardless, which is safe too.
+    The first trigger processes a batch when records are waiting, or reports
+    an idle stream otherwise. Waiting for the trigger to go idle means the
+    stop never interrupts a batch in flight; after ``timeout_s`` it stops
+    regardless, which is safe too.
     """
     deadline = time.monotonic() + timeout_s
     while query.isActive and time.monotonic() < deadline:
-        done = any(p["numInputRows"] > 0 for p in query.recentProgress)
-        if done and not query.status["isTriggerActive"]:
+        if query.recentProgress and not query.status["isTriggerActive"]:
             break
         time.sleep(0.05)
     query.stop()
