@@ -167,3 +167,42 @@ def test_fetch_after_a_failed_attempt_fetches_again(spark, scratch):
     fetched = fetch_once(spark, runs, answers, paths)
     assert fetched.count() == 3
     assert fetch_once(spark, runs, broken, paths).count() == 3
+
+
+def test_jdbc_append_passes_credentials_as_options(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from pricebars.sources.sinks import append_jdbc
+
+    calls = {"options": {}, "format": None, "mode": None, "saved": 0}
+
+    def record_format(self, source):
+        calls["format"] = source
+        return self
+
+    def record_option(self, key, value):
+        calls["options"][key] = value
+        return self
+
+    def record_mode(self, mode):
+        calls["mode"] = mode
+        return self
+
+    def run_instead_of_save(self, *args, **kwargs):
+        # No database here: run the observed plan so the row count fills, and stop.
+        self._df.collect()
+        calls["saved"] += 1
+
+    monkeypatch.setattr(DataFrameWriter, "format", record_format)
+    monkeypatch.setattr(DataFrameWriter, "option", record_option)
+    monkeypatch.setattr(DataFrameWriter, "mode", record_mode)
+    monkeypatch.setattr(DataFrameWriter, "save", run_instead_of_save)
+    rows = spark.createDataFrame([(2022, 1, 1.5, "A"), (2022, 2, None, "B")], "YEAR int, MONTH int, PROFIT double, COMPANY string")
+    # The address and credentials are made up for the test.
+    n = append_jdbc(rows, "jdbc:postgresql://db.example.test/test", "stock_profits", user="etl", password="not-a-secret",
+                    connections=4, column_types="COMPANY VARCHAR(32)")
+    assert n == 2 and calls["saved"] == 1 and calls["format"] == "jdbc" and calls["mode"] == "append"
+    opts = calls["options"]
+    assert opts["url"] == "jdbc:postgresql://db.example.test/test" and "not-a-secret" not in opts["url"]
+    assert opts["dbtable"] == "stock_profits" and opts["user"] == "etl" and opts["password"] == "not-a-secret"
+    assert opts["numPartitions"] == 4 and opts["createTableColumnTypes"] == "COMPANY VARCHAR(32)"
