@@ -238,3 +238,39 @@ def test_landed_records_round_trip_exactly(spark, data_root, folder):
             continue
     got = Counter(tuple(r) for r in land_records(spark, path, run_ts=1700000000000).collect())
     assert got == want
+
+
+def test_kafka_publish_sends_valid_topics_with_company_headers(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from pricebars.sources.topics import slice_messages
+
+    sent = {}
+
+    def record_format(self, source):
+        sent["format"] = source
+        return self
+
+    def record_options(self, **options):
+        sent["options"] = options
+        return self
+
+    def collect_instead_of_save(self, *args, **kwargs):
+        # No broker here: keep the records Spark would have sent.
+        sent["rows"] = self._df.collect()
+
+    monkeypatch.setattr(DataFrameWriter, "format", record_format)
+    monkeypatch.setattr(DataFrameWriter, "options", record_options)
+    monkeypatch.setattr(DataFrameWriter, "save", collect_instead_of_save)
+    fetched = spark.createDataFrame(
+        [("KY&MMS", 3, 200, "time\n", 1700000000000), ("012345", 1, 200, "", 5), ("BAD", 1, 503, None, 6)],
+        "COMPANY string, SLICE_NO int, STATUS int, PAYLOAD string, RUN_TS bigint",
+    )
+    publish(slice_messages(fetched), fmt="kafka", options={"kafka.bootstrap.servers": "broker.example.test:9092"},
+            topic_prefix="prices.")
+    assert sent["format"] == "kafka" and sent["options"] == {"kafka.bootstrap.servers": "broker.example.test:9092"}
+    rows = {r["topic"]: r for r in sent["rows"]}
+    assert set(rows) == {"prices.KY_26MMS", "prices.012345"}
+    headers = {h["key"]: bytes(h["value"]).decode() for h in rows["prices.KY_26MMS"]["headers"]}
+    assert headers == {"run_ts": "1700000000000", "company": "KY&MMS"}
+    assert bytes(rows["prices.KY_26MMS"]["key"]) == b"3" and bytes(rows["prices.012345"]["value"]) == b""
