@@ -274,3 +274,36 @@ def test_kafka_publish_sends_valid_topics_with_company_headers(spark, monkeypatc
     headers = {h["key"]: bytes(h["value"]).decode() for h in rows["prices.KY_26MMS"]["headers"]}
     assert headers == {"run_ts": "1700000000000", "company": "KY&MMS"}
     assert bytes(rows["prices.KY_26MMS"]["key"]) == b"3" and bytes(rows["prices.012345"]["value"]) == b""
+
+
+def test_kafka_drain_subscribes_to_the_pipeline_topics(spark, monkeypatch):
+    from pyspark.sql.streaming.readwriter import DataStreamReader
+
+    from pricebars.plans.ingest import IngestPaths, Topics, _record_stream
+
+    seen = {}
+
+    def record_format(self, source):
+        seen["format"] = source
+        return self
+
+    def record_options(self, **options):
+        seen["options"] = options
+        return self
+
+    def no_broker(self, *args, **kwargs):
+        # No broker here: the source is never opened.
+        return "records"
+
+    monkeypatch.setattr(DataStreamReader, "format", record_format)
+    monkeypatch.setattr(DataStreamReader, "options", record_options)
+    monkeypatch.setattr(DataStreamReader, "load", no_broker)
+    paths = IngestPaths.fresh(spark, Topics(kafka={"kafka.bootstrap.servers": "broker.example.test:9092"}))
+    assert _record_stream(spark, paths) == "records"
+    assert seen["format"] == "kafka"
+    assert seen["options"] == {
+        "kafka.bootstrap.servers": "broker.example.test:9092",
+        "subscribePattern": r"prices\..*",
+        "startingOffsets": "earliest",
+        "includeHeaders": "true",
+    }
