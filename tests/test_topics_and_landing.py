@@ -307,3 +307,17 @@ def test_kafka_drain_subscribes_to_the_pipeline_topics(spark, monkeypatch):
         "startingOffsets": "earliest",
         "includeHeaders": "true",
     }
+
+
+def test_run_landing_with_a_retry_horizon_lands_repeats_once(spark, scratch):
+    from pricebars.streaming.landing import start_run_landing
+
+    topic, root, ck = scratch("topic"), scratch("landing"), scratch("ck")
+    # The same two slices published twice, as a retried run would.
+    for _ in range(2):
+        _publish(spark, topic, [("A", b"1", b"x"), ("A", b"2", b"y")])
+    start_run_landing(_topic_stream(spark, topic), root, ck, retry_horizon="1 hour").awaitTermination()
+    from pricebars.plans.ingest import landed_slices
+
+    got = sorted((r["COMPANY"], r["RUN_TS"], r["SLICE_NO"], r["TEXT"]) for r in landed_slices(spark, root).collect())
+    assert got == [("A", 5, 1, "x"), ("A", 5, 2, "y")]
