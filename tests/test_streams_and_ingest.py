@@ -206,3 +206,25 @@ def test_jdbc_append_passes_credentials_as_options(spark, monkeypatch):
     assert opts["url"] == "jdbc:postgresql://db.example.test/test" and "not-a-secret" not in opts["url"]
     assert opts["dbtable"] == "stock_profits" and opts["user"] == "etl" and opts["password"] == "not-a-secret"
     assert opts["numPartitions"] == 4 and opts["createTableColumnTypes"] == "COMPANY VARCHAR(32)"
+
+
+def test_landed_bars_stored_bucketed_give_the_same_profit(spark, scratch):
+    import uuid
+
+    from pricebars.operators.columns import as_run_series, uppercase_columns
+    from pricebars.operators.profit import monthly_profit
+    from pricebars.plans.ingest import landed_bars, save_landed_bars
+
+    data = _data_dir(spark, scratch)
+    paths = IngestPaths.fresh(spark)
+    runs = spark.read.parquet(f"{data}/ingest_runs.parquet")
+    ingest(spark, runs, recorded_answers(spark.read.parquet(f"{data}/api_responses.parquet")), paths)
+    direct = landed_bars(spark, paths.landing)
+    assert direct.columns == ["symbol", "run_ts", "time", "open", "high", "low", "close", "volume"]
+    table = f"landed_bars_{uuid.uuid4().hex}"
+    save_landed_bars(spark, paths.landing, table, scratch("landed-bars"), buckets=4)
+    from_table = monthly_profit(as_run_series(uppercase_columns(spark.table(table))))
+    plan = from_table._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    want = sorted(map(tuple, monthly_profit(as_run_series(uppercase_columns(direct))).collect()))
+    assert sorted(map(tuple, from_table.collect())) == want and want
