@@ -8,6 +8,7 @@ neutral mentions aren't marked.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,11 +62,20 @@ def group_words() -> tuple[np.ndarray, np.ndarray]:
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """What the model sees of each word: itself and its stems, so that inflected forms count together.
 
-    Returns a row of hashes for each of these, and the bounds of the texts in every row.
+    Returns a row of hashes for each of these, and the bounds of the texts in every row. A word for a
+    group counts only as itself: its stems would keep what the penalty takes from it.
     """
     hashes, bounds, _ = hash_words(texts, IGNORED)
     stems = [hash_words(texts, IGNORED, size)[0] ^ np.uint64(size) for size in STEMS]
-    return np.stack([hashes, *stems]), bounds
+    rows = np.stack([hashes, *stems])
+    places, _ = _groups().find(hashes)
+    rows[:, places] = hashes[places]
+    return rows, bounds
+
+
+@functools.cache
+def _groups() -> HashTable:
+    return HashTable(group_words()[0])
 
 
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ import pyarrow as pa
 
 #: Bytes of text hashed in one go; a longer single text is hashed alone.
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 2000
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C15
 _SHINGLE = np.uint64(0xD6E8FEB86659FD93)
@@ -38,12 +39,12 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:
-    """Cut a text column into runs of whole texts of about ``limit`` bytes; null counts as empty."""
+    """Cut a text column into runs of up to SLICE_TEXTS whole texts of about ``limit`` bytes; null counts as empty."""
     taken: list[bytes] = []
     size = 0
     for text in column.cast(pa.large_binary()):
         value = text.as_py() or b""
-        if taken and size + len(value) > limit:
+        if taken and (size + len(value) > limit or len(taken) == SLICE_TEXTS):
             yield taken
             taken, size = [], 0
         taken.append(value)
