@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ..schema import BAR_FIELDS, CLOSE, HIGH, LOW, OPEN, TIME, VOLUME
 
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^NaN$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z|^NaN\z"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -26,12 +26,17 @@ def decode_utf8(value: Column) -> Column:
 def slice_number(key: Column) -> Column:
     """Slice index carried in a message key as decimal text; NULL otherwise."""
     text = decode_utf8(key)
-    return F.when(text.rlike(r"^\d+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^\d+\z"), text.try_cast("int"))
+
+
+def without_return(line: Column) -> Column:
+    """A line without its one trailing CR, if it has any."""
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def payload_lines(text: Column) -> Column:
     """Lines of a payload, split at LF with one trailing CR removed (empty lines kept)."""
-    return F.transform(F.split(text, "\n", -1), lambda line: F.regexp_replace(line, "\r$", ""))
+    return F.transform(F.split(text, "\n", -1), without_return)
 
 
 def _field(fields: Column, i: int) -> Column:

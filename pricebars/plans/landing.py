@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.columns import tag_company
-from ..operators.profit import monthly_profit
+from ..operators.profit import count_rows, monthly_profit, report_count_when_ready
 from ..schema import BAR_FIELDS, COMPANY, RUN_TS
 from ..session import fresh_path
 from ..sources.landed import (
     check_symbols_exist,
     file_lines,
-    line_counts,
     newest_landed_runs,
     newest_run_files,
     parse_files,
+    run_counts,
 )
 from ..sources.tables import read_table
 from ..functions.payload import bar_is_complete, parse_bar
@@ -102,7 +102,9 @@ def newest_snapshot_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = _newest_bars(spark, data_dir).select(COMPANY, RUN_TS, *BAR_FIELDS)
     # One run per company: keying by the run as well changes no group and lets
     # the month window reuse the newest-run join's partitioning.
-    return monthly_profit(bars, (COMPANY, RUN_TS), ties="all").drop(RUN_TS)
+    profit, rows = count_rows(monthly_profit(bars, (COMPANY, RUN_TS), ties="all").drop(RUN_TS), "latest_run_profit")
+    report_count_when_ready(rows, "latest_run_profit result rows")
+    return profit
 
 
 def bad_landed_lines(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -123,20 +125,9 @@ def bad_landed_lines(spark: SparkSession, data_dir: str, quarantine_path: str |
 
 
 def landed_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed run: files, bytes, non-empty lines, complete bars and whether it is the newest.
-
-    Lines are counted inside each file row with array functions, so no line is
-    ever shuffled; only one small row per file reaches the aggregation.
-    """
+    """Per landed run: files, bytes, non-empty lines, complete bars and whether it is the newest."""
     files = landed_files(spark, data_dir)
-    lines, bars = line_counts(F.col("content"))
-    per_file = files.select("symbol", "run_ts", "size_bytes", lines.alias("lines"), bars.alias("bars"))
-    per_run = per_file.groupBy("symbol", "run_ts").agg(
-        F.count(F.lit(1)).alias("FILES"),
-        F.sum("size_bytes").alias("BYTES"),
-        F.sum("lines").cast("bigint").alias("LINES"),
-        F.sum("bars").cast("bigint").alias("BARS"),
-    )
+    per_run = run_counts(files)
     newest = newest_landed_runs(files.select("symbol", "run_ts", "size_bytes")).withColumn("NEWEST", F.lit(True))
     return per_run.join(newest, ["symbol", "run_ts"], "left").select(
         F.col("symbol").alias("SYMBOL"), F.col("run_ts").alias(RUN_TS), "FILES", "BYTES", "LINES", "BARS",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.columns import uppercase_columns
 from ..schema import COMPANY, RUN_TS, SYMBOL
 from ..session import fresh_path
-from ..sources.tables import read_table
+from ..sources.tables import stream_table
 from ..streaming.bars import current_profits, start_profit_updates
 
 BARS_TABLE = "price_bars"
@@ -15,13 +15,7 @@ BARS_TABLE = "price_bars"
 
 def bar_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The parsed bars of the data folder as a stream, in batches of ``files_per_batch`` files."""
-    schema = read_table(spark, data_dir, BARS_TABLE).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{BARS_TABLE}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
-    )
+    stream = stream_table(spark, data_dir, BARS_TABLE, maxFilesPerTrigger=files_per_batch)
     return uppercase_columns(stream).withColumnRenamed(SYMBOL, COMPANY)
 
 

@@ -17,7 +17,7 @@ from ..sources.tables import read_table
 from .bars import latest_run_profit_of_bars, newest_run_bars, raw_bars
 
 # Load time used when a merge is not given one.
-DEFAULT_NOW = dt.datetime(2023, 4, 3, 0, 0, 0)
+DEFAULT_NOW = dt.datetime(2023, 4, 3, tzinfo=dt.timezone.utc)
 
 
 def current_loaded_profits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from ..session import fresh_path
 from ..sources.landed import read_landed_text
 from ..sources.requests import replay_answers, slice_requests
-from ..sources.tables import read_table
+from ..sources.tables import read_table, stream_table
 from ..sources.topics import (
     decode_records,
     publish,
-    read_records,
     repeated_records,
     slice_messages,
     undecodable,
@@ -33,12 +32,9 @@ from .requests import _REPLAYED_CTE
 TOPIC_TABLE = "topic_messages"
 
 
-def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The topic records of the data folder as a stream, from the earliest record."""
-    return read_records(
-        spark, fmt="parquet", options={"path": data_dir, "pathGlobFilter": f"{TOPIC_TABLE}.parquet"}, stream=True,
-        schema=read_table(spark, data_dir, TOPIC_TABLE).schema,
-    )
+    return stream_table(spark, data_dir, TOPIC_TABLE, **options)
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,35 +114,22 @@ def stop_after_first_batch(query, timeout_s: float = 300.0) -> None:
     query.stop()
 
 
-def land_records_with_restarts(spark: SparkSession, data_dir: str, restarts: int = 2, files: int = 8) -> DataFrame:
+def land_records_with_restarts(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
     """Land the topic continuously, stopping and restarting it from the saved offsets.
 
-    The records are first copied into ``files`` record files, so the stream
-    reads them over several micro-batches, one file each (a broker's topic is
-    read in batches by itself and needs no such copy). The landing is
-    stopped after a batch ``restarts`` times and then drained to the end; each
-    batch lands under a run_ts of its own. A restart resumes after the last
-    committed batch, so no record lands twice and none is lost, and a batch
-    with no records lands nothing. Undecodable records go to a quarantine
-    table. Returns the landed files read back: COMPANY, TEXT.
+    The table is streamed one part file per micro-batch. The landing is stopped after a batch
+    ``restarts`` times and then drained to the end; each batch lands under a run_ts of its own. A
+    restart resumes after the last committed batch, so no record lands twice and none is lost, and a
+    batch with no records lands nothing. Undecodable records go to a quarantine table. Returns the
+    landed files read back: COMPANY, TEXT.
     """
-    staged = fresh_path(spark, "topic-staged")
-    records = topic_records(spark, data_dir)
-    records.repartition(files).write.parquet(staged)
-    schema = records.schema
-
-    def stream(one_file_per_batch: bool):
-        options = {"path": staged}
-        if one_file_per_batch:
-            options["maxFilesPerTrigger"] = "1"
-        return read_records(spark, fmt="parquet", options=options, stream=True, schema=schema)
-
+    stream = lambda: topic_stream(spark, data_dir, maxFilesPerTrigger=1)
     root = fresh_path(spark, "landing")
     checkpoint = fresh_path(spark, "landing-offsets")
     for _ in range(restarts):
-        stop_after_first_batch(start_landing(stream(True), root, checkpoint, available_now=False, processing_time="2 seconds"))
-    start_landing(stream(True), root, checkpoint).awaitTermination()
-    start_quarantine(stream(False), fresh_path(spark, "quarantine-records"), fresh_path(spark, "quarantine-offsets")).awaitTermination()
+        stop_after_first_batch(start_landing(stream(), root, checkpoint, available_now=False, processing_time="2 seconds"))
+    start_landing(stream(), root, checkpoint).awaitTermination()
+    start_quarantine(topic_stream(spark, data_dir), fresh_path(spark, "quarantine-records"), fresh_path(spark, "quarantine-offsets")).awaitTermination()
     return read_landed_text(spark, root).select(F.col("company").alias("COMPANY"), "TEXT")
 
 

@@ -45,6 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, on whatever file system it is."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def write_completed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its job left the ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -58,15 +65,14 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
 
     * scan splits of up to 512 MiB, so 100 TB of Parquet is ~200k scan tasks;
     * initial shuffle partitions from the input size (one per
-      ``target_partition_bytes``), never fewer than twice the cores and at
-      most 100k; adaptive execution then coalesces small ones and splits
+      ``target_partition_bytes``), never fewer than twice the cores; adaptive execution then coalesces small ones and splits
       skewed ones;
     * broadcasts only of sides measured below 64 MiB at runtime;
     * streaming state in RocksDB, so state size is bounded by disk, not heap.
 
     Apply with ``SparkSession.builder.config(map=scale_settings(...))``.
     """
-    partitions = max(2 * total_cores, min(100_000, -(-input_bytes // target_partition_bytes)))
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..functions.payload import bar_is_complete, parse_bar, payload_lines
+from ..functions.payload import bar_is_complete, parse_bar, without_return
 from ..schema import BAR_FIELDS
 
 # The text reader takes string columns only; run_ts is cast after reading.
@@ -36,9 +36,8 @@ def file_lines(files: DataFrame, content: str = "content", keep=()) -> DataFrame
     Lines split at LF with a trailing CR removed; empty lines are kept here
     so that line numbers match the file.
     """
-    return files.select(*keep, F.posexplode(payload_lines(F.col(content))).alias("LINE_NO", "LINE")).withColumn(
-        "LINE_NO", F.col("LINE_NO") + 1
-    )
+    lines = files.select(*keep, F.posexplode(F.split(content, "\n", -1)).alias("LINE_NO", "LINE"))
+    return lines.select(*keep, (F.col("LINE_NO") + 1).alias("LINE_NO"), without_return(F.col("LINE")).alias("LINE"))
 
 
 def parse_lines(lines: DataFrame, keep=()) -> DataFrame:
@@ -55,12 +54,19 @@ def parse_files(files: DataFrame, content: str = "content", keep=()) -> DataFram
     return parse_lines(file_lines(files, content, keep), keep)
 
 
-def line_counts(content) -> tuple:
-    """(non-empty lines, complete bars) of a payload, counted without exploding rows."""
-    lines = payload_lines(content)
-    non_empty = F.filter(lines, lambda line: line != "")
-    complete = F.filter(non_empty, lambda line: bar_is_complete(parse_bar(line)))
-    return F.size(non_empty), F.size(complete)
+def run_counts(files: DataFrame) -> DataFrame:
+    """Per symbol and run_ts: FILES, BYTES, LINES (non-empty) and BARS (complete ones).
+
+    Lines are exploded and added up where they are; one small row per run and task is shuffled.
+    """
+    lines = files.select("symbol", "run_ts", "size_bytes", F.posexplode_outer(F.split("content", "\n", -1)).alias("at", "line"))
+    parsed = lines.select("symbol", "run_ts", "size_bytes", (F.coalesce("at", F.lit(0)) == 0).alias("first"), without_return(F.col("line")).alias("line"))
+    return parsed.groupBy("symbol", "run_ts").agg(
+        F.count_if("first").alias("FILES"),
+        F.sum(F.when(F.col("first"), F.col("size_bytes"))).alias("BYTES"),
+        F.count_if(F.col("line") != "").alias("LINES"),
+        F.count_if((F.col("line") != "") & bar_is_complete(parse_bar(F.col("line")))).alias("BARS"),
+    )
 
 
 def newest_landed_runs(files: DataFrame, symbol: str = "symbol", run_ts: str = "run_ts") -> DataFrame:

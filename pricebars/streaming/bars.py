@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.calendar import with_calendar
-from ..functions.payload import bar_is_complete, decode_utf8, parse_bar, payload_lines, slice_number
+from ..functions.payload import bar_is_complete, decode_utf8, parse_bar, slice_number, without_return
 from ..functions.profit import profit_percent
 from ..operators.clean import drop_incomplete_rows
 from ..schema import BAR_FIELDS, CLOSE, COMPANY, MONTH, PROFIT, RUN_TS, TIME, YEAR
@@ -28,8 +28,8 @@ def complete_bars_of_records(records: DataFrame) -> DataFrame:
     lines = records.where(text.isNotNull()).select(
         record_company(records).alias(COMPANY),
         slice_number(F.col("key")).alias("SLICE_NO"),
-        F.explode(payload_lines(text)).alias("_line"),
-    )
+        F.explode(F.split(text, "\n", -1)).alias("_line"),
+    ).withColumn("_line", without_return(F.col("_line")))
     parsed = lines.where(F.col("_line") != "").select(COMPANY, "SLICE_NO", parse_bar(F.col("_line")).alias("_bar"))
     return parsed.where(bar_is_complete(F.col("_bar"))).select(COMPANY, "SLICE_NO", *[F.col("_bar")[c].alias(c) for c in BAR_FIELDS])
 

@@ -10,7 +10,7 @@ from pricebars.functions.calendar import with_calendar
 from pricebars.operators.clean import clean_bars, distinct_rows, drop_incomplete_rows
 from pricebars.operators.columns import tag_company, uppercase_columns
 from pricebars.operators.profit import monthly_profit
-from pricebars.sources.landed import file_lines, line_counts, parse_files
+from pricebars.sources.landed import file_lines, parse_files, run_counts
 
 # A made-up payload with the defects real answers show: header, repeats written
 # differently, empty and NaN closes, oversized and fractional volumes, short and
@@ -82,9 +82,18 @@ def test_line_numbers_and_counts(spark):
     files = spark.createDataFrame([("X", 1, "f", "a\r\n\r\nb\n")], "symbol string, run_ts bigint, file_name string, content string")
     lines = [(r["LINE_NO"], r["LINE"]) for r in file_lines(files).collect()]
     assert lines == [(1, "a"), (2, ""), (3, "b"), (4, "")]
-    n_lines, n_bars = line_counts(F.lit(DIRTY_CSV))
-    got = spark.range(1).select(n_lines.alias("l"), n_bars.alias("b")).first()
-    assert (got["l"], got["b"]) == (12, 4)
+    landed = [("X", 1, 3, DIRTY_CSV), ("X", 1, 0, ""), ("X", 1, 0, None)]
+    got = run_counts(spark.createDataFrame(landed, "symbol string, run_ts bigint, size_bytes bigint, content string")).first()
+    assert (got["FILES"], got["BYTES"], got["LINES"], got["BARS"]) == (3, 3, 12, 4)
+
+
+def test_only_one_return_and_no_line_end_is_dropped(spark):
+    from pricebars.functions.payload import slice_number
+
+    files = spark.createDataFrame([("X", 1, "f", "a\r\r\nb\r\n")], "symbol string, run_ts bigint, file_name string, content string")
+    assert [r["LINE"] for r in file_lines(files).collect()] == ["a\r", "b", ""]
+    keys = spark.createDataFrame([(b"3\n",), (b"3",)], "key binary").select(slice_number(F.col("key")).alias("n"))
+    assert [r["n"] for r in keys.collect()] == [None, 3]
 
 
 def test_tag_company_keeps_text(spark):
@@ -126,7 +135,7 @@ def test_scale_settings_bound_partitions():
     small = scale_settings(10 << 20, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     huge = scale_settings(100 * 10**12, total_cores=4000)
-    assert huge["spark.sql.shuffle.partitions"] == "100000"
+    assert huge["spark.sql.shuffle.partitions"] == str(-(-100 * 10**12 // (256 << 20)))
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-
+from pyspark.sql import functions as F
 
 from pricebars.operators.profit import monthly_profit
 from pricebars.plans.ingest import (
@@ -146,7 +146,7 @@ def test_loading_twice_appends_twice(spark, scratch):
 
 
 def test_fetch_after_a_failed_attempt_fetches_again(spark, scratch):
-    from pricebars.plans.ingest import fetch_once
+    from pricebars.plans.ingest import complete_runs, fetch_once
 
     data = _data_dir(spark, scratch)
     runs = spark.read.parquet(f"{data}/ingest_runs.parquet")
@@ -166,7 +166,9 @@ def test_fetch_after_a_failed_attempt_fetches_again(spark, scratch):
         fetch_once(spark, runs, broken, paths)
     fetched = fetch_once(spark, runs, answers, paths)
     assert fetched.count() == 3
-    assert fetch_once(spark, runs, broken, paths).count() == 3
+    # Runs fetched completely are never fetched again; failed ones are.
+    complete = complete_runs(fetched).select(F.col("RUN_ID").alias("run_id"))
+    assert fetch_once(spark, runs.join(complete, "run_id"), broken, paths).count() == 3
 
 
 def test_jdbc_append_passes_credentials_as_options(spark, monkeypatch):
@@ -228,3 +230,25 @@ def test_landed_bars_stored_bucketed_give_the_same_profit(spark, scratch):
     assert "Exchange" not in plan
     want = sorted(map(tuple, monthly_profit(as_run_series(uppercase_columns(direct))).collect()))
     assert sorted(map(tuple, from_table.collect())) == want and want
+
+
+def test_a_later_ingest_adds_its_runs_and_retries_failed_ones(spark):
+    from pricebars.plans.ingest import IngestPaths, ingest
+
+    # Made-up runs and answers: BB's first answer is a failure.
+    runs = lambda *rows: spark.createDataFrame(
+        [(i, symbol, i, 1, "60min", "local") for i, symbol in rows],
+        "run_id bigint, symbol string, run_ts bigint, months_number int, interval_code string, sink_type string",
+    )
+
+    def answers(status):
+        return lambda requests: requests.select(
+            "RUN_ID", "SLICE_NO", "COMPANY", F.when(F.col("COMPANY") == "BB", status).otherwise(200).alias("STATUS"),
+            F.concat("COMPANY", F.lit(" text")).alias("PAYLOAD"), F.lit(None).cast("string").alias("ERROR"), F.lit(1).cast("bigint").alias("ATTEMPTS"),
+        )
+
+    paths = IngestPaths.fresh(spark)
+    landed = lambda *args: sorted(row["COMPANY"] for row in ingest(spark, *args, paths).collect())
+    assert landed(runs((1, "AA"), (2, "BB")), answers(503)) == ["AA"]
+    assert landed(runs((3, "CC")), answers(503)) == ["AA", "CC"]
+    assert landed(runs((1, "AA"), (2, "BB")), answers(200)) == ["AA", "BB", "CC"]

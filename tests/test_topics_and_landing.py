@@ -1,6 +1,7 @@
 """Topics, draining with saved offsets, landing and newest-run selection."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -309,15 +310,14 @@ def test_kafka_drain_subscribes_to_the_pipeline_topics(spark, monkeypatch):
     }
 
 
-def test_run_landing_with_a_retry_horizon_lands_repeats_once(spark, scratch):
-    from pricebars.streaming.landing import start_run_landing
+def test_streamed_tables_may_be_folders(spark, sf0001, scratch):
+    from pricebars.plans import live_profit, topics
 
-    topic, root, ck = scratch("topic"), scratch("landing"), scratch("ck")
-    # The same two slices published twice, as a retried run would.
-    for _ in range(2):
-        _publish(spark, topic, [("A", b"1", b"x"), ("A", b"2", b"y")])
-    start_run_landing(_topic_stream(spark, topic), root, ck, retry_horizon="1 hour").awaitTermination()
-    from pricebars.plans.ingest import landed_slices
-
-    got = sorted((r["COMPANY"], r["RUN_TS"], r["SLICE_NO"], r["TEXT"]) for r in landed_slices(spark, root).collect())
-    assert got == [("A", 5, 1, "x"), ("A", 5, 2, "y")]
+    folder = scratch("tables")
+    for name in ("topic_messages", "price_bars"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(5).write.parquet(f"{folder}/{name}.parquet")
+    jobs = (topics.drain_topics, topics.stream_parsed_bars, live_profit.streamed_monthly_profit, topics.land_records_with_restarts)
+    for job in jobs:
+        count = lambda data_dir: Counter(map(str, job(spark, data_dir).collect()))
+        assert count(folder) == count(sf0001) != Counter()
+    assert topics.land_records(spark, folder, run_ts=5).count() == topics.land_records(spark, sf0001, run_ts=5).count() > 0
