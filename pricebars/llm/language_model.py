@@ -30,13 +30,14 @@ CLASSES = GROUPS + ENDINGS
 SYMBOLS = FREQUENT + ENDINGS + 1
 PAIRS = 1024
 STEPS = 12
-#: Files of context counts. There are at most SYMBOLS^3 of these, however large the corpus is.
+#: Tasks that sum gradients; the context counts are bounded (SYMBOLS^3), however large the corpus is.
 PARTS = 8
 #: Words whose counts are broadcast. The counts of all others are joined.
 COMMON = 300_000
 #: The end of a text; its low bits name no ending's class, as it is always a frequent word.
 END = np.uint64(0xE0F0E0F0E0F0E0F0)
-SLICE = 4 << 20
+#: Bytes of text counted at once.
+SLICE = 2 << 20
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -178,11 +179,11 @@ def scored(docs: DataFrame, learning: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in text_slices(batch.column(1), SLICE):
+            for texts in text_slices(batch.column(1)):
                 words, bounds = _tokens(texts)
                 symbols, contexts = _symbols(words, bounds, frequent)
                 each, row = np.unique(contexts, return_inverse=True)
-                chances = log_probabilities(weights, each) / np.log(10)
+                chances = log_probabilities(weights, each) * np.float32(np.log10(np.e))
                 model = chances[row, _class_of(symbols)].astype(np.float64)
                 named = symbols < FREQUENT
                 model[named] += chances[row[named], CLASSES + symbols[named]]
