@@ -136,7 +136,7 @@ def fit_model(contexts: DataFrame, steps: int = STEPS) -> np.ndarray:
 
     for _ in range(steps):
         seen, expected = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
-        for row in contexts.mapInArrow(gradient(weights), "seen binary, expected binary").collect():
+        for row in contexts.coalesce(PARTS).mapInArrow(gradient(weights), "seen binary, expected binary").collect():
             seen += np.frombuffer(row.seen, np.float32).reshape(shape)
             expected += np.frombuffer(row.expected, np.float32).reshape(shape)
         weights = weights + 0.5 * (seen - expected) / (0.5 * (seen + expected) + 2)
