@@ -35,9 +35,11 @@ def merge_results(current: DataFrame, new: DataFrame, now) -> DataFrame:
     ``now``; others keep their current row. Merging twice with the same
     ``now`` gives the same table.
     """
-    fresh = new.select("YEAR", "MONTH", "PROFIT", "COMPANY", F.lit(now).cast("timestamp").alias("LOADED_AT"))
-    kept = current.join(new.select(*KEY), list(KEY), "left_anti").select("YEAR", "MONTH", "PROFIT", "COMPANY", "LOADED_AT")
-    return fresh.unionByName(kept)
+    columns = ["YEAR", "MONTH", "PROFIT", "COMPANY", "LOADED_AT"]
+    fresh = new.select("YEAR", "MONTH", "PROFIT", "COMPANY", F.lit(now).cast("timestamp").alias("LOADED_AT"), F.lit(True).alias("_new"))
+    both = current.select(*columns, F.lit(False).alias("_new")).unionByName(fresh)
+    merged = both.groupBy(*KEY).agg(F.max(F.struct("_new", "LOADED_AT", "PROFIT")).alias("_v"))
+    return merged.select("*", "_v.*").select(*columns)
 
 
 def restatements(current: DataFrame, new: DataFrame) -> DataFrame:

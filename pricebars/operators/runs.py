@@ -9,9 +9,12 @@ which adaptive execution broadcasts when the measured run list is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.calendar import with_calendar
+from ..schema import COMPANY, MONTH, RUN_TS, TIME, YEAR
+
 
 def newest_runs(df: DataFrame, company: str, run: str) -> DataFrame:
     """One row per company: its highest ``run`` value."""
@@ -21,3 +24,13 @@ def newest_runs(df: DataFrame, company: str, run: str) -> DataFrame:
 def keep_newest_run(df: DataFrame, company: str, run: str) -> DataFrame:
     """Rows of ``df`` that belong to their company's newest run."""
     return df.join(newest_runs(df.select(company, run), company, run), [company, run], "left_semi")
+
+
+def keep_newest_run_of_day(bars: DataFrame) -> DataFrame:
+    """Bars of the newest run that has any on their day, per COMPANY; adds YEAR, MONTH and DAY.
+
+    The bars are shuffled once, by company and month; later steps per month or day find them in place.
+    """
+    dated = with_calendar(bars).withColumn("DAY", F.to_date(TIME)).repartition(COMPANY, YEAR, MONTH)
+    day = Window.partitionBy(COMPANY, YEAR, MONTH, "DAY")
+    return dated.withColumn("_newest", F.max(RUN_TS).over(day)).where(F.col(RUN_TS) == F.col("_newest")).drop("_newest")

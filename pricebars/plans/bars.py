@@ -8,6 +8,7 @@ never depends on other runs of the same company.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,10 @@ from ..operators.months import (
     with_profit,
 )
 from ..operators.profit import boundary_pairs, monthly_profit, report_count_when_ready, transform_bars
-from ..operators.runs import keep_newest_run
+from ..operators.runs import keep_newest_run, keep_newest_run_of_day
 from ..schema import CLOSE, COMPANY, MONTH, RUN_TS, SYMBOL, TIME, YEAR
-from ..sources.tables import read_table
+from ..session import fresh_path
+from ..sources.tables import read_table, save_bucketed_bars
 
 log = logging.getLogger(__name__)
 
@@ -202,6 +204,41 @@ def bars_outside_slices(spark: SparkSession, data_dir: str, anchor: str = "2023-
     return bars.join(runs, RUN_TS, "inner").where(late).select(SYMBOL, RUN_TS, TIME, CLOSE, "MONTHS_NUMBER")
 
 
+def merged_history_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly profit over each company's whole history: every day comes from the newest run that covers it.
+
+    So a short new run adds to older, longer ones instead of hiding them.
+    """
+    history = keep_newest_run_of_day(drop_incomplete_rows(as_run_series(raw_bars(spark, data_dir))))
+    return monthly_profit(history, (COMPANY,))
+
+
+def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per company and day, from the newest run that covers the day.
+
+    Of several bars at one time the one with the greatest close counts, then volume, open, high and low.
+    """
+    bars = keep_newest_run_of_day(drop_incomplete_rows(as_run_series(raw_bars(spark, data_dir))))
+    chosen = F.max(F.struct(CLOSE, "VOLUME", "OPEN", "HIGH", "LOW")).alias("_bar")
+    one = bars.groupBy(COMPANY, YEAR, MONTH, "DAY", TIME).agg(chosen).select(COMPANY, YEAR, MONTH, "DAY", TIME, "_bar.*")
+    return one.groupBy(COMPANY, YEAR, MONTH, "DAY").agg(
+        F.min_by("OPEN", TIME).alias("OPEN"), F.max("HIGH").alias("HIGH"), F.min("LOW").alias("LOW"),
+        F.max_by(CLOSE, TIME).alias("CLOSE"), F.sum("VOLUME").alias("VOLUME"), F.count(F.lit(1)).alias("BARS"),
+    ).drop(YEAR, MONTH)
+
+
+def bucketed_monthly_profit(spark: SparkSession, data_dir: str, table: str | None = None, path: str | None = None) -> DataFrame:
+    """Save all bars as a catalog table bucketed by company and run, and compute monthly profit from it.
+
+    The table lasts, so that later jobs on it need no shuffle either. It has as many buckets as the
+    session has shuffle partitions.
+    """
+    table = table or f"bars_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    save_bucketed_bars(read_table(spark, data_dir, "price_bars"), table, path or fresh_path(spark, "bucketed-bars"), buckets)
+    return monthly_profit(as_run_series(uppercase_columns(spark.table(table))), SERIES)
+
+
 # Reference SQL (DuckDB dialect) over the tables as views of their own names.
 # Each states what the job of the same name returns; tests compare the two.
 
@@ -323,3 +360,20 @@ FROM price_bars b JOIN ingest_runs r ON b.run_ts = r.run_ts AND r.months_number
 WHERE b.time IS NOT NULL
   AND (b.time < TIMESTAMP '2023-01-02 00:00:00' - to_days(30 * r.months_number)
        OR b.time >= TIMESTAMP '2023-01-02 00:00:00')"""
+
+_HISTORY_CTE = _CLEAN_BARS_CTE + """,
+history AS (SELECT * FROM clean QUALIFY run_ts = max(run_ts) OVER (PARTITION BY symbol, CAST(time AS DATE)))"""
+
+MERGED_HISTORY_PROFIT_SQL = "WITH " + _HISTORY_CTE + """,
+m AS (SELECT symbol AS COMPANY, CAST(year(time) AS INTEGER) AS YEAR, CAST(month(time) AS INTEGER) AS MONTH, time, close FROM history),
+b AS (SELECT COMPANY, YEAR, MONTH, min(time) AS lo, max(time) AS hi FROM m GROUP BY ALL),
+s AS (SELECT m.COMPANY, m.YEAR, m.MONTH, m.close AS S FROM m JOIN b USING (COMPANY, YEAR, MONTH) WHERE m.time = b.lo),
+e AS (SELECT m.COMPANY, m.YEAR, m.MONTH, m.close AS E FROM m JOIN b USING (COMPANY, YEAR, MONTH) WHERE m.time = b.hi)
+SELECT YEAR, MONTH, """ + _PROFIT_EXPR.format(s="S", e="E") + """ AS PROFIT, COMPANY FROM s JOIN e USING (COMPANY, YEAR, MONTH)"""
+
+DAILY_BARS_SQL = "WITH " + _HISTORY_CTE + """,
+one AS (SELECT * FROM history QUALIFY 1 = row_number() OVER (
+          PARTITION BY symbol, time ORDER BY close DESC, volume DESC, open DESC, high DESC, low DESC))
+SELECT symbol AS COMPANY, CAST(time AS DATE) AS DAY, arg_min(open, time) AS OPEN, max(high) AS HIGH, min(low) AS LOW,
+       arg_max(close, time) AS CLOSE, CAST(sum(volume) AS BIGINT) AS VOLUME, count(*) AS BARS
+FROM one GROUP BY ALL"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ..operators.columns import as_run_series
 from ..operators.profit import monthly_profit
 from ..operators.results import current_loaded, merge_results, restatements
 from ..schema import COMPANY, RUN_TS
-from ..session import fresh_path
+from ..session import finished_writes, fresh_path
 from ..sources.sinks import write_new_parquet
 from ..sources.tables import read_table
 from .bars import latest_run_profit_of_bars, newest_run_bars, raw_bars
@@ -32,15 +33,37 @@ def newest_profits_one_per_month(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def merged_result_table(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, table_path: str | None = None) -> DataFrame:
-    """Merge newly computed profits into the result table; one current row per company-month.
+    """Merge newly computed profits into the lasting result table; one current row per company-month.
 
-    The merged table is written as a new Parquet version at ``table_path``
-    (readers switch to it once its write has committed) and returned as read back.
+    The table at ``table_path`` starts from the loaded profits. Each merge builds on the one before and
+    writes a version of its own, which ``read_result_table`` picks up once it is complete. So readers see
+    the table before or after a merge, never in between.
     """
-    merged = merge_results(current_loaded_profits(spark, data_dir), newest_profits_one_per_month(spark, data_dir), now)
     path = table_path or fresh_path(spark, "results-merged")
-    write_new_parquet(merged, path)
-    return spark.read.parquet(path)
+    current = read_result_table(spark, path) if finished_writes(spark, path) else current_loaded_profits(spark, data_dir)
+    merged = merge_results(current, newest_profits_one_per_month(spark, data_dir), now)
+    write_new_parquet(merged, f"{path}/{time.time_ns()}")
+    return read_result_table(spark, path)
+
+
+def read_result_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The last complete version of a merged result table."""
+    return spark.read.parquet(finished_writes(spark, table_path)[-1])
+
+
+def sector_profits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sector did each month, from the current values of the result table.
+
+    Companies without a sector share the NULL sector. MEDIAN_PROFIT is exact.
+    """
+    current = current_loaded_profits(spark, data_dir).where(F.col("PROFIT").isNotNull() & ~F.isnan("PROFIT"))
+    sectors = read_table(spark, data_dir, "tickers").select(F.col("symbol").alias("COMPANY"), F.col("sector").alias("SECTOR"))
+    return current.join(sectors, "COMPANY", "left").groupBy("SECTOR", "YEAR", "MONTH").agg(
+        F.count(F.lit(1)).alias("COMPANIES"),
+        F.count_if(F.col("PROFIT") > 0).alias("GAINERS"),
+        F.count_if(F.col("PROFIT") < 0).alias("LOSERS"),
+        F.median("PROFIT").alias("MEDIAN_PROFIT"),
+    )
 
 
 def restated_profits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +153,9 @@ b AS (SELECT COMPANY, YEAR, MONTH, PROFIT,
 SELECT bb.COMPANY, bb.YEAR AS BEST_YEAR, bb.MONTH AS BEST_MONTH, bb.PROFIT AS BEST_PROFIT,
        ww.YEAR AS WORST_YEAR, ww.MONTH AS WORST_MONTH, ww.PROFIT AS WORST_PROFIT, bb.n AS MONTHS
 FROM b bb JOIN b ww ON bb.COMPANY = ww.COMPANY AND bb.rb = 1 AND ww.rw = 1"""
+
+SECTOR_PROFITS_SQL = "WITH current AS (" + CURRENT_LOADED_PROFITS_SQL + """)
+SELECT t.sector AS SECTOR, YEAR, MONTH, count(*) AS COMPANIES, count(*) FILTER (WHERE PROFIT > 0) AS GAINERS,
+       count(*) FILTER (WHERE PROFIT < 0) AS LOSERS, median(PROFIT) AS MEDIAN_PROFIT
+FROM current LEFT JOIN tickers t ON t.symbol = COMPANY
+WHERE PROFIT IS NOT NULL AND NOT isnan(PROFIT) GROUP BY ALL"""

@@ -52,9 +52,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def write_completed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its job left the ``_SUCCESS`` marker)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def finished_writes(spark: SparkSession, folder: str) -> list[str]:
+    """The folders right below ``folder`` to which a Spark write finished (its job left the ``_SUCCESS`` marker)."""
+    if not path_exists(spark, folder):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath().toString() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(path for path in found if path_exists(spark, f"{path}/_SUCCESS"))
 
 
 def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions.payload import bar_is_complete, parse_bar, without_return
 from ..schema import BAR_FIELDS
@@ -29,6 +29,9 @@ LANDED_TEXT_SCHEMA = StructType(
     ]
 )
 
+# Folder levels below run_ts where the landing of ingested runs keeps each slice.
+LANDED_SLICE = StructType([StructField("ingest", LongType(), True), StructField("slice_no", IntegerType(), True)])
+
 
 def file_lines(files: DataFrame, content: str = "content", keep=()) -> DataFrame:
     """One row per line of every file: ``keep`` columns, LINE_NO (from 1) and LINE.
@@ -153,9 +156,10 @@ def partition_value(path, name: str):
     return F.when(raw != NULL_PARTITION, value)
 
 
-def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """company, run_ts and payload size_bytes of every landed file, without reading any content.
+def list_landed_files(spark: SparkSession, root: str, extra_partitions: StructType | None = None) -> DataFrame:
+    """company, run_ts, any further levels, file_name and payload size_bytes of every landed file.
 
+    No content is read.
     Folder values are taken from the file paths as text, so a company such as
     ``012345`` is never turned into a number.
     """
@@ -165,6 +169,8 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return listing.select(
         partition_value(F.col("path"), "company").alias("company"),
         partition_value(F.col("path"), "run_ts").cast("bigint").alias("run_ts"),
+        *[partition_value(F.col("path"), f.name).cast(f.dataType).alias(f.name) for f in extra_partitions or ()],
+        F.substring_index("path", "/", -1).alias("file_name"),
         payload_bytes.alias("size_bytes"),
     )
 

@@ -89,9 +89,14 @@ def final_answers(responses: DataFrame, carry=None) -> DataFrame:
     )
 
 
+def succeeded(status):
+    """Whether an answer's status is a success: any below 400. No answer is none."""
+    return F.coalesce(status < 400, F.lit(False))
+
+
 def _error_text(status, body):
     return F.when(status.isNull(), F.lit("no response")).when(
-        status != 200, F.format_string("HTTP %d: %s", status, F.coalesce(body, F.lit("")))
+        ~succeeded(status), F.format_string("HTTP %d: %s", status, F.coalesce(body, F.lit("")))
     )
 
 
@@ -99,7 +104,7 @@ def replay_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Answer every slice request from recorded answers instead of the live endpoint.
 
     STATUS is the final answer's status (NULL when there is none), PAYLOAD its
-    body when the status is 200, ERROR names the status and body otherwise.
+    body when it is a success, ERROR names the status and body otherwise.
     """
     answers = final_answers(responses).withColumnsRenamed({"run_id": "_answer_run", "slice_label": "_answer_slice"})
     joined = requests.join(
@@ -111,7 +116,7 @@ def replay_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return joined.select(
         "RUN_ID", "SLICE_NO", "COMPANY",
         status.alias("STATUS"),
-        F.when(status == 200, F.col("body")).alias("PAYLOAD"),
+        F.when(succeeded(status), F.col("body")).alias("PAYLOAD"),
         _error_text(status, F.col("body")).alias("ERROR"),
         F.coalesce(F.col("ATTEMPTS"), F.lit(0)).cast("bigint").alias("ATTEMPTS"),
     )
@@ -136,8 +141,9 @@ def fetch_slices(
     ``requests`` holds RUN_ID, SLICE_NO, COMPANY and URL. At most
     ``concurrency`` requests are in flight: one sequential fetch loop per
     partition. The access key is appended to the address only inside the
-    fetch and scrubbed from any error text. Statuses in ``retry_statuses`` are
-    retried up to ``max_attempts`` times. Each fetch loop waits at least
+    fetch and scrubbed from any error text. Statuses in ``retry_statuses``,
+    timeouts and lost connections are tried up to ``max_attempts`` times. Each
+    payload is passed on before the next request, so a task holds one at a time. Each fetch loop waits at least
     ``min_interval`` seconds between requests, so the whole job sends at most
     ``concurrency / min_interval`` requests per second. Every action on the result fetches
     again, so write it out once (see ``plans.ingest``) before using it twice.
@@ -171,26 +177,24 @@ def fetch_slices(
             last_sent = time.monotonic()
 
         for pdf in batches:
-            out = []
             for run_id, slice_no, company, url in zip(pdf["RUN_ID"], pdf["SLICE_NO"], pdf["COMPANY"], pdf["URL"]):
-                status, body, error, attempts = None, None, None, 0
-                while attempts < max_attempts:
-                    attempts += 1
+                for attempt in range(1, max_attempts + 1):
+                    status, body, error = None, None, None
                     pace()
                     try:
                         status, body = send(url + key_param, timeout)
-                    except Exception as exc:
-                        status, body, error = None, None, scrub(f"{type(exc).__name__}: {exc}")
-                        break
-                    if status not in retry_statuses:
+                    except OSError as exc:
+                        error = scrub(f"{type(exc).__name__}: {exc}")
+                    if error is None and status not in retry_statuses:
                         break
-                    time.sleep(backoff * attempts)
-                if status is not None and status != 200:
-                    error = scrub(f"HTTP {status}: {body}")
-                out.append((run_id, slice_no, company, status, body if status == 200 else None, error, attempts))
-            yield pd.DataFrame(out, columns=["RUN_ID", "SLICE_NO", "COMPANY", "STATUS", "PAYLOAD", "ERROR", "ATTEMPTS"]).astype(
-                {"STATUS": "Int32", "ATTEMPTS": "int64"}
-            )
+                    if attempt < max_attempts:
+                        time.sleep(backoff * attempt)
+                if status is not None and status >= 400:
+                    error, body = scrub(f"HTTP {status}: {body}"), None
+                row = (run_id, slice_no, company, status, body, error, attempt)
+                yield pd.DataFrame([row], columns=["RUN_ID", "SLICE_NO", "COMPANY", "STATUS", "PAYLOAD", "ERROR", "ATTEMPTS"]).astype(
+                    {"STATUS": "Int32", "ATTEMPTS": "int64"}
+                )
 
     spread = requests.select("RUN_ID", "SLICE_NO", "COMPANY", "URL").repartition(concurrency)
     return spread.mapInPandas(fetch_partition, FETCH_SCHEMA)

@@ -30,10 +30,11 @@ def save_bucketed_bars(bars: DataFrame, table: str, path: str, buckets: int) ->
     they find the rows already hash-partitioned and need no shuffle at all:
     monthly profit becomes scan, window and pairing in one stage. Write once
     per ingest and read many times; pick ``buckets`` so a bucket file is a few
-    hundred MB. The data goes to ``path``; an existing table or path is an error.
+    hundred MB. Each bucket is one file. The data goes to ``path``; an existing table or path is an error.
     """
     (
-        bars.write.bucketBy(buckets, "symbol", "run_ts")
+        bars.repartition(buckets, "symbol", "run_ts")
+        .write.bucketBy(buckets, "symbol", "run_ts")
         .sortBy("symbol", "run_ts", "time")
         .option("path", path)
         .mode("errorifexists")

@@ -5,7 +5,9 @@ commits live in the checkpoint, so a drain that is stopped and started again
 resumes after the last committed batch and never repeats or loses a record.
 Every row a drain writes is tagged with the drain's id, which lets the caller
 read exactly the rows of that drain back; a batch that was planned but not
-committed before a stop is re-run by the next drain and carries its id.
+committed before a stop is re-run by the next drain. A drain that was stopped
+before its caller got the rows back keeps its id, noted beside the offsets, and
+the next one returns its rows too.
 """
 
 from __future__ import annotations
@@ -22,11 +24,29 @@ from ..session import path_exists
 DRAIN_COLUMN = "drain_id"
 
 
+def _open_drain(spark: SparkSession, checkpoint: str) -> str:
+    """The note of the drain that hasn't returned yet, or of a new one; its last part is the drain's id.
+
+    Notes are empty folders in ``<checkpoint>-drains``; one called ``<id>.returned`` closes the drain.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}-drains")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    notes = {status.getPath().getName() for status in fs.listStatus(folder)} if fs.exists(folder) else set()
+    waiting = sorted(note for note in notes if not note.endswith(".returned") and f"{note}.returned" not in notes)
+    return f"{checkpoint}-drains/{waiting[0] if waiting else 'd' + uuid.uuid4().hex}"
+
+
+def _write_note(spark: SparkSession, note: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(note)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def start_drain(stream: DataFrame, sink_path: str, checkpoint: str, fmt: str = "parquet",
-                partition_by=(), options: dict | None = None, drain_id: str | None = None) -> tuple[StreamingQuery, str]:
-    """Start draining ``stream`` into a file sink; returns (query, drain id)."""
-    drain_id = drain_id or f"d{uuid.uuid4().hex}"
-    tagged = stream.withColumn(DRAIN_COLUMN, F.lit(drain_id))
+                partition_by=(), options: dict | None = None) -> tuple[StreamingQuery, str]:
+    """Start draining ``stream`` into a file sink; returns (query, the note of this drain)."""
+    note = _open_drain(stream.sparkSession, checkpoint)
+    _write_note(stream.sparkSession, note)
+    tagged = stream.withColumn(DRAIN_COLUMN, F.lit(note.rsplit("/", 1)[-1]))
     writer = (
         tagged.writeStream.format(fmt)
         .option("checkpointLocation", checkpoint)
@@ -34,15 +54,16 @@ def start_drain(stream: DataFrame, sink_path: str, checkpoint: str, fmt: str = "
         .partitionBy(DRAIN_COLUMN, *partition_by)
         .trigger(availableNow=True)
     )
-    return writer.start(sink_path), drain_id
+    return writer.start(sink_path), note
 
 
 def drain(stream: DataFrame, sink_path: str, checkpoint: str, fmt: str = "parquet", partition_by=(),
           options: dict | None = None) -> str:
     """Drain ``stream`` into ``sink_path`` and wait until nothing is left; returns the drain id."""
-    query, drain_id = start_drain(stream, sink_path, checkpoint, fmt, partition_by, options)
+    query, note = start_drain(stream, sink_path, checkpoint, fmt, partition_by, options)
     query.awaitTermination()
-    return drain_id
+    _write_note(stream.sparkSession, f"{note}.returned")
+    return note.rsplit("/", 1)[-1]
 
 
 def drained_rows(spark: SparkSession, sink_path: str, drain_id: str, schema: StructType) -> DataFrame:

@@ -44,7 +44,10 @@ def test_calendar_reads_two_columns(spark, sf001):
 
 def test_inventory_counts_lines_without_shuffling_them(spark, sf001):
     plan = physical(landing.landed_inventory(spark, sf001))
-    assert "Generate" not in plan
+    above, below = plan.split("Generate", 1)
+    # Lines are counted where they are split: partial counts lie between them and the next exchange.
+    assert "partial_count" in above.rsplit("Exchange", 1)[1]
+    assert "Exchange" not in below.split("FileScan", 1)[0]
 
 
 def test_bucketed_bars_need_no_shuffle(spark, sf001, scratch):

@@ -13,7 +13,8 @@ from pricebars.plans.ingest import (
     ingest_to_landing,
     landed_slices,
     live_endpoint,
-    publish_runs,
+    fetch_runs,
+    publish_fetched,
     recorded_answers,
 )
 from pricebars.streaming.bars import compact_profits, current_profits, start_profit_updates
@@ -77,17 +78,17 @@ def test_ingest_lands_complete_runs_once_across_retries(spark, scratch):
     data = _data_dir(spark, scratch)
     paths = IngestPaths.fresh(spark)
     runs = spark.read.parquet(f"{data}/ingest_runs.parquet")
-    publish_runs(spark, runs, recorded_answers(spark.read.parquet(f"{data}/api_responses.parquet")), paths)
-    assert landed_slices(spark, paths.landing).count() == 0
+    publish_fetched(spark, fetch_runs(spark, runs, recorded_answers(spark.read.parquet(f"{data}/api_responses.parquet")), paths), paths)
+    assert landed_slices(spark, paths).count() == 0
     first = sorted(tuple(r) for r in ingest_to_landing(spark, data, paths).collect())
     assert first == [("AA", 1000, 1, "time\r\n2022-12-01 10:00:00,1,1,1,1,1\r\n"), ("AA", 1000, 2, "")]
     again = sorted(tuple(r) for r in ingest_to_landing(spark, data, paths).collect())
     assert again == first
-    failed = spark.read.parquet(f"{paths.reports}/failed").collect()
-    assert [(r["RUN_ID"], r["FAILED_SLICES"]) for r in failed] == [(2, 1)]
+    failed = spark.read.parquet(f"{paths.reports}/failed/*").collect()
+    assert {(r["RUN_ID"], r["FAILED_SLICES"]) for r in failed} == {(2, 1)}
     assert "401" in failed[0]["FIRST_ERROR"]
     rejected = {r["RUN_ID"] for r in spark.read.parquet(f"{paths.reports}/rejected").collect()}
-    assert rejected == {3, 4}
+    assert rejected == {4}
 
 
 def test_merge_is_idempotent_and_restatements_are_null_aware(spark):
@@ -146,8 +147,6 @@ def test_loading_twice_appends_twice(spark, scratch):
 
 
 def test_fetch_after_a_failed_attempt_fetches_again(spark, scratch):
-    from pricebars.plans.ingest import complete_runs, fetch_once
-
     data = _data_dir(spark, scratch)
     runs = spark.read.parquet(f"{data}/ingest_runs.parquet")
     answers = recorded_answers(spark.read.parquet(f"{data}/api_responses.parquet"))
@@ -163,12 +162,10 @@ def test_fetch_after_a_failed_attempt_fetches_again(spark, scratch):
         return requests.mapInPandas(explode, "RUN_ID bigint, SLICE_NO int, COMPANY string, STATUS int, PAYLOAD string, ERROR string, ATTEMPTS bigint")
 
     with pytest.raises(Exception):
-        fetch_once(spark, runs, broken, paths)
-    fetched = fetch_once(spark, runs, answers, paths)
-    assert fetched.count() == 3
-    # Runs fetched completely are never fetched again; failed ones are.
-    complete = complete_runs(fetched).select(F.col("RUN_ID").alias("run_id"))
-    assert fetch_once(spark, runs.join(complete, "run_id"), broken, paths).count() == 3
+        ingest(spark, runs, broken, paths)
+    # A stopped ingest is finished from what it had fetched, without fetching again.
+    fetch_runs(spark, runs, answers, paths)
+    assert ingest(spark, runs, broken, paths).count() == 2
 
 
 def test_jdbc_append_passes_credentials_as_options(spark, monkeypatch):
@@ -221,10 +218,10 @@ def test_landed_bars_stored_bucketed_give_the_same_profit(spark, scratch):
     paths = IngestPaths.fresh(spark)
     runs = spark.read.parquet(f"{data}/ingest_runs.parquet")
     ingest(spark, runs, recorded_answers(spark.read.parquet(f"{data}/api_responses.parquet")), paths)
-    direct = landed_bars(spark, paths.landing)
+    direct = landed_bars(spark, paths)
     assert direct.columns == ["symbol", "run_ts", "time", "open", "high", "low", "close", "volume"]
     table = f"landed_bars_{uuid.uuid4().hex}"
-    save_landed_bars(spark, paths.landing, table, scratch("landed-bars"), buckets=4)
+    save_landed_bars(spark, paths, table, scratch("landed-bars"), buckets=4)
     from_table = monthly_profit(as_run_series(uppercase_columns(spark.table(table))))
     plan = from_table._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
@@ -232,23 +229,129 @@ def test_landed_bars_stored_bucketed_give_the_same_profit(spark, scratch):
     assert sorted(map(tuple, from_table.collect())) == want and want
 
 
-def test_a_later_ingest_adds_its_runs_and_retries_failed_ones(spark):
-    from pricebars.plans.ingest import IngestPaths, ingest
+RUNS = "run_id bigint, symbol string, run_ts bigint, months_number int, interval_code string, sink_type string"
+
 
-    # Made-up runs and answers: BB's first answer is a failure.
-    runs = lambda *rows: spark.createDataFrame(
-        [(i, symbol, i, 1, "60min", "local") for i, symbol in rows],
-        "run_id bigint, symbol string, run_ts bigint, months_number int, interval_code string, sink_type string",
+def _answers(status=200, text="text"):
+    """A made-up endpoint: every slice answers with its company and ``text``; BB's status is ``status``."""
+    return lambda requests: requests.select(
+        "RUN_ID", "SLICE_NO", "COMPANY", F.when(F.col("COMPANY") == "BB", status).otherwise(200).alias("STATUS"),
+        F.concat("COMPANY", F.lit(f" {text}")).alias("PAYLOAD"), F.lit(None).cast("string").alias("ERROR"), F.lit(1).cast("bigint").alias("ATTEMPTS"),
     )
 
-    def answers(status):
-        return lambda requests: requests.select(
-            "RUN_ID", "SLICE_NO", "COMPANY", F.when(F.col("COMPANY") == "BB", status).otherwise(200).alias("STATUS"),
-            F.concat("COMPANY", F.lit(" text")).alias("PAYLOAD"), F.lit(None).cast("string").alias("ERROR"), F.lit(1).cast("bigint").alias("ATTEMPTS"),
-        )
+
+def test_ingests_add_up_and_replace(spark):
+    runs = lambda *rows: spark.createDataFrame([(i, symbol, i, 1, "60min", "local") for i, symbol in rows], RUNS)
+    paths = IngestPaths.fresh(spark)
+    landed = lambda *args: sorted(row["TEXT"] for row in ingest(spark, *args, paths).collect())
+    assert landed(runs((1, "AA"), (2, "BB")), _answers(503)) == ["AA text"]
+    assert landed(runs((3, "CC")), _answers(503)) == ["AA text", "CC text"]
+    assert landed(runs((1, "AA"), (2, "BB")), _answers(text="corrected")) == ["AA corrected", "BB corrected", "CC text"]
+
+
+def test_half_landed_runs_stay_hidden(spark):
+    from pricebars.plans.ingest import ingest_runs, newest_ingested_profit, topic_log_stream
+    from pricebars.plans.topics import stop_after_first_batch
+    from pricebars.streaming.landing import start_run_landing
+
+    bars = "\n2022-12-01 10:00:00,1,1,1,{},1\n2022-12-30 10:00:00,1,1,1,{},1"
+    paths = IngestPaths.fresh(spark)
+    old = spark.createDataFrame([(i, f"C{i}", i, 2, "60min", "local") for i in range(4)], RUNS)
+    new = old.withColumns({"run_id": F.col("run_id") + 10, "run_ts": F.col("run_ts") + 10})
+    ingest_runs(spark, old, _answers(text=bars.format(10, 15)), paths)
+    number = fetch_runs(spark, new, lambda requests: _answers(text=bars.format(10, 20))(requests).repartition(6, "SLICE_NO", "RUN_ID"), paths)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        publish_fetched(spark, number, paths)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    stop_after_first_batch(start_run_landing(topic_log_stream(spark, paths.topic_log, files_per_batch=1), paths.landing,
+                                             f"{paths.offsets}/landing", processing_time="1 second"))
+    profits = lambda: {row["PROFIT"] for row in newest_ingested_profit(spark, paths).collect()}
+    on_disk = spark.read.text(paths.landing, wholetext=True).count()
+    assert 8 < on_disk < 16 and profits() == {50.0}
+    assert ingest(spark, new, _answers(), paths).count() == 16 and profits() == {100.0}
+
+
+def test_debug_runs_are_printed_in_full_and_unknown_sinks_reported(spark, scratch):
+    from pricebars.plans.ingest import topic_log_stream
+    from pricebars.session import path_exists
+    from pricebars.streaming.landing import start_run_console
 
     paths = IngestPaths.fresh(spark)
-    landed = lambda *args: sorted(row["COMPANY"] for row in ingest(spark, *args, paths).collect())
-    assert landed(runs((1, "AA"), (2, "BB")), answers(503)) == ["AA"]
-    assert landed(runs((3, "CC")), answers(503)) == ["AA", "CC"]
-    assert landed(runs((1, "AA"), (2, "BB")), answers(200)) == ["AA", "BB", "CC"]
+    runs = spark.createDataFrame([(1, "AA", 1, 24, "60min", "debug"), (2, "AB", 2, 2, "60min", "local"), (3, "AC", 3, 1, "60min", "LOCAL")], RUNS)
+    text = "long " * 50 + "end"
+    assert {row["COMPANY"] for row in ingest(spark, runs, _answers(text=text), paths).collect()} == {"AB"}
+    assert path_exists(spark, f"{paths.offsets}/console")
+    reasons = [row["REASON"] for row in spark.read.parquet(f"{paths.reports}/rejected").collect()]
+    assert reasons == ["unknown sink 'LOCAL'"]
+
+    # What executors print can't be captured here, so the same records go to files.
+    folder = scratch("shown").replace("file:", "")
+
+    def keep(record):
+        import os
+
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/{record['slice_no']}", "w") as out:
+            out.write(record["value"])
+
+    start_run_console(topic_log_stream(spark, paths.topic_log), scratch("offsets"), show=keep).awaitTermination()
+    shown = [row["value"] for row in spark.read.text(folder).collect()]
+    assert shown == [f"AA {text}"] * 24
+
+
+def test_fetch_retries_lost_connections(spark, scratch):
+    from pricebars.sources.requests import fetch_slices
+
+    seen = scratch("seen").replace("file:", "")
+
+    # A made-up endpoint that loses the first connection of each address.
+    def endpoint(url, timeout):
+        import os
+
+        mark = f"{seen}/{url[-12:-11]}"
+        if not os.path.exists(mark):
+            os.makedirs(mark)
+            raise ConnectionError("lost")
+        return 201, "text"
+
+    requests = spark.createDataFrame([(1, 1, "AA", "u1"), (1, 2, "AA", "u2")], "RUN_ID bigint, SLICE_NO int, COMPANY string, URL string")
+    rows = fetch_slices(requests, "key", transport=endpoint, backoff=0.0).collect()
+    assert [(r["STATUS"], r["PAYLOAD"], r["ERROR"], r["ATTEMPTS"]) for r in rows] == [(201, "text", None, 2)] * 2
+
+
+def test_cycles_share_one_landing_and_result_table(spark, scratch):
+    from pricebars.plans.ingest import monthly_cycles
+
+    # Made-up runs: AA in January and February, BB in January only; February's AA run has newer prices.
+    text = "2022-12-01 10:00:00,1,1,1,10,1\n2022-12-30 10:00:00,1,1,1,{},1"
+    runs = [(1, "AA", 1, 1, "60min", "local", T(2023, 1, 5)), (2, "BB", 2, 1, "60min", "local", T(2023, 1, 6)), (3, "AA", 3, 1, "60min", "local", T(2023, 2, 5))]
+    answers = [(i, i, symbol, "60min", "year1month1", T(2023, 1, 1), 200, text.format(close)) for i, symbol, close in [(1, "AA", 15), (2, "BB", 20), (3, "AA", 30)]]
+    data = scratch("tables")
+    spark.createDataFrame(runs, RUNS + ", requested_at timestamp").write.parquet(f"{data}/ingest_runs.parquet")
+    spark.createDataFrame(answers, API).write.parquet(f"{data}/api_responses.parquet")
+    got = sorted((str(r["CYCLE"]), r["COMPANY"], r["PROFIT"]) for r in monthly_cycles(spark, data).collect())
+    assert got == [("2023-01-01", "AA", 50.0), ("2023-01-01", "BB", 100.0), ("2023-02-01", "AA", 200.0)]
+
+
+def test_a_drain_stopped_before_it_returned_gives_its_rows_later(spark, scratch):
+    from pricebars.streaming.drain import drain, drained_rows, start_drain
+
+    source, sink, offsets = scratch("records"), scratch("drained"), scratch("offsets")
+    spark.range(5).write.parquet(source)
+    stream = spark.readStream.schema("id bigint").parquet(source)
+    start_drain(stream, sink, offsets)[0].awaitTermination()
+    rows = lambda: drained_rows(spark, sink, drain(stream, sink, offsets), stream.schema).count()
+    assert (rows(), rows()) == (5, 0)
+
+
+def test_merges_build_on_each_other(spark, sf0001, scratch):
+    from pricebars.plans.results import merged_result_table
+
+    table = scratch("merged")
+    first = merged_result_table(spark, sf0001, T(2023, 5, 1), table)
+    kept = first.where(F.col("LOADED_AT") < "2023-05-01").count()
+    second = merged_result_table(spark, sf0001, T(2023, 6, 1), table)
+    assert second.count() == first.count() and second.where(F.col("LOADED_AT") < "2023-05-01").count() == kept
+    assert second.where(F.col("LOADED_AT") == "2023-05-01").count() == 0
