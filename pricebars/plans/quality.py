@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.clean import clean_bars, drop_incomplete_rows
 from ..schema import CLOSE, HIGH, LOW, OPEN, RUN_TS, SYMBOL, TIME
-from ..sources.requests import final_answers
+from ..sources.requests import final_answers, succeeded
 from ..sources.tables import read_table
 from .bars import raw_bars
 
@@ -116,21 +116,21 @@ SELECT symbol AS SYMBOL, run_ts AS RUN_TS, time AS TIME, open AS OPEN, high AS H
 def unlanded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted runs (sink 'local', 1..24 slices) with no landed file at all.
 
-    FAILED_SLICES counts the run's slice requests whose last recorded answer
-    is not a 200; NULL when no answer was recorded for the run. Landed runs
+    FAILED_SLICES counts the run's slice requests without a successful last
+    answer, unanswered ones included; NULL when no answer was recorded for the run. Landed runs
     are matched by run_ts, the folder name.
     """
     runs = read_table(spark, data_dir, "ingest_runs")
     accepted = runs.where(F.col("months_number").between(1, 24) & (F.col("sink_type") == "local"))
     landed = read_table(spark, data_dir, "landed_files").select("run_ts").distinct()
     answers = final_answers(read_table(spark, data_dir, "api_responses"), carry={})
-    failed = answers.groupBy("run_id").agg(F.count_if(F.col("status_code") != 200).alias("FAILED_SLICES"))
+    fetched = answers.groupBy("run_id").agg(F.count_if(succeeded(F.col("status_code"))).alias("_fetched"))
     return (
         accepted.join(landed, "run_ts", "left_anti")
-        .join(failed, "run_id", "left")
+        .join(fetched, "run_id", "left")
         .select(
             F.col("run_id").alias("RUN_ID"), F.col("symbol").alias(SYMBOL), F.col("run_ts").alias(RUN_TS),
-            F.col("months_number").alias("MONTHS_NUMBER"), "FAILED_SLICES",
+            F.col("months_number").alias("MONTHS_NUMBER"), (F.col("months_number") - F.col("_fetched")).alias("FAILED_SLICES"),
         )
     )
 
@@ -138,8 +138,9 @@ def unlanded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 UNLANDED_RUNS_SQL = """
 WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY run_id, slice_label ORDER BY fetched_at DESC, response_id DESC) AS rn
                 FROM api_responses),
-failed AS (SELECT run_id, count(*) FILTER (WHERE status_code <> 200) AS FAILED_SLICES FROM ranked WHERE rn = 1 GROUP BY run_id)
-SELECT r.run_id AS RUN_ID, r.symbol AS SYMBOL, r.run_ts AS RUN_TS, r.months_number AS MONTHS_NUMBER, f.FAILED_SLICES
-FROM ingest_runs r LEFT JOIN failed f ON f.run_id = r.run_id
+fetched AS (SELECT run_id, count(*) FILTER (WHERE status_code < 400) AS slices FROM ranked WHERE rn = 1 GROUP BY run_id)
+SELECT r.run_id AS RUN_ID, r.symbol AS SYMBOL, r.run_ts AS RUN_TS, r.months_number AS MONTHS_NUMBER,
+       r.months_number - f.slices AS FAILED_SLICES
+FROM ingest_runs r LEFT JOIN fetched f ON f.run_id = r.run_id
 WHERE r.months_number BETWEEN 1 AND 24 AND r.sink_type = 'local'
   AND r.run_ts NOT IN (SELECT run_ts FROM landed_files)"""

@@ -355,3 +355,15 @@ def test_merges_build_on_each_other(spark, sf0001, scratch):
     second = merged_result_table(spark, sf0001, T(2023, 6, 1), table)
     assert second.count() == first.count() and second.where(F.col("LOADED_AT") < "2023-05-01").count() == kept
     assert second.where(F.col("LOADED_AT") == "2023-05-01").count() == 0
+
+
+def test_unanswered_slices_count_as_failed(spark, scratch):
+    from pricebars.plans.quality import unlanded_runs
+
+    # A made-up run of three slices: one fetched, one refused, one never answered.
+    data = scratch("tables")
+    spark.createDataFrame([(1, "AA", 1, 3, "60min", "local")], RUNS).write.parquet(f"{data}/ingest_runs.parquet")
+    answers = [(i, 1, "AA", "60min", f"year1month{i}", T(2023, 1, 1), status, "") for i, status in [(1, 200), (2, 401)]]
+    spark.createDataFrame(answers, API).write.parquet(f"{data}/api_responses.parquet")
+    spark.createDataFrame([], "symbol string, run_ts bigint").write.parquet(f"{data}/landed_files.parquet")
+    assert [row["FAILED_SLICES"] for row in unlanded_runs(spark, data).collect()] == [2]
