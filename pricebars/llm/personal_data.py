@@ -3,7 +3,8 @@
 Detected entities get keyed replacements of the same type and form: digits for digits, letters for
 letters of the same case, names of the same script and gender. The same entity always gets the same
 surrogate, in every document, and two entities never share one: the surrogates of all distinct entities
-are compared, and colliding ones are drawn again.
+are compared, and colliding ones are drawn again. A name is detected by a title, a field or a closing
+formula before it; from there each of its words is replaced wherever it stands in the same document.
 """
 
 from __future__ import annotations
@@ -14,7 +15,13 @@ from pyspark.sql import functions as F
 from pricebars.llm.components import saved
 from pricebars.sources.tables import read_table
 
-_TITLES = "Mrs?|Ms|Miss|Mister|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа|Г-н|Г-жа"
+_TITLES = "Mrs?|Ms|Miss|Mister|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа|Г-н|Г-жа|Drs?|Doctor|Prof|Professor|Доктор|Профессор"
+#: A word of a name, without a genitive's 's, and up to three of them with initials between.
+_NAME_WORD = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L}))+"
+_NAME = rf"(?:\p{{Lu}}\. )*{_NAME_WORD}(?: (?:\p{{Lu}}\. )*{_NAME_WORD}){{0,2}}"
+#: What stands before a name without a title: a field for it, or the formula that closes a letter.
+_FIELD = r"""(?:[Nn]ame|NAME|Nom|Nombre|Имя|Фамилия)["']?\s?[:=]\s?["']?"""
+_CLOSING = r"(?:[Rr]egards|[Ss]incerely|[Yy]ours|[Ff]aithfully|Cheers|Signed|Grüßen|Grüsse|Grüße|Cordialement|Atentamente|Saludos|уважением)(?:,\s{1,3}|\s?\n\s?)"
 #: Kinds of entities in the order in which they are tried at a place of the text.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
@@ -25,15 +32,18 @@ PATTERNS = {
     "card": r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
     "identity": r"(?<!\d-)\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<!\d[.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
-    "name": rf"(?:{_TITLES})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?:(?:{_TITLES})\.? )+{_NAME}|(?=\p{{Lu}})(?<={_FIELD}|{_CLOSING}){_NAME}",
 }
 #: All kinds in one pattern, tried only where no letter or digit precedes; the card's back-reference keeps its number, as no other kind has a group.
 ANY = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + ")"
 #: Words of which one is in any text with a name or a secret; entities of other kinds have a digit or an @.
-STEMS = "Mr Ms Miss Mister Herr Frau Monsieur Madame Mme Señor Sr Господин Госпожа Г-н Г-жа password passwd secret token api_key apikey pwd ghp_ sk_ pk_ AKIA ASIA".split()
+STEMS = "Mr Ms Miss Mister Herr Frau Monsieur Madame Mme Señor Sr Господин Госпожа Г-н Г-жа Dr Doctor Prof Доктор Профессор name Name NAME Nom Имя Фамилия egards incerely ours aithfully Cheers Signed Grü Cordialement Atentamente Saludos уважением password passwd secret token api_key apikey pwd ghp_ sk_ pk_ AKIA ASIA".split()
 #: Beginnings that say what an entity is, and stay: country codes, key prefixes, names of secrets.
 KEPT_START = r"""^(?:\+\d{1,3}|AKIA|ASIA|(?:ghp|sk|pk)_|[A-Z]{2}(?=\d\d)|[a-z_]+ ?[=:] ?["']?)"""
 FEMALE = "^(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Г-жа)$"
+MALE = "^(?:Mr|Mister|Herrn?|Monsieur|Señor|Sr|Господин|Г-н)$"
+#: Roles of a name's words; a given name is of either gender where nothing says which.
+NAMES = ("female", "male", "given", "surname")
 SYLLABLES = {
     "latin": "ba be bi bo da de di do fa fe ga ge go ha he ja jo ka ke ki ko la le li lo ma me mi mo na ne ni no pa pe ra re ri ro sa se si so ta te ti to va ve vi wa we".split(),
     "cyrillic": "ба бе би бо ва ве ви во га го да де ди до за зе зи ка ке ки ко ла ле ли ло ма ме ми мо на не ни но па пе пи по ра ре ри ро са се си со та те ти то фе фи ха хо".split(),
@@ -49,26 +59,29 @@ def _found(text: str) -> Column:
 
 
 def _kind(entity: Column) -> Column:
-    """The kind of an entity: the first whose pattern it matches as a whole."""
+    """The kind of an entity: the first whose pattern it matches as a whole. Only names can need the text before them."""
     kind = F.when(F.lit(False), "")
     for name, pattern in PATTERNS.items():
         kind = kind.when(entity.rlike(f"^(?:{pattern})$"), name)
-    return kind.otherwise("other")
+    return kind.otherwise("name")
 
 
 def _units(entities: DataFrame) -> DataFrame:
     """(entity, at, unit, kind): a name's words are units of their own, so that they keep their surrogates in any mention."""
     title = F.regexp_replace(F.split("entity", " ")[0], r"\.$", "")
-    given = F.when(title.rlike(FEMALE), "female").otherwise("male")
+    given = F.when(title.rlike(FEMALE), "female").when(title.rlike(MALE), "male").otherwise("given")
     parts = F.when(F.col("kind") == "name", F.split("entity", " ")).otherwise(F.array("entity"))
     units = entities.select("entity", "kind", F.posexplode(parts).alias("at", "unit"), F.size(parts).alias("n"), given.alias("given"))
     role = (
         F.when(F.col("kind") != "name", F.col("kind"))
-        .when(F.col("at") == 0, "title")
-        .when((F.col("at") == 1) & (F.col("n") == 3), F.col("given"))
-        .otherwise("surname")
+        .when(F.col("at") == F.col("n") - 1, "surname")
+        .when(F.col("unit").rlike(rf"^(?:(?:{_TITLES})\.?|\p{{Lu}}\.)$"), "title")
+        .otherwise(F.col("given"))
     )
-    return units.select("entity", "at", "unit", role.alias("kind"))
+    units = units.select("entity", "at", "unit", role.alias("kind"))
+    genders = units.where(F.col("kind").isin("female", "male")).groupBy("unit").agg(F.min("kind").alias("gender"))
+    known = F.when(F.col("kind") == "given", F.coalesce("gender", "kind")).otherwise(F.col("kind"))
+    return units.join(genders, "unit", "left").select("entity", "at", "unit", known.alias("kind"))
 
 
 def _drawn(key: str) -> Column:
@@ -103,11 +116,11 @@ def _drawn(key: str) -> Column:
             lambda at: F.element_at(F.array(*[F.lit(x) for x in syllables]), number(at, len(syllables)) + 1)), ""))
         for script, syllables in SYLLABLES.items()
     }
-    name = F.when(unit.rlike(r"\p{IsCyrillic}"), F.concat(names["cyrillic"], F.when(F.col("kind") == "female", "на").when(F.col("kind") == "male", "н").otherwise("ров")))
-    name = name.otherwise(F.concat(names["latin"], F.when(F.col("kind") == "female", "na").when(F.col("kind") == "male", "n").otherwise("ler")))
+    name = F.when(unit.rlike(r"\p{IsCyrillic}"), F.concat(names["cyrillic"], F.when(F.col("kind") == "female", "на").when(F.col("kind").isin("male", "given"), "н").otherwise("ров")))
+    name = name.otherwise(F.concat(names["latin"], F.when(F.col("kind") == "female", "na").when(F.col("kind").isin("male", "given"), "n").otherwise("ler")))
     return (
         F.when(F.col("kind") == "title", unit)
-        .when(F.col("kind").isin("female", "male", "surname"), name)
+        .when(F.col("kind").isin(*NAMES), name)
         .when(F.col("kind") == "email", F.concat(characters(address), ending))
         .when(F.col("kind") == "address", octets)
         .otherwise(F.concat(start, characters(rest)))
@@ -148,18 +161,30 @@ def masked(docs: DataFrame, key: str) -> DataFrame:
     lists = saved(marked.where(F.size("_found") > 0).select(F.array_distinct("_found").alias("list")).distinct(), "entities")
     entities = lists.select(F.explode("list").alias("entity")).distinct().withColumn("kind", _kind(F.col("entity")))
     units = saved(_units(entities), "units")
+    named = F.when(F.col("kind").isin(*NAMES), F.struct("unit", "surrogate"))
     pieces = units.join(surrogates(units, key), ["unit", "kind"]).groupBy("entity").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"]), " ").alias("surrogate")
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"]), " ").alias("surrogate"),
+        F.collect_list(named).alias("names"),
     )
     maps = lists.select("list", F.explode("list").alias("entity")).join(pieces, "entity").groupBy("list").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_map")
+        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_map"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("_names"),
     )
-    plain = marked.where(F.size("_found") == 0).withColumn("n_replaced", F.lit(0).cast("long")).drop("_found")
-    dirty = marked.where(F.size("_found") > 0).withColumn("_list", F.array_distinct("_found")).join(
-        maps.withColumnRenamed("list", "_list"), "_list"
+    words = F.array_distinct(F.transform("_names", lambda x: x["unit"]))
+    longest_first = F.reverse(F.array_sort(F.transform(words, lambda word: F.struct(F.char_length(word).alias("size"), word.alias("word")))))
+    mention = F.concat(
+        F.lit(ANY + r"|(?<![\p{L}\p{N}_])(?=\p{Lu})(?:"), F.array_join(F.transform(longest_first, lambda x: x["word"]), "|"), F.lit(r")(?![\p{L}\p{N}_])")
+    )
+    maps = maps.select(
+        F.col("list").alias("_list"), "_map", F.when(F.size(words) > 0, mention).otherwise(F.lit(ANY)).alias("_pattern"),
+        F.map_from_arrays(words, F.transform(words, lambda word: F.filter("_names", lambda x: x["unit"] == word)[0]["surrogate"])).alias("_words"),
     )
-    gaps = F.split("text", ANY, -1)
-    put = F.zip_with(gaps, "_found", lambda gap, entity: F.concat(gap, F.coalesce(F.element_at("_map", entity), F.lit(""))))
+    plain = marked.where(F.size("_found") == 0).withColumn("n_replaced", F.lit(0).cast("long")).drop("_found")
+    dirty = marked.where(F.size("_found") > 0).withColumn("_list", F.array_distinct("_found")).join(maps, "_list")
+    dirty = dirty.withColumn("_found", F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
+    gaps = F.split("text", F.col("_pattern"), -1)
+    surrogate = lambda entity: F.coalesce(F.element_at("_map", entity), F.element_at("_words", entity), F.lit(""))
+    put = F.zip_with(gaps, "_found", lambda gap, entity: F.concat(gap, surrogate(entity)))
     dirty = dirty.withColumn("text", F.array_join(put, "")).withColumn("n_replaced", F.size("_found").cast("long"))
     return plain.unionByName(dirty.select(*plain.columns))
 
