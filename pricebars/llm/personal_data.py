@@ -22,6 +22,22 @@ _NAME = rf"(?:\p{{Lu}}\. )*{_NAME_WORD}(?: (?:\p{{Lu}}\. )*{_NAME_WORD}){{0,2}}"
 #: What stands before a name without a title: a field for it, or the formula that closes a letter.
 _FIELD = r"""(?:[Nn]ame|NAME|Nom|Nombre|Имя|Фамилия)["']?\s?[:=]\s?["']?"""
 _CLOSING = r"(?:[Rr]egards|[Ss]incerely|[Yy]ours|[Ff]aithfully|Cheers|Signed|Grüßen|Grüsse|Grüße|Cordialement|Atentamente|Saludos|уважением)(?:,\s{1,3}|\s?\n\s?)"
+#: Phone numbers: international ones, then national ones by their grouping.
+_PHONES = [
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}(?!\d)",
+    r"00[1-9]\d{0,2}[ .-](?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){2,4}(?!\d)",
+    # 555 123 4567, (555) 123-4567, 1-800-555-0199
+    r"(?<!\d[.-])(?:[18](?:[ .-]|(?=\()))?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
+    r"\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
+    # 8 (495) 123-45-67
+    r"8[ -]?(?:\(\d{3,5}\)|\d{3})[ -]?\d{1,3}[ -]\d\d[ -]\d\d(?![ -]?\d)",
+    # 01 23 45 67 89
+    r"(?<!\d[.,/-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})(?![.-]?\d)",
+    # 030 1234567, (030) 123 45 67, 0171/2345678; no date such as 010-2020
+    r"(?<!\d[.,/-])(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))\d{2,4}(?:[ -]?\d{2,5}){1,3}(?![.-]?\d)",
+    # 06 12345678, 02 1234 5678, 03012345678
+    r"(?<!\d[.,/-])0[1-9](?:[ -]\d{4} ?\d{4}|\d{9})(?![.-]?\d)",
+]
 #: Kinds of entities in the order in which they are tried at a place of the text.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
@@ -31,15 +47,17 @@ PATTERNS = {
     "address": r"(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
     "identity": r"(?<!\d-)\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<!\d[.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
+    "phone": "|".join(_PHONES),
     "name": rf"(?:(?:{_TITLES})\.? )+{_NAME}|(?=\p{{Lu}})(?<={_FIELD}|{_CLOSING}){_NAME}",
 }
 #: All kinds in one pattern, tried only where no letter or digit precedes; the card's back-reference keeps its number, as no other kind has a group.
 ANY = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + ")"
 #: Words of which one is in any text with a name or a secret; entities of other kinds have a digit or an @.
 STEMS = "Mr Ms Miss Mister Herr Frau Monsieur Madame Mme Señor Sr Господин Госпожа Г-н Г-жа Dr Doctor Prof Доктор Профессор name Name NAME Nom Имя Фамилия egards incerely ours aithfully Cheers Signed Grü Cordialement Atentamente Saludos уважением password passwd secret token api_key apikey pwd ghp_ sk_ pk_ AKIA ASIA".split()
-#: Beginnings that say what an entity is, and stay: country codes, key prefixes, names of secrets.
-KEPT_START = r"""^(?:\+\d{1,3}|AKIA|ASIA|(?:ghp|sk|pk)_|[A-Z]{2}(?=\d\d)|[a-z_]+ ?[=:] ?["']?)"""
+#: Beginnings that say what an entity is, and stay: country codes of accounts, key prefixes, names of secrets.
+KEPT_START = r"""^(?:AKIA|ASIA|(?:ghp|sk|pk)_|[A-Z]{2}(?=\d\d)|[a-z_]+ ?[=:] ?["']?)"""
+#: The same for phone numbers: country codes and trunk digits.
+PHONE_START = r"^(?:\+\d{1,3}|00\d{1,3}(?=[ .-])|\(?0|[18](?=[ .(-]))"
 FEMALE = "^(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Г-жа)$"
 MALE = "^(?:Mr|Mister|Herrn?|Monsieur|Señor|Sr|Господин|Г-н)$"
 #: Roles of a name's words; a given name is of either gender where nothing says which.
@@ -105,7 +123,7 @@ def _drawn(key: str) -> Column:
 
     characters = lambda text: F.array_join(F.transform(F.split(text, ""), other), "")
     unit = F.col("unit")
-    start = F.regexp_extract(unit, KEPT_START, 0)
+    start = F.when(F.col("kind") == "phone", F.regexp_extract(unit, PHONE_START, 0)).otherwise(F.regexp_extract(unit, KEPT_START, 0))
     rest = F.substring(unit, F.char_length(start) + 1, F.char_length(unit))
     ending = F.regexp_extract(unit, r"\.\p{L}{2,}$", 0)
     address = F.substring(unit, F.lit(1), F.char_length(unit) - F.char_length(ending))
