@@ -24,44 +24,100 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 #: Elements whose content is no markup, or no text of the page.
 RAW = set("script style noscript template iframe svg math textarea title object canvas audio video select button xmp".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that never belong to an article, and words in class, id or role that say the same of others.
-OUTSIDE = set("nav footer aside form menu dialog head".split())
-OUTSIDE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|discussion|footer|gdpr|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notices?|notification|alert|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
-    r"|display\s*:\s*none|visibility\s*:\s*hidden"
+#: Elements that never belong to an article.
+OUTSIDE = set("nav footer aside menu dialog head".split())
+HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+#: Words that say the same in class, id or role: as a whole name, or as its first or last part ('cookie-notice').
+_COMMENTS = r"comments?|disqus|discussion|replies|respond"
+_ASIDE = (
+    r"ads?|advert\w*|banner|breadcrumbs?|complementary|contentinfo|consent|cookies?|footer|gdpr|menu|modal|nav|navbar|navigation|newsletter|"
+    r"notices?|notification|alert|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar"
 )
+OUTSIDE_NAMES, COMMENT_NAMES = (re.compile(rf"(?:{words})(?:[^a-z].*)?|.*[^a-z](?:{words})[^a-z]*{more}") for words, more in ((_ASIDE, "|widget"), (_COMMENTS, "")))
+#: Names that tell what a page has, not what an element is: 'has-sidebar', 'no-comments', 'comments-open'.
+STATES = re.compile(r"(?:has|no|with|without|hide|show)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 ARTICLE = {"article", "main"}
 #: A start tag of the first kind ends open elements of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 class Node:
-    """An element: where it stands, what it is, and the points that its paragraphs gave it."""
+    """An element: where it stands, what it is, and the points that its paragraphs gave it.
+
+    ``named`` is the nearest element, itself included, whose name says that it is no part of an article;
+    ``article`` is the outermost article around it.
+    """
+
+    __slots__ = ("article", "comments", "linked", "named", "outside", "points", "size", "tag", "up", "weight")
+
+    def __init__(self, tag: str, up: Node | None, attributes: str = ""):
+        self.tag, self.up = tag, up
+        self.article = (up and up.article) or (self if tag in ARTICLE else None)
+        self.outside = up is not None and (up.outside or tag in OUTSIDE or (tag == "header" and not up.article))
+        named, self.comments = tag == "form", False
+        if attributes and tag not in ("html", "body", *ARTICLE):
+            for match in _NAMES.finditer(attributes):
+                name, value = match[0][:6].lower(), (match[1] or "").strip("\"'").lower()
+                if name.startswith("hidden") or (name == "aria-h" and value == "true") or (name.startswith("style") and HIDDEN.search(value)):
+                    self.outside = True
+                elif name.startswith(("class", "id", "role")):
+                    words = [word for word in value.split() if not STATES.fullmatch(word)]
+                    self.comments = self.comments or any(map(COMMENT_NAMES.fullmatch, words))
+                    named = named or self.comments or any(map(OUTSIDE_NAMES.fullmatch, words))
+        self.named = self if named else up and up.named
+        self.points, self.weight, self.size, self.linked = 0.0, 0.0, 0, 0
 
-    __slots__ = ("inside", "linked", "outside", "points", "size", "tag", "up")
 
-    def __init__(self, tag: str, up: Node | None, outside: bool):
-        self.tag, self.up, self.outside = tag, up, outside
-        self.inside = tag in ARTICLE or (up is not None and up.inside)
-        self.points, self.size, self.linked = 0.0, 0, 0
+def _points(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 10)) * (1 - linked / len(text))
 
 
-def _is_outside(tag: str, attributes: str, up: Node) -> bool:
-    if up.outside or tag in OUTSIDE or (tag == "header" and not up.inside):
+def _without_named(blocks: list[tuple[str, int, Node]]) -> list[tuple[str, int, Node]]:
+    """Drop the blocks in elements that are no part of an article by their names.
+
+    An element that holds the page's main article, or most of its points, is a wrapper and stays, whatever
+    its name. Comments can outweigh an article and be articles themselves; only <main> makes them a wrapper.
+    """
+    if not any(owner.named for _, _, owner in blocks):
+        return blocks
+    total, articles = 0.0, {}
+    for text, linked, owner in blocks:
+        points = _points(text, linked)
+        total += points
+        if owner.article:
+            articles[id(owner.article)] = owner.article
+            owner.article.weight += points
+        around = owner.named
+        while around:
+            around.points += points
+            around = around.up and around.up.named
+    wrappers = set()
+    heart = max(articles.values(), key=lambda node: (node.tag == "main", node.weight), default=None)
+    around = heart and heart.named
+    while around:
+        if heart.tag == "main" or not around.comments:
+            wrappers.add(id(around))
+        around = around.up and around.up.named
+
+    def stays(owner: Node) -> bool:
+        around = owner.named
+        while around:
+            if id(around) not in wrappers and (around.comments or around.points <= total / 2):
+                return False
+            around = around.up and around.up.named
         return True
-    if tag in ("html", "body", *ARTICLE) or not attributes:
-        return False
-    for match in _NAMES.finditer(attributes):
-        name, value = match[0][:6].lower(), (match[1] or "").strip("\"'").lower()
-        if name.startswith("hidden") or (name == "aria-h" and value == "true") or OUTSIDE_NAMES.search(value):
-            return True
-    return False
+
+    kept = [block for block in blocks if stays(block[2])]
+    for _, _, owner in blocks:
+        around = owner.named
+        while around:
+            around.points, around = 0.0, around.up and around.up.named
+    return kept
 
 
 def page_blocks(page: str) -> list[tuple[str, int, Node]]:
     """The text blocks of a page in order: text with single spaces, how much of it is in links, and its element."""
-    root = node = Node("html", None, False)
+    root = node = Node("html", None)
     blocks: list[tuple[str, int, Node]] = []
     text: list[str] = []
     at = links = linked = 0
@@ -111,10 +167,10 @@ def page_blocks(page: str) -> list[tuple[str, int, Node]]:
                     above = above.up
             links = 1 if tag == "a" else links
             if not match[3].endswith("/"):
-                node = Node(tag, node, _is_outside(tag, match[3], node))
+                node = Node(tag, node, match[3])
     add(page[at:])
     close_block()
-    return [block for block in blocks if not block[2].outside] if root else []
+    return _without_named([block for block in blocks if not block[2].outside]) if root else []
 
 
 def main_text(page: str | None) -> str:
@@ -128,7 +184,7 @@ def main_text(page: str | None) -> str:
         return ""
     nodes: dict[int, Node] = {}
     for text, linked, owner in blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 10)) * (1 - linked / len(text))
+        points = _points(text, linked)
         holder = owner.up if owner.tag in ("p", "pre", "blockquote", "li", "h1", "h2", "h3", "h4", "h5", "h6") and owner.up else owner
         share, around = 1.0, holder
         while around:

@@ -100,6 +100,16 @@ def test_main_text():
     assert {page: main_text.main_text(page) for page in cases} == cases
 
 
+def test_wrappers_keep_their_article():
+    text = "A paragraph, long enough to count as one, with commas, and more than a few words in it."
+    aside = '<div class="sidebar"><p>Buy this, now.</p></div><div id="comments"><article class="comment">Great, great.</article></div>'
+    for name in ("site has-sidebar", "post no-comments", "elementor-widget-container", "comments-open", "right-sidebar", "search share"):
+        for tag in ("article", "main", "div"):
+            assert main_text.main_text(f'<div class="{name}"><{tag}><p>{text}<p>{text}</{tag}>{aside}</div>') == f"{text} {text}", (name, tag)
+    assert main_text.main_text(f'<form id="aspnet"><div><p>{text}</div></form>') == text
+    assert main_text.main_text(f'<main><p>{text}</p><div id="comments">{f"<article><p>{text}</article>" * 9}</div></main>') == text
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 9), (1, "u", PAGE, 9), (None, None, None, None)], "page_id long, url string, html string, text long")
     rows = main_text.extracted(pages).collect()
