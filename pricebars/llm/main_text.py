@@ -1,8 +1,8 @@
 """The main text of web pages, found by scoring the page's tree.
 
 Every paragraph gives points for its length and commas to the elements around it, fewer to those
-further out, and less for text inside links. The element with the most points holds the article;
-neighbours with enough points of their own belong to it. Menus, forms, adverts and comments never count.
+further out, and less for text inside links. The element with the most points holds the article; all
+its neighbours belong to it, unless they are mostly links. Menus, forms, adverts and comments never count.
 """
 
 from __future__ import annotations
@@ -198,21 +198,25 @@ def main_text(page: str | None) -> str:
     while around:
         whole = around if around.tag in ARTICLE else whole
         around = around.up
-    kept = {id(whole)}
-    if whole.tag not in ARTICLE:
-        enough = max(3.0, 0.2 * best.points)
-        kept |= {id(node) for node in nodes.values() if node.up is whole.up and node.points * (1 - node.linked / node.size) >= enough}
-
-    def belongs(text: str, linked: int, owner: Node) -> bool:
-        if whole.up and owner.up is whole.up and id(owner) not in kept:
-            return len(text) > 80 and linked < 0.25 * len(text)
-        while owner:
-            if id(owner) in kept:
-                return True
-            owner = owner.up
-        return False
-
-    return " ".join(text for text, linked, owner in blocks if belongs(text, linked, owner))
+    parent = whole if whole.tag in ARTICLE or not whole.up else whole.up
+    parts: list[Node | None] = []
+    sizes: dict[int, list[int]] = {}
+    for text, linked, owner in blocks:
+        part, around = owner, owner
+        while around and around is not parent:
+            part, around = around, around.up
+        parts.append(part if around else None)
+        size = sizes.setdefault(id(part), [0, 0])
+        size[0] += len(text)
+        size[1] += linked
+
+    def belongs(part: Node | None) -> bool:
+        if part is None:
+            return False
+        size, linked = sizes[id(part)]
+        return parent is whole or part is whole or part.tag == "h1" or linked < 0.5 * size
+
+    return " ".join(text for (text, _, _), part in zip(blocks, parts, strict=True) if belongs(part))
 
 
 def extracted(pages: DataFrame) -> DataFrame:

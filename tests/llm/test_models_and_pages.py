@@ -110,6 +110,13 @@ def test_wrappers_keep_their_article():
     assert main_text.main_text(f'<main><p>{text}</p><div id="comments">{f"<article><p>{text}</article>" * 9}</div></main>') == text
 
 
+def test_short_neighbours_belong_to_the_article():
+    text = "A paragraph, long enough to count as one, with commas, and more than a few words in it."
+    links = "<div><a href=x>One</a> <a href=y>Two</a></div>"
+    page = f"<body><p>Site<div><h1>Title</h1>{links}<section>{f'<p>{text}</p>' * 20}</section><section><p>Short.<p>{text}</section><p>End.</p></div>"
+    assert main_text.main_text(page) == " ".join(["Title", *[text] * 20, "Short.", text, "End."])
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 9), (1, "u", PAGE, 9), (None, None, None, None)], "page_id long, url string, html string, text long")
     rows = main_text.extracted(pages).collect()
