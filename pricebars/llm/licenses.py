@@ -8,6 +8,8 @@ words the rule with the lower priority number stays.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -57,11 +59,13 @@ FAMILIES = [
         ("by nc nd", "(?:by|attribution) (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s)"),
     )
 ]
+#: Other words that can stand for a keyword in its rules.
+SYNONYMS = {"mit": ["expat", "x11"], "bsd": ["berkeley"]}
 #: Forms in which a family's name makes a notice: priority, certainty, pattern around the name and its version.
 FORMS = [
     (1, 1.0, "(?:released|licensed|distributed|available|provided|published) under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?{version}"),
     (2, 0.9, "spdx license identifier {name}{version}"),
-    (3, 0.8, "{name} licen[sc]e{version}"),
+    (3, 0.8, "{name}(?: licen[sc]e{version}|{version} licen[sc]e)"),
 ]
 #: Notices without a family name: label, keyword, priority, certainty, pattern.
 GENERIC = [
@@ -79,7 +83,7 @@ def signature_rules() -> list[tuple[str, str, int, float, str]]:
     rules = []
     for label, keyword, name, versions in FAMILIES:
         for version in versions:
-            number = f"(?: licen[sc]e)?(?: version| v)? ?{version}" if version else ""
+            number = f"(?: licen[sc]e)?(?: version| ?v)? ?{version}" if version else ""
             named = f"{label}-{version.replace(' clause', '-clause').replace(' ', '.')}" if version else label
             rules += [
                 (named, keyword, 2 * priority - bool(version), certainty, form.format(name=name, version=number))
@@ -88,6 +92,19 @@ def signature_rules() -> list[tuple[str, str, int, float, str]]:
     return rules + [(label, keyword, 2 * priority, certainty, pattern) for label, keyword, priority, certainty, pattern in GENERIC]
 
 
+def gates() -> dict[str, list[str]]:
+    """Each rule keyword with all words of which one is in any text that its rules match.
+
+    A version can be joined to a name, as in 'gplv3', which makes another word.
+    """
+    words = {rule[1]: {rule[1], *SYNONYMS.get(rule[1], [])} for rule in signature_rules()}
+    for _, keyword, name, versions in FAMILIES:
+        numbers = {version.split()[0] for version in versions if version}
+        names = [word for word in (keyword, *SYNONYMS.get(keyword, [])) if re.fullmatch(name, word)]
+        words[keyword] |= {f"{word}{v}{number}" for word in names for v in ("", "v") for number in numbers}
+    return {keyword: sorted(each) for keyword, each in sorted(words.items())}
+
+
 def _words() -> Column:
     """The text's words in lower case. Only A-Z change case.
 
@@ -108,9 +125,10 @@ def _detections(texts: DataFrame) -> DataFrame:
         [(i, *rule) for i, rule in enumerate(signature_rules())],
         "rule int, label string, keyword string, priority int, certainty double, pattern string",
     )
-    keywords = F.array(*[F.lit(word) for word in sorted({rule[1] for rule in signature_rules()})])
+    opened = F.array(*[F.struct(F.lit(keyword).alias("keyword"), F.array(*map(F.lit, words)).alias("words")) for keyword, words in gates().items()])
     single = texts.select("row", F.replace("words", F.lit("  "), F.lit(" ")).alias("words"))
-    present = F.filter(keywords, lambda word: F.contains(F.col("words"), F.concat(F.lit(" "), word, F.lit(" "))))
+    has = lambda word: F.contains(F.col("words"), F.concat(F.lit(" "), word, F.lit(" ")))
+    present = F.transform(F.filter(opened, lambda gate: F.exists(gate["words"], has)), lambda gate: gate["keyword"])
     gated = single.withColumn("keyword", F.explode(present)).join(rules, "keyword")
     pattern = F.concat(F.lit(" "), F.col("pattern"), F.lit("(?= )"))
     cut = gated.select(
@@ -135,8 +153,7 @@ def scanned(docs: DataFrame) -> DataFrame:
     base_labels and labels (distinct, sorted, joined by commas; labels also holds the rules' findings)
     and score: the certainty of the surest finding, 1 for a base phrase, 0 for none. Null texts are empty.
     """
-    rules = signature_rules()
-    keywords = F.array(*[F.lit(word) for word in sorted({rule[1] for rule in rules})])
+    keywords = F.array(*[F.lit(word) for word in sorted({word for words in gates().values() for word in words})])
     split = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words().alias("each"))
     spaced = F.concat(F.lit(" "), F.array_join("each", "  "), F.lit(" "))
     texts = saved(
