@@ -25,6 +25,7 @@ from ..sources.topics import (
 )
 from ..streaming.bars import complete_bars_of_records, start_bar_parse
 from ..streaming.drain import drain, drained_rows
+from ..streaming.feeds import silent_companies, start_feed_watch
 from ..streaming.landing import start_landing, start_quarantine
 from .landing import _COMPLETE, _lines_cte
 from .requests import _REPLAYED_CTE
@@ -114,6 +115,18 @@ def stop_after_first_batch(query, timeout_s: float = 300.0) -> None:
     query.stop()
 
 
+def silent_feeds(spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Companies whose topic has brought no bars for a week, by the topics' own clock: COMPANY, LAST_BAR_AT.
+
+    Watches the topic one part file per batch, so reports are made and withdrawn while it runs. With the
+    same ``path`` and ``checkpoint`` it goes on where it stopped.
+    """
+    path = path or fresh_path(spark, "feeds")
+    stream = topic_stream(spark, data_dir, maxFilesPerTrigger=1)
+    start_feed_watch(stream, path, checkpoint or fresh_path(spark, "feeds-state")).awaitTermination()
+    return silent_companies(spark, path)
+
+
 def land_records_with_restarts(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
     """Land the topic continuously, stopping and restarting it from the saved offsets.
 
@@ -197,3 +210,12 @@ SELECT symbol AS COMPANY, run_ts AS SLICE_NO, TIME, OPEN, HIGH, LOW, CLOSE, VOLU
 PUBLISHED_SLICES_SQL = "WITH " + _REPLAYED_CTE + """
 SELECT COMPANY AS TOPIC, encode(CAST(SLICE_NO AS VARCHAR)) AS KEY, encode(PAYLOAD) AS VALUE
 FROM replayed WHERE STATUS = 200"""
+
+SILENT_FEEDS_SQL = "WITH " + _lines_cte(
+    """SELECT topic AS symbol, "timestamp" AS run_ts, NULL AS file_name, try(decode("value")) AS content
+       FROM topic_messages WHERE try(decode("value")) IS NOT NULL"""
+) + """,
+lively AS (SELECT symbol, max(run_ts) AS LAST_BAR_AT FROM parsed WHERE """ + _COMPLETE + """ GROUP BY symbol),
+feeds AS (SELECT topic, min("timestamp") AS first_at FROM topic_messages GROUP BY topic)
+SELECT topic AS COMPANY, LAST_BAR_AT FROM feeds LEFT JOIN lively ON topic = symbol
+WHERE coalesce(LAST_BAR_AT, first_at) < (SELECT max("timestamp") FROM topic_messages) - INTERVAL 7 DAY"""
