@@ -3,8 +3,9 @@
 The model predicts each word from the two before it. The most frequent words are outcomes of their own,
 in classes; all others fall into classes by their endings, within which they share the probability by
 their counts. A softmax chooses the class and, for frequent words, a second one the word. Features are
-the last word, the one before it (a skip) and a hash of both. Every step of training sums gradients
-over the context counts of all learning texts, on the executors.
+the last word, the one before it (a skip) and both together: once by what kind of words they are, and once
+as the very words, hashed into a large table. Gradients are summed on the executors, first over the context
+counts of all learning texts, then for the table over a part of the texts at each step.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from pricebars.llm.components import saved
 from pricebars.llm.labelled import fold
-from pricebars.llm.words import HashTable, hash_words, text_slices
+from pricebars.llm.sums import summed
+from pricebars.llm.words import HashTable, hash_words, mixed, text_slices
 from pricebars.sources.tables import read_table
 
 FOLDS = 5
@@ -32,6 +34,11 @@ PAIRS = 1024
 STEPS = 12
 #: Tasks that sum gradients; the context counts are bounded (SYMBOLS^3), however large the corpus is.
 PARTS = 8
+#: Rows of the table for preceding words, in bits, and its training steps. Each step learns from its own share of the texts.
+WORD_BITS = 15
+WORD_STEPS = 4
+#: Tokens scored at once.
+BLOCK = 1 << 15
 #: Words whose counts are broadcast. The counts of all others are joined.
 COMMON = 300_000
 #: The end of a text; its low bits name no ending's class, as it is always a frequent word.
@@ -92,28 +99,27 @@ def log_probabilities(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _summed(rows: np.ndarray, active: np.ndarray) -> np.ndarray:
-    """Sum a row per context into the rows of its active features."""
-    total = np.zeros((2 * SYMBOLS + PAIRS + 1, rows.shape[1]), np.float32)
+def _add_rows(total: np.ndarray, rows: np.ndarray, active: np.ndarray) -> None:
+    """Add a row per context to the rows of its active features."""
     for k in range(active.shape[1]):
         order = np.argsort(active[:, k], kind="stable")
         keys, starts = np.unique(active[order, k], return_index=True)
         total[keys] += np.add.reduceat(rows[order], starts, axis=0)
-    return total
 
 
-def fit_model(contexts: DataFrame, steps: int = STEPS) -> np.ndarray:
-    """Train the weights on (context, symbol, n), by gradient steps summed over all partitions.
+def _moved(weights: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Move each weight by its gradient over its expected count, so that rare and common features learn at the same pace."""
+    return weights + 0.5 * (seen - expected) / (0.5 * (seen + expected) + 2)
 
-    Each step moves a weight by its gradient over its expected count, so rare and common features learn
-    at the same pace. Only sums the size of the weights, a fixed number, reach the driver.
-    """
+
+def fit_model(contexts: DataFrame, steps: int = STEPS) -> np.ndarray:
+    """Train the weights on (context, symbol, n), by gradient steps summed over all partitions."""
     shape = (2 * SYMBOLS + PAIRS + 1, CLASSES + FREQUENT)
     weights = np.zeros(shape, np.float32)
 
     def gradient(weights: np.ndarray):
-        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen, expected = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
+        def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            seen, expected = total = np.zeros((2, *shape), np.float32)
             for batch in batches:
                 context, symbol, n = (batch.column(k).to_numpy() for k in range(3))
                 each, row = np.unique(context, return_inverse=True)
@@ -128,21 +134,60 @@ def fit_model(contexts: DataFrame, steps: int = STEPS) -> np.ndarray:
                     share[:, :CLASSES] *= counts[:, :CLASSES].sum(axis=1, keepdims=True)
                     share[:, CLASSES:] *= np.repeat(counts[:, :GROUPS], GROUP_SIZE, axis=1)
                     active = _features(each[start : start + size])
-                    seen += _summed(counts, active)
-                    expected += _summed(share, active)
-            yield pa.record_batch([pa.array([seen.tobytes()]), pa.array([expected.tobytes()])], ["seen", "expected"])
+                    _add_rows(seen, counts, active)
+                    _add_rows(expected, share, active)
+            return total
 
-        return summed
+        return part
 
     for _ in range(steps):
-        seen, expected = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
-        for row in contexts.coalesce(PARTS).mapInArrow(gradient(weights), "seen binary, expected binary").collect():
-            seen += np.frombuffer(row.seen, np.float32).reshape(shape)
-            expected += np.frombuffer(row.expected, np.float32).reshape(shape)
-        weights = weights + 0.5 * (seen - expected) / (0.5 * (seen + expected) + 2)
+        weights = _moved(weights, *summed(contexts.coalesce(PARTS), gradient(weights), (2, *shape)))
     return weights
 
 
+def _word_rows(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The rows of the word table that are active at each token: the last word, the one before it, and both. (tokens, 3)"""
+    first, second, starts = np.roll(words, 1), np.roll(words, 2), bounds[:-1]
+    first[starts] = second[starts] = second[np.minimum(starts + 1, len(words) - 1)] = 0
+    rows = np.stack([first, mixed(second) + np.uint64(1), mixed(second) + mixed(first ^ np.uint64(2))], axis=1)
+    return (mixed(rows) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def class_probabilities(kinds: np.ndarray, table: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """Natural log of each class's probability, from that by the kinds of the last words and the table for the words themselves."""
+    logits = kinds + table[active[:, 0]] + table[active[:, 1]] + table[active[:, 2]]
+    logits -= logits.max(axis=1, keepdims=True)
+    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+def fit_words(texts: DataFrame, weights: np.ndarray, frequent: HashTable, steps: int = WORD_STEPS) -> np.ndarray:
+    """Train the table for preceding words on top of ``weights``. Every text counts in one step."""
+    shape = (1 << WORD_BITS, CLASSES)
+    table = np.zeros(shape, np.float32)
+
+    def gradient(table: np.ndarray):
+        def part(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            seen, expected = total = np.zeros((2, *shape), np.float32)
+            for batch in batches:
+                for texts in text_slices(batch.column(0), SLICE):
+                    words, bounds = _tokens(texts)
+                    symbols, contexts = _symbols(words, bounds, frequent)
+                    each, row = np.unique(contexts, return_inverse=True)
+                    kinds, active, classes = log_probabilities(weights, each)[:, :CLASSES], _word_rows(words, bounds), _class_of(symbols)
+                    for start in range(0, len(words), BLOCK):
+                        block = slice(start, start + BLOCK)
+                        _add_rows(expected, np.exp(class_probabilities(kinds[row[block]], table, active[block])), active[block])
+                    np.add.at(seen.reshape(-1), (active * CLASSES + classes[:, None]).ravel(), np.float32(1))
+            return total
+
+        return part
+
+    for step in range(steps):
+        own = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).select("text")
+        table = _moved(table, *summed(own.coalesce(PARTS), gradient(table), (2, *shape)))
+    return table
+
+
 def scored(docs: DataFrame, learning: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text) with a model of the texts in ``learning``.
 
@@ -175,6 +220,7 @@ def scored(docs: DataFrame, learning: DataFrame) -> DataFrame:
     pairs = learning.select("text").mapInArrow(paired, "context long, symbol long, n long")
     contexts = pairs.groupBy("context", "symbol").agg(F.sum("n").alias("n")).repartition(PARTS, "context").sortWithinPartitions("context")
     weights = fit_model(saved(contexts, "contexts"))
+    word_table = fit_words(learning, weights, frequent)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,10 +229,15 @@ def scored(docs: DataFrame, learning: DataFrame) -> DataFrame:
                 words, bounds = _tokens(texts)
                 symbols, contexts = _symbols(words, bounds, frequent)
                 each, row = np.unique(contexts, return_inverse=True)
-                chances = log_probabilities(weights, each) * np.float32(np.log10(np.e))
-                model = chances[row, _class_of(symbols)].astype(np.float64)
+                chances, active, classes = log_probabilities(weights, each), _word_rows(words, bounds), _class_of(symbols)
+                model = np.zeros(len(words))
+                for start in range(0, len(words), BLOCK):
+                    block = slice(start, start + BLOCK)
+                    found = class_probabilities(chances[row[block], :CLASSES], word_table, active[block])
+                    model[block] = found[np.arange(len(found)), classes[block]]
                 named = symbols < FREQUENT
                 model[named] += chances[row[named], CLASSES + symbols[named]]
+                model *= np.log10(np.e)
                 model[~named] -= np.log10(masses)[symbols[~named] - FREQUENT]
                 places, numbers = table.find(words)
                 count = np.zeros(len(words))
