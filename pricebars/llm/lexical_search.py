@@ -245,9 +245,13 @@ def _reaching(index: DataFrame, queries: Queries, marks: np.ndarray | None, top:
 
 
 def _scored(docs: DataFrame, candidates: DataFrame, queries: Queries) -> DataFrame:
-    """(query, doc_id, score) of the candidates, from their texts. Documents equal in doc_id and text have a row each."""
+    """(query, doc_id, score) of the candidates, from their texts. Documents equal in doc_id and text have a row each.
+
+    The candidates are stored first: Spark then knows how few they are and leaves the texts where they lie.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
     wanted = candidates.groupBy(F.col("doc_id").alias("wanted_id"), "fingerprint").agg(F.collect_set("query").alias("queries"))
+    wanted = saved(wanted, "candidates")
     same = (F.xxhash64("text") == F.col("fingerprint")) & F.col("doc_id").eqNullSafe(F.col("wanted_id"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
