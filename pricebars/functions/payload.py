@@ -7,7 +7,7 @@ a header line, a JSON notice or a broken line yields an incomplete bar that
 cleaning drops.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import BAR_FIELDS, CLOSE, HIGH, LOW, OPEN, TIME, VOLUME
@@ -29,14 +29,18 @@ def slice_number(key: Column) -> Column:
     return F.when(text.rlike(r"^\d+\z"), text.try_cast("int"))
 
 
-def without_return(line: Column) -> Column:
-    """A line without its one trailing CR, if it has any."""
-    return F.regexp_replace(line, r"\r\z", "")
-
-
 def payload_lines(text: Column) -> Column:
     """Lines of a payload, split at LF with one trailing CR removed (empty lines kept)."""
-    return F.transform(F.split(text, "\n", -1), without_return)
+    return F.split(F.regexp_replace(text, r"\r\z", ""), r"\r?\n", -1)
+
+
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Append a column whose value later steps read instead of computing it again.
+
+    Spark copies an expression into every filter and column that uses it. It doesn't copy one out
+    of a generator, here that of a single element.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -44,13 +48,23 @@ def _field(fields: Column, i: int) -> Column:
 
 
 def parse_bar(line: Column) -> Column:
-    """Struct TIME, OPEN, HIGH, LOW, CLOSE, VOLUME of one CSV line.
+    """Struct TIME, OPEN, HIGH, LOW, CLOSE, VOLUME of one CSV line (see ``bar_of_fields``)."""
+    return bar_of_fields(F.split(line, ",", -1))
+
+
+def with_bar(lines: DataFrame, line: str = "LINE", name: str = "_bar") -> DataFrame:
+    """Append the bar of every row's line. Each line is split once and each of its fields parsed once."""
+    split = computed_once(lines, "_fields", F.split(line, ",", -1))
+    return computed_once(split, name, bar_of_fields(F.col("_fields"))).drop("_fields")
+
+
+def bar_of_fields(fields: Column) -> Column:
+    """Struct TIME, OPEN, HIGH, LOW, CLOSE, VOLUME of a line's fields.
 
     Fields beyond the sixth are ignored; missing ones are NULL. TIME must read
     ``yyyy-MM-dd HH:mm:ss`` and is taken as wall-clock time; prices are 32-bit
     floats ('NaN' allowed) and the volume a 32-bit integer.
     """
-    fields = F.split(line, ",", -1)
     t = _field(fields, 0)
     prices = [_field(fields, i) for i in range(1, 5)]
     v = _field(fields, 5)

@@ -22,7 +22,7 @@ from ..sources.landed import (
     run_counts,
 )
 from ..sources.tables import read_table
-from ..functions.payload import bar_is_complete, parse_bar
+from ..functions.payload import bar_is_complete, with_bar
 
 _FILE_KEYS = ("symbol", "run_ts", "file_name")
 
@@ -115,7 +115,7 @@ def bad_landed_lines(spark: SparkSession, data_dir: str, quarantine_path: str |
     """
     files = landed_files(spark, data_dir)
     lines = file_lines(files, keep=_FILE_KEYS)
-    bad = lines.where((F.col("LINE") != "") & ~bar_is_complete(parse_bar(F.col("LINE")))).select(
+    bad = with_bar(lines.where(F.col("LINE") != "")).where(~bar_is_complete(F.col("_bar"))).select(
         F.col("symbol").alias("SYMBOL"), F.col("run_ts").alias(RUN_TS), F.col("file_name").alias("FILE_NAME"),
         F.col("LINE_NO").cast("int").alias("LINE_NO"), "LINE",
     )

@@ -12,7 +12,7 @@ from ..operators.columns import as_run_series
 from ..operators.profit import monthly_profit
 from ..operators.results import current_loaded, merge_results, restatements
 from ..schema import COMPANY, RUN_TS
-from ..session import finished_writes, fresh_path
+from ..session import finished_writes, fresh_path, write_whole
 from ..sources.sinks import write_new_parquet
 from ..sources.tables import read_table
 from .bars import latest_run_profit_of_bars, newest_run_bars, raw_bars
@@ -42,7 +42,7 @@ def merged_result_table(spark: SparkSession, data_dir: str, now=DEFAULT_NOW, tab
     path = table_path or fresh_path(spark, "results-merged")
     current = read_result_table(spark, path) if finished_writes(spark, path) else current_loaded_profits(spark, data_dir)
     merged = merge_results(current, newest_profits_one_per_month(spark, data_dir), now)
-    write_new_parquet(merged, f"{path}/{time.time_ns()}")
+    write_whole(merged, path, str(time.time_ns()))
     return read_result_table(spark, path)
 
 

@@ -157,14 +157,14 @@ def stream_parsed_bars(spark: SparkSession, data_dir: str, bars_path: str | None
 
 
 def publish_fetched_slices(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
-    """Publish each successfully fetched slice as one message on its company's topic.
+    """Publish each slice answered with status 200 as one message on its company's topic.
 
     The recorded endpoint answers stand in for the live fetch and a topic log
     folder for the broker. Returns the published records read back.
     """
     runs = read_table(spark, data_dir, "ingest_runs")
     fetched = replay_answers(slice_requests(runs), read_table(spark, data_dir, "api_responses"))
-    with_run = fetched.join(runs.select(F.col("run_id").alias("RUN_ID"), F.col("run_ts").alias("RUN_TS")), "RUN_ID")
+    with_run = fetched.where("STATUS = 200").join(runs.select(F.col("run_id").alias("RUN_ID"), F.col("run_ts").alias("RUN_TS")), "RUN_ID")
     topic_path = topic_path or fresh_path(spark, "topic-log")
     publish(slice_messages(with_run), fmt="parquet", options={"path": topic_path})
     return spark.read.parquet(topic_path).select(

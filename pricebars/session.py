@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def state_root(spark: SparkSession) -> str:
@@ -52,14 +52,28 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+_FINISHED = "_finished"
+
+
+def write_whole(frame: DataFrame, folder: str, name: str) -> None:
+    """Write a frame as Parquet to ``<folder>/<name>`` and note that it is finished.
+
+    The note is an empty file of its own, so it doesn't depend on the markers that a cluster may switch off.
+    """
+    frame.write.parquet(f"{folder}/{name}")
+    spark = frame.sparkSession
+    note = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{_FINISHED}/{name}")
+    note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(note, True).close()
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
-    """The folders right below ``folder`` to which a Spark write finished (its job left the ``_SUCCESS`` marker)."""
-    if not path_exists(spark, folder):
+    """The paths below ``folder`` that ``write_whole`` finished, in order of their names. Takes one listing."""
+    notes = f"{folder}/{_FINISHED}"
+    if not path_exists(spark, notes):
         return []
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(notes)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [status.getPath().toString() for status in fs.listStatus(hpath) if status.isDirectory()]
-    return sorted(path for path in found if path_exists(spark, f"{path}/_SUCCESS"))
+    return sorted(f"{folder}/{status.getPath().getName()}" for status in fs.listStatus(hpath))
 
 
 def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:

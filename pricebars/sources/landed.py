@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from ..functions.payload import bar_is_complete, parse_bar, without_return
+from ..functions.payload import bar_is_complete, parse_bar, payload_lines, with_bar
 from ..schema import BAR_FIELDS
 
 # The text reader takes string columns only; run_ts is cast after reading.
@@ -39,17 +39,13 @@ def file_lines(files: DataFrame, content: str = "content", keep=()) -> DataFrame
     Lines split at LF with a trailing CR removed; empty lines are kept here
     so that line numbers match the file.
     """
-    lines = files.select(*keep, F.posexplode(F.split(content, "\n", -1)).alias("LINE_NO", "LINE"))
-    return lines.select(*keep, (F.col("LINE_NO") + 1).alias("LINE_NO"), without_return(F.col("LINE")).alias("LINE"))
+    lines = files.select(*keep, F.posexplode(payload_lines(F.col(content))).alias("LINE_NO", "LINE"))
+    return lines.select(*keep, (F.col("LINE_NO") + 1).alias("LINE_NO"), "LINE")
 
 
 def parse_lines(lines: DataFrame, keep=()) -> DataFrame:
     """Bars of non-empty lines: ``keep`` columns then TIME..VOLUME (bad fields NULL)."""
-    return (
-        lines.where(F.col("LINE") != "")
-        .select(*keep, parse_bar(F.col("LINE")).alias("_bar"))
-        .select(*keep, *[F.col("_bar")[c].alias(c) for c in BAR_FIELDS])
-    )
+    return with_bar(lines.where(F.col("LINE") != "")).select(*keep, *[F.col("_bar")[c].alias(c) for c in BAR_FIELDS])
 
 
 def parse_files(files: DataFrame, content: str = "content", keep=()) -> DataFrame:
@@ -62,13 +58,13 @@ def run_counts(files: DataFrame) -> DataFrame:
 
     Lines are exploded and added up where they are; one small row per run and task is shuffled.
     """
-    lines = files.select("symbol", "run_ts", "size_bytes", F.posexplode_outer(F.split("content", "\n", -1)).alias("at", "line"))
-    parsed = lines.select("symbol", "run_ts", "size_bytes", (F.coalesce("at", F.lit(0)) == 0).alias("first"), without_return(F.col("line")).alias("line"))
-    return parsed.groupBy("symbol", "run_ts").agg(
-        F.count_if("first").alias("FILES"),
-        F.sum(F.when(F.col("first"), F.col("size_bytes"))).alias("BYTES"),
-        F.count_if(F.col("line") != "").alias("LINES"),
-        F.count_if((F.col("line") != "") & bar_is_complete(parse_bar(F.col("line")))).alias("BARS"),
+    lines = files.select("symbol", "run_ts", "size_bytes", F.posexplode_outer(payload_lines(F.col("content"))).alias("_at", "LINE"))
+    first = F.coalesce("_at", F.lit(0)) == 0
+    return lines.groupBy("symbol", "run_ts").agg(
+        F.count_if(first).alias("FILES"),
+        F.sum(F.when(first, F.col("size_bytes"))).alias("BYTES"),
+        F.count_if(F.col("LINE") != "").alias("LINES"),
+        F.count_if((F.col("LINE") != "") & bar_is_complete(parse_bar(F.col("LINE")))).alias("BARS"),
     )
 
 
@@ -123,8 +119,8 @@ def write_landed_text(records: DataFrame, root: str, mode: str = "append") -> No
     )
 
 
-def read_landed_text(spark: SparkSession, root: str, extra_partitions: StructType | None = None) -> DataFrame:
-    """Landed files read back, one row per file: company, run_ts, TEXT.
+def read_landed_text(spark: SparkSession, root: str, extra_partitions: StructType | None = None, folders: list[str] | None = None) -> DataFrame:
+    """Landed files read back, one row per file: company, run_ts, TEXT. With ``folders`` below ``root``, only those.
 
     Company folder names are read as strings (``012345`` stays ``012345``).
     The writer ends every record with one LF; exactly that LF is removed, so
@@ -133,7 +129,7 @@ def read_landed_text(spark: SparkSession, root: str, extra_partitions: StructTyp
     schema = LANDED_TEXT_SCHEMA
     if extra_partitions is not None:
         schema = StructType(schema.fields + [StructField(f.name, StringType(), True) for f in extra_partitions.fields])
-    df = spark.read.schema(schema).text(root, wholetext=True)
+    df = spark.read.schema(schema).option("basePath", root).text(folders or root, wholetext=True)
     text = F.expr("substring(value, 1, length(value) - 1)")
     casts = {"run_ts": F.col("run_ts").cast("bigint")}
     if extra_partitions is not None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.calendar import with_calendar
-from ..functions.payload import bar_is_complete, decode_utf8, parse_bar, slice_number, without_return
+from ..functions.payload import bar_is_complete, computed_once, decode_utf8, payload_lines, slice_number, with_bar
 from ..functions.profit import profit_percent
 from ..operators.clean import drop_incomplete_rows
 from ..schema import BAR_FIELDS, CLOSE, COMPANY, MONTH, PROFIT, RUN_TS, TIME, YEAR
@@ -24,14 +24,14 @@ from .landing import record_company
 
 def complete_bars_of_records(records: DataFrame) -> DataFrame:
     """COMPANY, SLICE_NO and the six bar fields of every complete line of every decodable record."""
-    text = decode_utf8(F.col("value"))
-    lines = records.where(text.isNotNull()).select(
+    texts = computed_once(records, "_text", decode_utf8(F.col("value"))).where("_text IS NOT NULL")
+    lines = texts.select(
         record_company(records).alias(COMPANY),
         slice_number(F.col("key")).alias("SLICE_NO"),
-        F.explode(F.split(text, "\n", -1)).alias("_line"),
-    ).withColumn("_line", without_return(F.col("_line")))
-    parsed = lines.where(F.col("_line") != "").select(COMPANY, "SLICE_NO", parse_bar(F.col("_line")).alias("_bar"))
-    return parsed.where(bar_is_complete(F.col("_bar"))).select(COMPANY, "SLICE_NO", *[F.col("_bar")[c].alias(c) for c in BAR_FIELDS])
+        F.explode(payload_lines(F.col("_text"))).alias("LINE"),
+    )
+    bars = with_bar(lines.where(F.col("LINE") != "")).where(bar_is_complete(F.col("_bar")))
+    return bars.select(COMPANY, "SLICE_NO", *[F.col("_bar")[c].alias(c) for c in BAR_FIELDS])
 
 
 def start_bar_parse(records: DataFrame, bars_path: str, checkpoint: str) -> StreamingQuery:

@@ -163,9 +163,18 @@ def test_fetch_after_a_failed_attempt_fetches_again(spark, scratch):
 
     with pytest.raises(Exception):
         ingest(spark, runs, broken, paths)
-    # A stopped ingest is finished from what it had fetched, without fetching again.
-    fetch_runs(spark, runs, answers, paths)
-    assert ingest(spark, runs, broken, paths).count() == 2
+    # A stopped ingest is finished from what it had fetched; only its failed runs are fetched again.
+    number = fetch_runs(spark, runs, answers, paths)
+    fetched = {tuple(row) for row in spark.read.parquet(f"{paths.fetched}/{number}").select("RUN_ID", "STATUS").collect()}
+    failed = {run for run, status in fetched if status != 200}
+    asked = set()
+
+    def once_more(requests):
+        asked.update(row["RUN_ID"] for row in requests.collect())
+        return answers(requests)
+
+    assert ingest(spark, runs, once_more, paths).count() == 2
+    assert asked == failed and failed != {run for run, _ in fetched}
 
 
 def test_jdbc_append_passes_credentials_as_options(spark, monkeypatch):
