@@ -32,13 +32,16 @@ CLASSES = GROUPS + ENDINGS
 SYMBOLS = FREQUENT + ENDINGS + 1
 PAIRS = 1024
 STEPS = 12
-#: Tasks that sum gradients; the context counts are bounded (SYMBOLS^3), however large the corpus is.
-PARTS = 8
-#: Rows of the table for preceding words, in bits, and its training steps. Each step learns from its own share of the texts.
+#: Tasks that sum gradients over the context counts, which are bounded (SYMBOLS^3), and over texts.
+PARTS = 4
+TEXT_PARTS = 8
+#: The table for preceding words has a row for so many different words of the learning texts, up to 2^15 rows, which
+#: are broadcast. Each of its training steps learns from its own share of the texts.
+WORDS_PER_ROW = 128
 WORD_BITS = 15
 WORD_STEPS = 4
 #: Tokens scored at once.
-BLOCK = 1 << 15
+BLOCK = 1 << 11
 #: Words whose counts are broadcast. The counts of all others are joined.
 COMMON = 300_000
 #: The end of a text; its low bits name no ending's class, as it is always a frequent word.
@@ -100,11 +103,12 @@ def log_probabilities(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(total: np.ndarray, rows: np.ndarray, active: np.ndarray) -> None:
-    """Add a row per context to the rows of its active features."""
-    for k in range(active.shape[1]):
-        order = np.argsort(active[:, k], kind="stable")
-        keys, starts = np.unique(active[order, k], return_index=True)
-        total[keys] += np.add.reduceat(rows[order], starts, axis=0)
+    """Add a row per context to the rows of its active features, which are fewer than 2^16."""
+    for column in active.T.astype(np.uint16):
+        order = np.argsort(column, kind="stable")
+        keys = column[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=np.uint16(keys[0] + np.uint16(1))))
+        total[keys[starts]] += np.add.reduceat(rows[order], starts, axis=0)
 
 
 def _moved(weights: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -145,24 +149,27 @@ def fit_model(contexts: DataFrame, steps: int = STEPS) -> np.ndarray:
     return weights
 
 
-def _word_rows(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The rows of the word table that are active at each token: the last word, the one before it, and both. (tokens, 3)"""
+def _word_rows(words: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """The rows of a word table of ``size`` (a power of two) that are active at each token: the last word, the one before it, and both. (tokens, 3)"""
     first, second, starts = np.roll(words, 1), np.roll(words, 2), bounds[:-1]
     first[starts] = second[starts] = second[np.minimum(starts + 1, len(words) - 1)] = 0
     rows = np.stack([first, mixed(second) + np.uint64(1), mixed(second) + mixed(first ^ np.uint64(2))], axis=1)
-    return (mixed(rows) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    return (mixed(rows) >> np.uint64(40)).astype(np.int64) & (size - 1)
 
 
-def class_probabilities(kinds: np.ndarray, table: np.ndarray, active: np.ndarray) -> np.ndarray:
-    """Natural log of each class's probability, from that by the kinds of the last words and the table for the words themselves."""
-    logits = kinds + table[active[:, 0]] + table[active[:, 1]] + table[active[:, 2]]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def class_shares(kinds: np.ndarray, table: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """Each class's probability, from its log by the kinds of the last words and the table for the words themselves."""
+    shares = kinds + table[active[:, 0]]
+    shares += table[active[:, 1]]
+    shares += table[active[:, 2]]
+    np.exp(shares, out=shares)
+    shares /= shares.sum(axis=1, keepdims=True)
+    return shares
 
 
-def fit_words(texts: DataFrame, weights: np.ndarray, frequent: HashTable, steps: int = WORD_STEPS) -> np.ndarray:
-    """Train the table for preceding words on top of ``weights``. Every text counts in one step."""
-    shape = (1 << WORD_BITS, CLASSES)
+def fit_words(texts: DataFrame, weights: np.ndarray, frequent: HashTable, distinct: int, steps: int = WORD_STEPS) -> np.ndarray:
+    """Train the table for preceding words on top of ``weights``; it grows with the number of ``distinct`` words. Every text counts in one step."""
+    shape = (1 << min(WORD_BITS, (distinct // WORDS_PER_ROW).bit_length()), CLASSES)
     table = np.zeros(shape, np.float32)
 
     def gradient(table: np.ndarray):
@@ -173,10 +180,12 @@ def fit_words(texts: DataFrame, weights: np.ndarray, frequent: HashTable, steps:
                     words, bounds = _tokens(texts)
                     symbols, contexts = _symbols(words, bounds, frequent)
                     each, row = np.unique(contexts, return_inverse=True)
-                    kinds, active, classes = log_probabilities(weights, each)[:, :CLASSES], _word_rows(words, bounds), _class_of(symbols)
+                    kinds, active, classes = log_probabilities(weights, each)[:, :CLASSES], _word_rows(words, bounds, len(table)), _class_of(symbols)
                     for start in range(0, len(words), BLOCK):
                         block = slice(start, start + BLOCK)
-                        _add_rows(expected, np.exp(class_probabilities(kinds[row[block]], table, active[block])), active[block])
+                        shares = class_shares(kinds[row[block]], table, active[block]).ravel()
+                        for rows in active[block].T:
+                            np.add.at(expected.reshape(-1), (rows[:, None] * CLASSES + np.arange(CLASSES)).ravel(), shares)
                     np.add.at(seen.reshape(-1), (active * CLASSES + classes[:, None]).ravel(), np.float32(1))
             return total
 
@@ -184,7 +193,7 @@ def fit_words(texts: DataFrame, weights: np.ndarray, frequent: HashTable, steps:
 
     for step in range(steps):
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).select("text")
-        table = _moved(table, *summed(own.coalesce(PARTS), gradient(table), (2, *shape)))
+        table = _moved(table, *summed(own.coalesce(TEXT_PARTS), gradient(table), (2, *shape)))
     return table
 
 
@@ -220,7 +229,7 @@ def scored(docs: DataFrame, learning: DataFrame) -> DataFrame:
     pairs = learning.select("text").mapInArrow(paired, "context long, symbol long, n long")
     contexts = pairs.groupBy("context", "symbol").agg(F.sum("n").alias("n")).repartition(PARTS, "context").sortWithinPartitions("context")
     weights = fit_model(saved(contexts, "contexts"))
-    word_table = fit_words(learning, weights, frequent)
+    word_table = fit_words(learning, weights, frequent, distinct)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,12 +238,12 @@ def scored(docs: DataFrame, learning: DataFrame) -> DataFrame:
                 words, bounds = _tokens(texts)
                 symbols, contexts = _symbols(words, bounds, frequent)
                 each, row = np.unique(contexts, return_inverse=True)
-                chances, active, classes = log_probabilities(weights, each), _word_rows(words, bounds), _class_of(symbols)
-                model = np.zeros(len(words))
+                chances, active, classes = log_probabilities(weights, each), _word_rows(words, bounds, len(word_table)), _class_of(symbols)
+                kinds, model = np.ascontiguousarray(chances[:, :CLASSES]), np.zeros(len(words))
                 for start in range(0, len(words), BLOCK):
                     block = slice(start, start + BLOCK)
-                    found = class_probabilities(chances[row[block], :CLASSES], word_table, active[block])
-                    model[block] = found[np.arange(len(found)), classes[block]]
+                    found = class_shares(kinds[row[block]], word_table, active[block])
+                    model[block] = np.log(found[np.arange(len(found)), classes[block]])
                 named = symbols < FREQUENT
                 model[named] += chances[row[named], CLASSES + symbols[named]]
                 model *= np.log10(np.e)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricebars.sources.tables import read_table
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|style|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -36,6 +36,9 @@ _ASIDE = (
 OUTSIDE_NAMES, COMMENT_NAMES = (re.compile(rf"(?:{words})(?:[^a-z].*)?|.*[^a-z](?:{words})[^a-z]*{more}") for words, more in ((_ASIDE, "|widget"), (_COMMENTS, "")))
 #: Names that tell what a page has, not what an element is: 'has-sidebar', 'no-comments', 'comments-open'.
 STATES = re.compile(r"(?:has|no|with|without|hide|show)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
+#: Of these, the words that also begin headings of articles, such as 'share-price' or 'related-work'. An element
+#: with such a name counts as side matter only if it looks like it: mostly links, or with a form, comments or several articles in it.
+UNSURE_NAMES = re.compile(r"(?:discussion|replies|respond|related|search|share|sharing|social|notices?|alert|notification|menu|complementary)(?:[^a-z].*)?")
 ARTICLE = {"article", "main"}
 #: A start tag of the first kind ends open elements of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -48,13 +51,13 @@ class Node:
     ``article`` is the outermost article around it.
     """
 
-    __slots__ = ("article", "comments", "linked", "named", "outside", "points", "size", "tag", "up", "weight")
+    __slots__ = ("article", "articles", "comments", "linked", "named", "outside", "points", "side", "size", "tag", "unsure", "up", "weight")
 
     def __init__(self, tag: str, up: Node | None, attributes: str = ""):
         self.tag, self.up = tag, up
         self.article = (up and up.article) or (self if tag in ARTICLE else None)
         self.outside = up is not None and (up.outside or tag in OUTSIDE or (tag == "header" and not up.article))
-        named, self.comments = tag == "form", False
+        named, self.comments, self.unsure, self.side, self.articles = tag == "form", False, tag != "form", False, 0
         if attributes and tag not in ("html", "body", *ARTICLE):
             for match in _NAMES.finditer(attributes):
                 name, value = match[0][:6].lower(), (match[1] or "").strip("\"'").lower()
@@ -63,8 +66,14 @@ class Node:
                 elif name.startswith(("class", "id", "role")):
                     words = [word for word in value.split() if not STATES.fullmatch(word)]
                     self.comments = self.comments or any(map(COMMENT_NAMES.fullmatch, words))
-                    named = named or self.comments or any(map(OUTSIDE_NAMES.fullmatch, words))
-        self.named = self if named else up and up.named
+                    side = [word for word in words if COMMENT_NAMES.fullmatch(word) or OUTSIDE_NAMES.fullmatch(word)]
+                    named = named or bool(side)
+                    self.unsure = self.unsure and all(map(UNSURE_NAMES.fullmatch, side))
+        around = up and up.named
+        if around and around.unsure:
+            around.articles += tag in ("article", "li")
+            around.side = around.side or tag == "form" or (named and not self.unsure) or (around.articles > 1 and around.comments)
+        self.named = self if named else around
         self.points, self.weight, self.size, self.linked = 0.0, 0.0, 0, 0
 
 
@@ -90,6 +99,8 @@ def _without_named(blocks: list[tuple[str, int, Node]]) -> list[tuple[str, int,
         around = owner.named
         while around:
             around.points += points
+            around.size += len(text)
+            around.linked += linked
             around = around.up and around.up.named
     wrappers = set()
     heart = max(articles.values(), key=lambda node: (node.tag == "main", node.weight), default=None)
@@ -102,7 +113,8 @@ def _without_named(blocks: list[tuple[str, int, Node]]) -> list[tuple[str, int,
     def stays(owner: Node) -> bool:
         around = owner.named
         while around:
-            if id(around) not in wrappers and (around.comments or around.points <= total / 2):
+            heading = around.unsure and not around.side and around.linked < 0.5 * around.size
+            if not heading and id(around) not in wrappers and (around.comments or around.points <= total / 2):
                 return False
             around = around.up and around.up.named
         return True
@@ -111,7 +123,8 @@ def _without_named(blocks: list[tuple[str, int, Node]]) -> list[tuple[str, int,
     for _, _, owner in blocks:
         around = owner.named
         while around:
-            around.points, around = 0.0, around.up and around.up.named
+            around.points, around.size, around.linked = 0.0, 0, 0
+            around = around.up and around.up.named
     return kept
 
 
@@ -155,7 +168,7 @@ def page_blocks(page: str) -> list[tuple[str, int, Node]]:
             if opened and opened.up:
                 node = opened.up
                 links = 0 if tag == "a" or tag not in INLINE else links
-        elif tag in RAW:
+        elif tag in RAW and not (tag in ("svg", "math") and match[3].endswith("/")):
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else (len(page) if tag in ("script", "style") else at)
         elif tag not in VOID:

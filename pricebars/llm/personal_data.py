@@ -20,7 +20,7 @@ _TITLES = "Mrs?|Ms|Miss|Mister|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Г
 _NAME_WORD = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L}))+"
 _NAME = rf"(?:\p{{Lu}}\. )*{_NAME_WORD}(?: (?:\p{{Lu}}\. )*{_NAME_WORD}){{0,2}}"
 #: What stands before a name without a title: a field for it, or the formula that closes a letter.
-_FIELD = r"""(?:[Nn]ame|NAME|Nom|Nombre|Имя|Фамилия)["']?\s?[:=]\s?["']?"""
+_FIELD = r"""(?<![\p{L}\p{N}_"'.-])(?:[Nn]ame|NAME|Nom|Nombre|Имя|Фамилия)\s?:\s?"""
 _CLOSING = r"(?:[Rr]egards|[Ss]incerely|[Yy]ours|[Ff]aithfully|Cheers|Signed|Grüßen|Grüsse|Grüße|Cordialement|Atentamente|Saludos|уважением)(?:,\s{1,3}|\s?\n\s?)"
 #: Phone numbers: international ones, then national ones by their grouping.
 _PHONES = [
@@ -48,7 +48,7 @@ PATTERNS = {
     "card": r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)",
     "identity": r"(?<!\d-)\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": "|".join(_PHONES),
-    "name": rf"(?:(?:{_TITLES})\.? )+{_NAME}|(?=\p{{Lu}})(?<={_FIELD}|{_CLOSING}){_NAME}",
+    "name": rf"(?:(?:{_TITLES})\.? )+{_NAME}|(?=\p{{Lu}})(?<={_FIELD}|{_CLOSING}){_NAME}(?![\p{{L}}\p{{N}}_(/\\]|\.\p{{L}})",
 }
 #: All kinds in one pattern, tried only where no letter or digit precedes; the card's back-reference keeps its number, as no other kind has a group.
 ANY = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + ")"
@@ -62,6 +62,8 @@ FEMALE = "^(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Г-жа)$"
 MALE = "^(?:Mr|Mister|Herrn?|Monsieur|Señor|Sr|Господин|Г-н)$"
 #: Roles of a name's words; a given name is of either gender where nothing says which.
 NAMES = ("female", "male", "given", "surname")
+#: Kinds that stay as they are: titles, and long numbers without the check digit of a card, such as ISBNs or times.
+KEPT = ("title", "number")
 SYLLABLES = {
     "latin": "ba be bi bo da de di do fa fe ga ge go ha he ja jo ka ke ki ko la le li lo ma me mi mo na ne ni no pa pe ra re ri ro sa se si so ta te ti to va ve vi wa we".split(),
     "cyrillic": "ба бе би бо ва ве ви во га го да де ди до за зе зи ка ке ки ко ла ле ли ло ма ме ми мо на не ни но па пе пи по ра ре ри ро са се си со та те ти то фе фи ха хо".split(),
@@ -81,7 +83,8 @@ def _kind(entity: Column) -> Column:
     kind = F.when(F.lit(False), "")
     for name, pattern in PATTERNS.items():
         kind = kind.when(entity.rlike(f"^(?:{pattern})$"), name)
-    return kind.otherwise("name")
+    kind = kind.otherwise("name")
+    return F.when((kind == "card") & (_digit_sum(entity, 1) % 10 != 0), "number").otherwise(kind)
 
 
 def _units(entities: DataFrame) -> DataFrame:
@@ -122,6 +125,10 @@ def _drawn(key: str) -> Column:
         )
 
     characters = lambda text: F.array_join(F.transform(F.split(text, ""), other), "")
+    # After a few attempts the form is nearly used up, so it grows by a character with each further one.
+    alphabet = F.when(F.col("kind").isin("email", "secret", "key"), "abcdefghij").otherwise("0123456789")
+    longer = F.transform(F.sequence(F.lit(1), F.greatest(F.col("attempt") - 2, F.lit(1))), lambda at: F.substring(alphabet, number(at + 1000, 10) + 1, F.lit(1)))
+    more = F.when(F.col("attempt") > 2, F.array_join(longer, "")).otherwise("")
     unit = F.col("unit")
     start = F.when(F.col("kind") == "phone", F.regexp_extract(unit, PHONE_START, 0)).otherwise(F.regexp_extract(unit, KEPT_START, 0))
     rest = F.substring(unit, F.char_length(start) + 1, F.char_length(unit))
@@ -137,29 +144,44 @@ def _drawn(key: str) -> Column:
     name = F.when(unit.rlike(r"\p{IsCyrillic}"), F.concat(names["cyrillic"], F.when(F.col("kind") == "female", "на").when(F.col("kind").isin("male", "given"), "н").otherwise("ров")))
     name = name.otherwise(F.concat(names["latin"], F.when(F.col("kind") == "female", "na").when(F.col("kind").isin("male", "given"), "n").otherwise("ler")))
     return (
-        F.when(F.col("kind") == "title", unit)
+        F.when(F.col("kind").isin(*KEPT), unit)
         .when(F.col("kind").isin(*NAMES), name)
-        .when(F.col("kind") == "email", F.concat(characters(address), ending))
+        .when(F.col("kind") == "email", F.concat(more, characters(address), ending))
+        .when(F.col("kind") == "card", _with_check_digit(F.concat(characters(unit), more)))
         .when(F.col("kind") == "address", octets)
-        .otherwise(F.concat(start, characters(rest)))
+        .otherwise(F.concat(start, characters(rest), more))
     )
 
 
+def _digit_sum(number: Column, doubled: int) -> Column:
+    """The sum that check digits of cards are made for: from the right, every second digit counts twice, less 9 above 9."""
+    digits = F.split(F.reverse(F.regexp_replace(number, "[^0-9]", "")), "")
+    twice = lambda digit: 2 * digit - F.when(digit > 4, 9).otherwise(0)
+    values = F.transform(digits, lambda digit, at: F.when(at % 2 == doubled, twice(digit.try_cast("int"))).otherwise(digit.try_cast("int")))
+    return F.aggregate(values, F.lit(0), lambda total, value: total + F.coalesce(value, F.lit(0)))
+
+
+def _with_check_digit(number: Column) -> Column:
+    """A number with its last digit set so that it is a valid card number."""
+    front = F.substring(number, F.lit(1), F.char_length(number) - 1)
+    return F.concat(front, F.pmod(-_digit_sum(front, 0), F.lit(10)).cast("string"))
+
+
 def surrogates(units: DataFrame, key: str) -> DataFrame:
     """(unit, kind, surrogate) for distinct (unit, kind): no two share a surrogate, and none is a unit of the input.
 
     Each round draws for the units that are left, keeps one winner per free surrogate and leaves the
-    others to the next round. Rounds end when none is left; with surrogates drawn from a large space
-    that is after one or two.
+    others to the next round. Rounds end when none is left: mostly after one or two, and where more entities
+    share a form than it has surrogates, soon after the form begins to grow.
     """
     pending = saved(units.select("unit", "kind").distinct().withColumn("attempt", F.lit(0)), "units")
     real, done, attempt = pending.select(F.col("unit").alias("surrogate")).distinct(), None, 0
     while True:
         drawn = saved(pending.withColumn("surrogate", _drawn(key)), "drawn")
-        winners = drawn.where("kind <> 'title'").groupBy("surrogate").agg(F.min(F.struct("unit", "kind")).alias("first")).join(real, "surrogate", "left_anti")
+        winners = drawn.where(~F.col("kind").isin(*KEPT)).groupBy("surrogate").agg(F.min(F.struct("unit", "kind")).alias("first")).join(real, "surrogate", "left_anti")
         if done is not None:
             winners = winners.join(done.select("surrogate"), "surrogate", "left_anti")
-        kept = winners.select("first.unit", "first.kind", "surrogate").union(drawn.where("kind = 'title'").select("unit", "kind", "surrogate"))
+        kept = winners.select("first.unit", "first.kind", "surrogate").union(drawn.where(F.col("kind").isin(*KEPT)).select("unit", "kind", "surrogate"))
         done = saved(kept if done is None else done.union(kept), "surrogates")
         attempt += 1
         pending = pending.join(done, ["unit", "kind"], "left_anti").withColumn("attempt", F.lit(attempt))
@@ -203,7 +225,8 @@ def masked(docs: DataFrame, key: str) -> DataFrame:
     gaps = F.split("text", F.col("_pattern"), -1)
     surrogate = lambda entity: F.coalesce(F.element_at("_map", entity), F.element_at("_words", entity), F.lit(""))
     put = F.zip_with(gaps, "_found", lambda gap, entity: F.concat(gap, surrogate(entity)))
-    dirty = dirty.withColumn("text", F.array_join(put, "")).withColumn("n_replaced", F.size("_found").cast("long"))
+    changed = F.size(F.filter("_found", lambda entity: surrogate(entity) != entity)).cast("long")
+    dirty = dirty.withColumn("n_replaced", changed).withColumn("text", F.array_join(put, ""))
     return plain.unionByName(dirty.select(*plain.columns))
 
 

@@ -117,6 +117,25 @@ def test_short_neighbours_belong_to_the_article():
     assert main_text.main_text(page) == " ".join(["Title", *[text] * 20, "Short.", text, "End."])
 
 
+def test_sections_named_like_side_matter_stay():
+    text = "A paragraph, long enough to count as one, with commas, and more than a few words in it."
+    for name in ("discussion", "related-work", "share-price", "notice-period"):
+        for tag in ("article", "div"):
+            page = f'<{tag}><h1>Title</h1><p>{text}<section id="{name}"><h2>Part</h2><p>{text}</section><p>{text}</{tag}>'
+            assert main_text.main_text(page) == f"Title {text} Part {text} {text}", (name, tag)
+    links = "".join(f"<a href=x{i}>Story {i}</a> " for i in range(5))
+    comments = f'<div class="comment"><p>{text}</div>'
+    for side in (f'<div class="share-bar">{links}</div>', f'<div id="related">{links}</div>', f'<div id="discussion">{comments * 2}</div>',
+                 f'<div class="search"><form>Find <input></form>Find it</div>', f'<ul class="discussion"><li>{text}<li>{text}</ul>'):
+        assert main_text.main_text(f"<article><p>{text}</p>{side}<p>{text}</p></article>") == f"{text} {text}", side
+
+
+def test_quotes_in_unquoted_attributes_and_empty_drawings():
+    assert main_text.main_text("<article><p title=Don't>one<p>two<p title=It's>three</article>") == "one two three"
+    assert main_text.main_text("<article><p title='a>b'>one<p data-x = \"c>d\">two</article>") == "one two"
+    assert main_text.main_text("<article><p>one <svg/>two <svg><path/>x</svg>three</article>").split() == ["one", "two", "three"]
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 9), (1, "u", PAGE, 9), (None, None, None, None)], "page_id long, url string, html string, text long")
     rows = main_text.extracted(pages).collect()
@@ -132,3 +151,19 @@ def test_pipeline(spark, data_root):
         assert docs.columns[: len(columns)] == columns and 0 < docs.count() <= before, name
         before = docs.count()
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(docs.collect())
+
+
+def test_every_stage_keeps_clashing_columns(spark, odd_documents, scratch):
+    """On odd documents, all input columns keep their values, whatever their names."""
+    folder = scratch("tables")
+    spark.createDataFrame([(1, 1), (7, 0)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = odd_documents.withColumn("lang", F.lit("x"))
+    kept = [name for name in docs.columns if name != "text"]
+    before = {str(row) for row in docs.select(*kept).collect()}
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, folder)
+        assert result.columns[: len(docs.columns)] == docs.columns, name
+        rows = {str(row) for row in result.select(*kept).collect()}
+        assert rows and (rows <= before or name == "personal data"), name
+    assert result.columns[-2:] == ["mix_size", "mix_taken"]
