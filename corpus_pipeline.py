@@ -7,7 +7,7 @@ and starts the next one from there, so that a lost executor or a failed stage co
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.llm import decontamination, mixing, near_duplicates, personal_data, quality_classifier
@@ -19,15 +19,23 @@ from pricebars.sources.tables import read_table
 KEY_SETTING = "spark.pricebars.surrogateKey"
 
 
+def _set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns that no stage reads under names that none uses, and the columns that undo it."""
+    names = {name: f"kept_{at}" for at, name in enumerate(docs.columns) if name not in ("doc_id", "text", "source")}
+    return docs.withColumnsRenamed(names), [F.col(names.get(name, name)).alias(name) for name in docs.columns]
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. It learns from the table ``labels``."""
     model = quality_classifier.learned_model(docs, read_table(spark, data_dir, "labels"), fold("doc_id", quality_classifier.FOLDS) != 1)
-    return quality_classifier.scored(docs, model).where("score >= 0.5").select(*docs.columns)
+    rows, columns = _set_aside(docs)
+    return quality_classifier.scored(rows, model).where("score >= 0.5").select(*columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.one_per_class(docs)
+    rows, columns = _set_aside(docs)
+    return near_duplicates.one_per_class(rows).select(*columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,16 +46,22 @@ def unleaked_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def masked_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by surrogates; n_chars follows the new text."""
     key = spark.conf.get(KEY_SETTING, "change-this-key")
-    masked = personal_data.masked(docs, key)
+    rows, columns = _set_aside(docs)
+    masked = personal_data.masked(rows, key).select(*columns)
     return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the mix, with size (words), and taken: the words to train on, repeats counted."""
-    mix = mixing.mixed_documents(docs).where("taken > 0")
+    """The documents in the mix, with size (words), and taken: the words to train on, repeats counted.
+
+    Where the documents have columns of these names already, the new ones are called mix_size and mix_taken.
+    """
+    rows, columns = _set_aside(docs)
+    mix = mixing.mixed_documents(rows).where("taken > 0")
     mix = mix.select(F.col("doc_id").alias("mixed_id"), "fingerprint", "size", "taken")
     same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.xxhash64("text") == F.col("fingerprint"))
-    return docs.join(mix, same).select(*[docs[name] for name in docs.columns], "size", "taken")
+    added = [F.col(name).alias(f"mix_{name}" if name in docs.columns else name) for name in ("size", "taken")]
+    return rows.join(mix, same).select(*columns, *added)
 
 
 STAGES = [
