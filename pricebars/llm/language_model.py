@@ -3,8 +3,8 @@
 The model predicts each word from the two before it. The most frequent words are outcomes of their own,
 in classes; all others fall into classes by their endings, within which they share the probability by
 their counts. A softmax chooses the class and, for frequent words, a second one the word. Features are
-the last word, the one before it (a skip) and both together: once by what kind of words they are, and once
-as the very words, hashed into a large table. Gradients are summed on the executors, first over the context
+the last word, the one before it (a skip) and both together, by what kind of words they are; then the last
+word and the last two as the very words, hashed into a large table. Gradients are summed on the executors, first over the context
 counts of all learning texts, then for the table over a part of the texts at each step.
 """
 
@@ -41,7 +41,7 @@ WORDS_PER_ROW = 128
 WORD_BITS = 15
 WORD_STEPS = 4
 #: Tokens scored at once.
-BLOCK = 1 << 11
+BLOCK = 1 << 9
 #: Words whose counts are broadcast. The counts of all others are joined.
 COMMON = 300_000
 #: The end of a text; its low bits name no ending's class, as it is always a frequent word.
@@ -91,11 +91,14 @@ def _features(contexts: np.ndarray) -> np.ndarray:
 
 
 def log_probabilities(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Natural log of each class's, then of each frequent word's probability within its class: (contexts, CLASSES + FREQUENT)."""
+    """Natural log of each class's, then of each frequent word's probability within its class: (contexts, CLASSES + FREQUENT).
+
+    With the weights of the classes alone, only theirs.
+    """
     active = _features(contexts)
     logits = sum(weights[active[:, k]] for k in range(active.shape[1]))
     out = np.empty_like(logits)
-    for part, width in ((slice(0, CLASSES), CLASSES), (slice(CLASSES, None), GROUP_SIZE)):
+    for part, width in ((slice(0, CLASSES), CLASSES), (slice(CLASSES, None), GROUP_SIZE))[: 1 + (weights.shape[1] > CLASSES)]:
         each = logits[:, part].reshape(len(contexts), -1, width)
         each = each - each.max(axis=2, keepdims=True)
         out[:, part] = (each - np.log(np.exp(each).sum(axis=2, keepdims=True))).reshape(len(contexts), -1)
@@ -150,10 +153,10 @@ def fit_model(contexts: DataFrame, steps: int = STEPS) -> np.ndarray:
 
 
 def _word_rows(words: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """The rows of a word table of ``size`` (a power of two) that are active at each token: the last word, the one before it, and both. (tokens, 3)"""
+    """The rows of a word table of ``size`` (a power of two) that are active at each token: the last word, and the last two together. (tokens, 2)"""
     first, second, starts = np.roll(words, 1), np.roll(words, 2), bounds[:-1]
     first[starts] = second[starts] = second[np.minimum(starts + 1, len(words) - 1)] = 0
-    rows = np.stack([first, mixed(second) + np.uint64(1), mixed(second) + mixed(first ^ np.uint64(2))], axis=1)
+    rows = np.stack([first, mixed(second) + mixed(first ^ np.uint64(2))], axis=1)
     return (mixed(rows) >> np.uint64(40)).astype(np.int64) & (size - 1)
 
 
@@ -161,7 +164,6 @@ def class_shares(kinds: np.ndarray, table: np.ndarray, active: np.ndarray) -> np
     """Each class's probability, from its log by the kinds of the last words and the table for the words themselves."""
     shares = kinds + table[active[:, 0]]
     shares += table[active[:, 1]]
-    shares += table[active[:, 2]]
     np.exp(shares, out=shares)
     shares /= shares.sum(axis=1, keepdims=True)
     return shares
@@ -169,6 +171,7 @@ def class_shares(kinds: np.ndarray, table: np.ndarray, active: np.ndarray) -> np
 
 def fit_words(texts: DataFrame, weights: np.ndarray, frequent: HashTable, distinct: int, steps: int = WORD_STEPS) -> np.ndarray:
     """Train the table for preceding words on top of ``weights``; it grows with the number of ``distinct`` words. Every text counts in one step."""
+    weights = np.ascontiguousarray(weights[:, :CLASSES])
     shape = (1 << min(WORD_BITS, (distinct // WORDS_PER_ROW).bit_length()), CLASSES)
     table = np.zeros(shape, np.float32)
 
@@ -180,7 +183,7 @@ def fit_words(texts: DataFrame, weights: np.ndarray, frequent: HashTable, distin
                     words, bounds = _tokens(texts)
                     symbols, contexts = _symbols(words, bounds, frequent)
                     each, row = np.unique(contexts, return_inverse=True)
-                    kinds, active, classes = log_probabilities(weights, each)[:, :CLASSES], _word_rows(words, bounds, len(table)), _class_of(symbols)
+                    kinds, active, classes = log_probabilities(weights, each), _word_rows(words, bounds, len(table)), _class_of(symbols)
                     for start in range(0, len(words), BLOCK):
                         block = slice(start, start + BLOCK)
                         shares = class_shares(kinds[row[block]], table, active[block]).ravel()

@@ -23,7 +23,7 @@ def test_shuffling_rare_words_lowers_the_score(spark):
 
 def test_class_shares_equal_a_plain_softmax():
     rng = np.random.default_rng(2)
-    table, active = rng.normal(0, 1, (64, lm.CLASSES)), rng.integers(0, 64, (9, 3))
+    table, active = rng.normal(0, 1, (64, lm.CLASSES)), rng.integers(0, 64, (9, 2))
     kinds = np.log(rng.dirichlet(np.ones(lm.CLASSES), 9))
     found = lm.class_shares(kinds, table, active)
     for k in range(9):
