@@ -1,7 +1,8 @@
 """License scans: ordered signature rules over the words of a text, with built-in functions only.
 
 A text is reduced to its lower-case words; only texts with a keyword go on. There, three base phrases
-are counted, and the method's rules, a few hundred patterns over words, run where their keyword occurs. Overlapping detections
+are counted, and the method's rules, a few hundred patterns over words, run where their keyword occurs: names
+of licenses in notices and SPDX expressions, and the licenses' own wording. Overlapping detections
 are resolved by extent and priority: one that lies inside another is dropped, and of two over the same
 words the rule with the lower priority number stays.
 """
@@ -47,6 +48,17 @@ FAMILIES = [
     ("odbl", "database", "open database", ["1 0", ""]),
     ("unlicense", "unlicense", "(?:the )?unlicense", [""]),
     ("cc0", "cc0", "(?:creative commons )?cc0", ["1 0", ""]),
+    ("bsd-0-clause", "0bsd", "0bsd", [""]),
+    ("gfdl", "gfdl", "(?:gnu )?gfdl", ["1 1", "1 2", "1 3", ""]),
+    ("mpl", "mpl", "mpl", ["1 0", "1 1", "2 0", ""]),
+    ("epl", "epl", "epl", ["1 0", "2 0", ""]),
+    ("eupl", "eupl", "eupl", ["1 0", "1 1", "1 2", ""]),
+    ("cddl", "cddl", "cddl", ["1 0", "1 1", ""]),
+    ("cpl", "cpl", "cpl", ["1 0", ""]),
+    ("ofl", "ofl", "(?:sil )?ofl", ["1 0", "1 1", ""]),
+    ("bsl", "bsl", "bsl", ["1 0", ""]),
+    ("python", "psf", "psf", ["2 0", ""]),
+    ("odbl", "odbl", "odbl", ["1 0", ""]),
 ] + [
     (f"cc-{parts.replace(' ', '-')}", keyword, f"{name} {pattern}", ["1 0", "2 0", "2 5", "3 0", "4 0", ""])
     for keyword, name in (("cc", "cc"), ("creative", "creative commons"))
@@ -76,6 +88,25 @@ GENERIC = [
     ("permission", "permission", 6, 0.6, "permission is hereby granted free of charge"),
     ("redistribution", "redistribution", 6, 0.6, "redistribution and use in source and binary forms"),
 ]
+#: Wording that only one license has: label, keyword, pattern.
+WORDING = [
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsl-1.0", "permission", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "permission", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-3-clause", "endorse", "neither the names? of (?:[^ ]+ ){1,30}?may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("apache-2.0", "perpetual", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("gpl-2", "freedom", "the gnu general public license is intended to guarantee your freedom to share and change free software"),
+    ("gpl-3", "copyleft", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3", "copyleft", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("mpl-2.0", "contributor", "each contributor hereby grants you a world wide royalty free non exclusive license"),
+    ("zlib", "damages", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+]
+#: A name in an SPDX expression, as words, with the joining word that leads to the next name.
+SPDX = "spdx license identifier"
+SPDX_STEP = rf"( {SPDX}|\G(?!^))( [^ ]+(?: (?:[0-9]+|clause|only|or later|by|sa|nc|nd|exception|syscall note))*) (?:or|and|with)(?= )"
 
 
 def signature_rules() -> list[tuple[str, str, int, float, str]]:
@@ -83,12 +114,14 @@ def signature_rules() -> list[tuple[str, str, int, float, str]]:
     rules = []
     for label, keyword, name, versions in FAMILIES:
         for version in versions:
-            number = f"(?: licen[sc]e)?(?: version| ?v)? ?{version}" if version else ""
+            publisher = "(?: as published by the free software foundation(?: inc)?(?: either)?)?"
+            number = f"(?: licen[sc]e)?{publisher}(?: version| ?v)? ?{version}" if version else ""
             named = f"{label}-{version.replace(' clause', '-clause').replace(' ', '.')}" if version else label
             rules += [
                 (named, keyword, 2 * priority - bool(version), certainty, form.format(name=name, version=number))
                 for priority, certainty, form in FORMS
             ]
+    rules += [(label, keyword, 2, 1.0, pattern) for label, keyword, pattern in WORDING]
     return rules + [(label, keyword, 2 * priority, certainty, pattern) for label, keyword, priority, certainty, pattern in GENERIC]
 
 
@@ -127,6 +160,9 @@ def _detections(texts: DataFrame) -> DataFrame:
     )
     opened = F.array(*[F.struct(F.lit(keyword).alias("keyword"), F.array(*map(F.lit, words)).alias("words")) for keyword, words in gates().items()])
     single = texts.select("row", F.replace("words", F.lit("  "), F.lit(" ")).alias("words"))
+    # Each name of an SPDX expression gets the introduction of the first one, so that the rules find all of them.
+    spread = F.regexp_replace("words", SPDX_STEP, f"$1$2 {SPDX}")
+    single = single.withColumn("words", F.when(F.contains("words", F.lit(f" {SPDX} ")), spread).otherwise(F.col("words")))
     has = lambda word: F.contains(F.col("words"), F.concat(F.lit(" "), word, F.lit(" ")))
     present = F.transform(F.filter(opened, lambda gate: F.exists(gate["words"], has)), lambda gate: gate["keyword"])
     gated = single.withColumn("keyword", F.explode(present)).join(rules, "keyword")
@@ -135,11 +171,12 @@ def _detections(texts: DataFrame) -> DataFrame:
         "row", "rule", "label", "priority", "certainty",
         F.split("words", pattern, -1).alias("gap"), F.regexp_extract_all("words", pattern, 0).alias("hit"),
     ).where(F.size("hit") > 0)
-    cut = cut.select("row", "rule", "label", "priority", "certainty", F.posexplode(F.arrays_zip("gap", "hit")).alias("at", "piece"))
+    lengths = F.arrays_zip(*[F.transform(name, F.char_length).alias(name) for name in ("gap", "hit")])
+    cut = cut.select("row", "rule", "label", "priority", "certainty", F.posexplode(lengths).alias("at", "piece"))
     along = Window.partitionBy("row", "rule").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    length = F.char_length("piece.gap") + F.coalesce(F.char_length("piece.hit"), F.lit(0))
+    length = F.col("piece.gap") + F.coalesce("piece.hit", F.lit(0))
     spans = cut.withColumn("end", F.sum(length).over(along)).where("piece.hit IS NOT NULL")
-    spans = spans.withColumn("start", F.col("end") - F.char_length("piece.hit"))
+    spans = spans.withColumn("start", F.col("end") - F.col("piece.hit"))
     before = Window.partitionBy("row").orderBy("start", F.desc("end"), "priority", "rule").rowsBetween(Window.unboundedPreceding, -1)
     reach = F.coalesce(F.max("end").over(before), F.lit(-1))
     return spans.withColumn("reach", reach).where("end > reach").select("row", "label", "certainty")
