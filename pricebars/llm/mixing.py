@@ -17,31 +17,39 @@ from pricebars.sources.tables import read_table
 WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET = 1.5
 MOST_EPOCHS = 2
-#: Key ranges per source. Only the range that holds the end of the budget is sorted row by row.
-RANGES = 4096
+#: Key ranges for each doubling of the key. Only the range that holds the end of a source's budget is sorted row by
+#: row; exponential keys put at most a thousandth of a source's rows into one range, whatever their weights.
+RANGES = 256
 
 
-def source_targets(sizes: dict[str | None, int], weights=WEIGHTS, budget=BUDGET, most_epochs=MOST_EPOCHS) -> dict:
-    """Words to take from each source.
+def source_targets(sources: DataFrame, weights=WEIGHTS, budget=BUDGET, most_epochs=MOST_EPOCHS) -> DataFrame:
+    """(source, source_size, target): the words to take from each of ``sources`` (source, source_size).
 
     Sources in code point order, null last, take ``weights`` in turn and share ``budget`` times all
     words. A source whose share is above ``most_epochs`` times its size gets that; what is left is
-    shared among the others by weight, until none is above.
+    shared among the others by weight, until none is above. Each turn of this is one sum over the sources.
     """
-    order = sorted(sizes, key=lambda source: (source is None, source or ""))
-    weight = {source: weights[i % len(weights)] for i, source in enumerate(order)}
-    targets: dict = {}
-    left = budget * sum(sizes.values())
-    while free := [source for source in order if source not in targets]:
-        total = sum(weight[source] for source in free)
-        share = {source: left * weight[source] / total for source in free}
-        full = [source for source in free if share[source] > most_epochs * sizes[source]]
-        if not full:
-            return targets | share
-        for source in full:
-            targets[source] = float(most_epochs * sizes[source])
-            left -= targets[source]
-    return targets
+    # The identifier holds the sorted partition in its upper bits and the row within it in the 33 lower ones.
+    place = F.monotonically_increasing_id().alias("place")
+    ordered = saved(sources.orderBy(F.asc_nulls_last("source")).select("source", "source_size", place), "sources")
+    part = F.shiftright("place", 33).alias("part")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy(part).count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
+    number = F.col("first") + F.col("place").bitwiseAND((1 << 33) - 1)
+    weight = F.get(F.array(*[F.lit(float(each)) for each in weights]), (number % len(weights)).cast("int"))
+    weighted = saved(ordered.withColumn("part", part).join(parts, "part").select("source", "source_size", weight.alias("weight")), "sources")
+
+    most = (most_epochs * F.col("source_size")).cast("double")
+    total, free = weighted.agg(F.sum("source_size"), F.sum("weight")).first()
+    left, n_full = budget * (total or 0), 0
+    while True:
+        share = F.lit(left) * F.col("weight") / F.lit(free or 1.0)
+        full = share > most
+        known = n_full
+        n_full, given, free = weighted.agg(F.count_if(full), F.sum(F.when(full, most)), F.sum(F.when(~full, F.col("weight")))).first()
+        if n_full == known or not free:
+            return weighted.select("source", "source_size", F.least(share, most).alias("target"))
+        left = budget * total - given
 
 
 def quality_weight() -> Column:
@@ -61,8 +69,8 @@ def mixed_documents(docs: DataFrame, weight: Column | None = None, seed: int = 1
     ``weight`` is a column of quality weights in (0, 1] over (text, size).
 
     One scan measures the texts. Sizes are summed by source and key range, so only the one range per
-    source in which its budget ends is sorted; texts aren't shuffled. The list of sources, a setting
-    of the mix, passes through the driver.
+    source in which its budget ends is sorted; texts aren't shuffled. Sources may be many: their targets
+    are worked out in Spark.
     """
     sized = docs.select(
         "doc_id",
@@ -71,33 +79,29 @@ def mixed_documents(docs: DataFrame, weight: Column | None = None, seed: int = 1
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
     )
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = saved(
-        sized.select(
-            "doc_id",
-            "source",
-            "size",
-            F.xxhash64("text").alias("fingerprint"),
-            (-F.log(uniform) / (quality_weight() if weight is None else weight)).alias("key"),
+    drawn = sized.select(
+        "doc_id",
+        "source",
+        "size",
+        F.xxhash64("text").alias("fingerprint"),
+        (-F.log(uniform) / (quality_weight() if weight is None else weight)).alias("key"),
+    )
+    keyed = saved(drawn.withColumn("range", F.floor(F.log2("key") * RANGES).cast("int")), "keys")
+
+    ranges = saved(keyed.groupBy("source", "range").agg(F.sum("size").alias("size")), "ranges")
+    targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size"))).withColumnRenamed("source", "planned")
+    along = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+    filled = ranges.withColumn("filled", F.sum("size").over(along)).join(targets, F.col("source").eqNullSafe(F.col("planned")))
+    rest = F.expr("CASE WHEN source_size > 0 THEN floor(target) % source_size ELSE 0 END")
+    last = F.min(F.when(F.col("filled") > rest, F.struct("range", (rest - F.col("filled") + F.col("size")).alias("room"))))
+    plans = saved(
+        filled.groupBy("planned", "source_size", "target").agg(last.alias("last")).select(
+            "planned", "source_size", "target",
+            F.expr("CASE WHEN source_size > 0 THEN floor(target) div source_size ELSE 0 END").alias("epochs"),
+            F.coalesce("last.room", F.lit(0)).alias("room"),
+            F.coalesce("last.range", F.lit((1 << 31) - 1)).alias("end"),
         ),
-        "keys",
-    ).withColumn("range", F.least(F.floor((1 - F.exp(-F.col("key"))) * RANGES), F.lit(RANGES - 1)).cast("int"))
-
-    by_source: dict = {}
-    parts = F.sort_array(F.collect_list(F.struct("range", "size"))).alias("parts")
-    for row in keyed.groupBy("source", "range").agg(F.sum("size").alias("size")).groupBy("source").agg(parts).toLocalIterator():
-        by_source[row.source] = [(part["range"], part["size"]) for part in row.parts]
-    sizes = {source: sum(size for _, size in parts) for source, parts in by_source.items()}
-    plan = []
-    for source, target in source_targets(sizes).items():
-        epochs = int(target // sizes[source]) if sizes[source] else 0
-        left, end, before = int(target) - epochs * sizes[source], -1, 0
-        for end, size in by_source[source]:
-            if before + size > left:
-                break
-            before += size
-        plan.append((source, sizes[source], target, epochs, left - before, end))
-    plans = docs.sparkSession.createDataFrame(
-        plan, "planned string, source_size long, target double, epochs long, room long, end int"
+        "plans",
     )
     planned = keyed.join(plans, F.col("source").eqNullSafe(F.col("planned")))
     whole = planned.where("range <> end").withColumn("part", F.when(F.col("range") < F.col("end"), F.col("size")).otherwise(0))
