@@ -78,16 +78,23 @@ def rule_failure() -> Column:
 def host_shares(measures: DataFrame) -> DataFrame:
     """(source, n_docs, failure_share) of every host, shrunk by an empirical beta prior.
 
-    The prior's mean and strength come from the mean and variance of the hosts' raw shares (method of
-    moments). With one host, or hosts that hardly differ, the prior is as strong as an average host.
+    The prior is fitted by moments: its mean is the share of all documents that fail, and its strength
+    follows from how far the hosts differ beyond what chance gives hosts of their sizes. With one host,
+    or hosts that hardly differ, the prior is as strong as an average host.
     """
     hosts = measures.where("source IS NOT NULL").groupBy("source").agg(
         F.count("*").alias("n_docs"), F.sum(rule_failure().cast("long")).alias("n_failed")
     )
-    share = F.col("n_failed") / F.col("n_docs")
-    mean, spread, size = hosts.agg(F.avg(share), F.var_pop(share), F.avg("n_docs")).first()
-    mean, spread, size = mean or 0.0, spread or 0.0, size or 1.0
-    strength = min(size, max(2.0, mean * (1 - mean) / spread - 1)) if spread > 0 else size
+    docs, failed = F.col("n_docs").cast("double"), F.col("n_failed").cast("double")
+    n_hosts, total, n_failed, squares, ratios = hosts.agg(
+        F.count("*"), F.sum(docs), F.sum(failed), F.sum(docs * docs), F.sum(failed * failed / docs)
+    ).first()
+    total = total or 1.0
+    mean, size = (n_failed or 0.0) / total, total / max(1, n_hosts)
+    chance, between = mean * (1 - mean), (ratios or 0.0) - total * mean**2
+    scale = chance * (total - (squares or 0.0) / total - (n_hosts - 1))
+    alike = (between - chance * (n_hosts - 1)) / scale if scale > 0 else 0.0
+    strength = min(size, max(2.0, 1 / alike - 1)) if alike > 0 else size
     return hosts.select(
         "source", "n_docs", ((F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)).alias("failure_share")
     )
@@ -98,15 +105,15 @@ def judged(docs: DataFrame) -> DataFrame:
 
     base_failed marks texts under 50 words or with over half of their words in repeated three-word
     windows. kept is false for texts that fail any rule and for all texts of a blocked host. A null
-    source is no host: only the text counts. Empty and null texts fail.
+    source is no host: only the text counts. Empty and null texts fail. failure_share is that of
+    the text's host where it is blocked, else null: only the blocked hosts, which are few, are joined.
     """
     measures = saved(measured(docs), "measures")
-    shares = host_shares(measures).select("source", "failure_share")
-    blocked = F.coalesce(F.col("failure_share"), F.lit(0.0)) > BLOCKED_SHARE
-    return measures.join(shares, "source", "left").select(
+    blocked = saved(host_shares(measures).where(F.col("failure_share") > BLOCKED_SHARE).drop("n_docs"), "blocked")
+    return measures.join(blocked, "source", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failure().alias("base_failed"),
-        (~rule_failure() & ~blocked).alias("kept"),
+        (~rule_failure() & F.col("failure_share").isNull()).alias("kept"),
         "failure_share",
     )
 
