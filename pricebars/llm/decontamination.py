@@ -5,6 +5,7 @@ share of the item's shingles that the document contains. So each item is looked
 shingles; how many depends on its size class, and an item with no more shingles than that is looked up
 by all of them. Documents that hold one of them are compared with the item's whole shingle set. The
 items are the small side: they are broadcast in blocks of bounded size, and no document is shuffled.
+An item too short for a shingle is looked up as a run of its own number of words.
 """
 
 from __future__ import annotations
@@ -39,10 +40,14 @@ def lookups(size: int, threshold: float) -> int:
 class Items:
     """A block of benchmark items with their shingle sets and the least shingles that find them."""
 
-    def __init__(self, ids: list, sets: list[np.ndarray], threshold: float):
+    def __init__(self, ids: list, sets: list[np.ndarray], words: list[int], threshold: float):
         self.ids, self.sets, self.threshold = ids, sets, threshold
+        lengths = np.array(words)
+        self.short = {width: self._lookup(np.flatnonzero(lengths == width)) for width in range(1, WIDTH) if width in words}
         keys, owners = [], []
         for i, each in enumerate(sets):
+            if words[i] < WIDTH:
+                continue
             for k in range(lookups(len(each), threshold)):
                 order = mixed(each * np.uint64(2 * k + 1) + np.uint64(k)) if len(each) > lookups(len(each), threshold) else np.roll(each, k)
                 keys.append(each[np.argmin(order)] if len(each) > lookups(len(each), threshold) else each[k])
@@ -52,9 +57,29 @@ class Items:
         self.starts = np.searchsorted(np.array(keys, np.uint64)[order], self.table.keys)
         self.owners = np.array(owners, np.int64)[order]
 
-    def found(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
-        """(text, item, shared shingles) for every text that contains enough of an item."""
+    def _lookup(self, items: np.ndarray) -> tuple[HashTable, list[np.ndarray]]:
+        """The hashes of short items, and the items that have each."""
+        keys = np.array([self.sets[i][0] for i in items], np.uint64)
+        table = HashTable(keys)
+        return table, [items[keys == key] for key in table.keys]
+
+    def _short_found(self, hashes: np.ndarray, bounds: np.ndarray, whole: bool) -> Iterator[tuple[int, int, int]]:
+        """(text, item, 1) for every text that holds an item's words in a row, or with ``whole`` nothing else."""
+        for width, (table, items) in self.short.items():
+            runs, cuts = shingles(hashes, bounds, width)
+            places, numbers = table.find(runs)
+            owners = np.searchsorted(cuts, places, "right") - 1
+            fits = np.diff(bounds)[owners] == width if whole else np.diff(bounds)[owners] >= width
+            for text, key in np.unique(np.stack([owners[fits], numbers[fits]], axis=1), axis=0).tolist():
+                yield from ((text, item, 1) for item in items[key].tolist())
+
+    def found(self, texts: list[bytes], short_whole: bool = False) -> Iterator[tuple[int, int, int]]:
+        """(text, item, shared shingles) for every text that contains enough of an item.
+
+        With ``short_whole`` an item too short for a shingle must be the whole text.
+        """
         hashes, bounds, _ = hash_words(texts, IGNORED)
+        yield from self._short_found(hashes, bounds, short_whole)
         each, cuts = shingles(hashes, bounds, WIDTH)
         places, numbers = self.table.find(each)
         pairs = np.unique((np.searchsorted(cuts, places, "right") - 1) * len(self.table.keys) + numbers)
@@ -71,25 +96,26 @@ class Items:
 
 
 def _item_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(item_id, text) to (item_id, shingles), without items that have no word."""
+    """(item_id, text) to (item_id, words, shingles), without items that have no word."""
     for batch in batches:
         for item, text in zip(batch.column(0), batch.column(1).cast(pa.large_binary()).to_pylist(), strict=True):
             hashes, bounds, _ = hash_words([text or b""], IGNORED)
             each = np.unique(shingles(hashes, bounds, WIDTH)[0]).view(np.int64)
             if len(each):
-                yield pa.record_batch([pa.array([item.as_py()], item.type), pa.array([each.tolist()], pa.list_(pa.int64()))], ["item_id", "shingles"])
+                columns = [pa.array([item.as_py()], item.type), pa.array([len(hashes)]), pa.array([each.tolist()], pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, ["item_id", "words", "shingles"])
 
 
 def item_blocks(items: DataFrame, threshold: float = THRESHOLD) -> Iterator[Items]:
     """The items (item_id, text) in blocks of about BLOCK_SHINGLES shingles, one in memory at a time."""
     kind = items.schema["item_id"].dataType.simpleString()
-    sets = saved(items.select("item_id", "text").mapInArrow(_item_sets, f"item_id {kind}, shingles array<long>"), "items")
+    sets = saved(items.select("item_id", "text").mapInArrow(_item_sets, f"item_id {kind}, words long, shingles array<long>"), "items")
     blocks = math.ceil((sets.selectExpr("sum(size(shingles))").first()[0] or 0) / BLOCK_SHINGLES)
     for block in range(blocks):
         rows = sets.where(f"pmod(hash(shingles), {blocks}) = {block}").toArrow()
         if len(rows):
             values = [np.array(each, np.int64).view(np.uint64) for each in rows.column("shingles").to_pylist()]
-            yield Items(rows.column("item_id").to_pylist(), values, threshold)
+            yield Items(rows.column("item_id").to_pylist(), values, rows.column("words").to_pylist(), threshold)
 
 
 def contained_items(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -97,8 +123,8 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = THRESH
 
     Returns (doc_id, item_id, n_shared, n_shingles, containment) where a document holds at least
     ``threshold`` of an item's distinct five-word shingles. Case (A-Z) and sentence marks don't matter.
-    An item with fewer words is found only in a document of exactly these words. Null and word-free
-    texts contain nothing and aren't found. Repeated rows give repeated results.
+    An item with fewer words is found wherever these words stand in a row, and counts as one shingle.
+    Null and word-free texts contain nothing and aren't found. Repeated rows give repeated results.
     """
     schema = T.StructType(
         [
@@ -139,7 +165,10 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = THRESH
 
 
 def without_items(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the rows whose text contains any of the items; columns stay as they are."""
+    """``docs`` without the rows whose text contains any of the items; columns stay as they are.
+
+    An item of one to four words is often a common phrase: it removes only texts that consist of it.
+    """
     at = docs.columns.index("text")
 
     def clean(block: Items):
@@ -147,7 +176,7 @@ def without_items(docs: DataFrame, items: DataFrame, threshold: float = THRESHOL
             for batch in batches:
                 keep, done = np.ones(batch.num_rows, bool), 0
                 for texts in text_slices(batch.column(at)):
-                    keep[[done + text for text, _, _ in block.found(texts)]] = False
+                    keep[[done + text for text, _, _ in block.found(texts, short_whole=True)]] = False
                     done += len(texts)
                 yield batch.filter(pa.array(keep))
 

@@ -27,7 +27,7 @@ from pricebars.sources.tables import read_table
 
 WIDTH = 5
 THRESHOLD = 0.8
-TARGET_RECALL = 0.99
+TARGET_RECALL = 0.999
 MOST_HASHES = 256
 #: Shingles that one task compares at once.
 BLOCK_SHINGLES = 1_000_000

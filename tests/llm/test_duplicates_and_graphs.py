@@ -81,9 +81,10 @@ def test_odd_documents(spark, odd_documents):
 
 
 def test_band_shape_reaches_the_target_recall():
-    bands, rows = near_duplicates.choose_bands(0.8, 0.99)
-    assert bands * rows <= near_duplicates.MOST_HASHES
-    assert 1 - (1 - 0.8**rows) ** bands >= 0.99
+    for recall in (0.99, near_duplicates.TARGET_RECALL):
+        bands, rows = near_duplicates.choose_bands(0.8, recall)
+        assert bands * rows <= near_duplicates.MOST_HASHES
+        assert 1 - (1 - 0.8**rows) ** bands >= recall
 
 
 def test_components_of_random_graphs(spark):
@@ -108,20 +109,19 @@ def test_components_of_random_graphs(spark):
 def test_leaks_match_brute_force(spark, odd_documents, monkeypatch):
     draw = random.Random(3)
     sentence = lambda n: [f"w{draw.randrange(500)}" for _ in range(n)]
-    items = [sentence(draw.randrange(3, 60)) for _ in range(40)]
+    items = [sentence(draw.randrange(1, 60)) for _ in range(40)] + [["w1"], ["w2", "w3"], ["w2", "w3"], ["w4"] * 3]
     docs = []
     for _ in range(60):
         item = list(draw.choice(items))
         if draw.random() < 0.5:
             item[len(item) // 2] = "changed"
         docs.append(" ".join(sentence(draw.randrange(400)) + item + sentence(draw.randrange(400))))
-    docs += [" ".join(items[0]), None, ""]
+    docs += [" ".join(items[0]), None, "", "W2, w3.", "w3 w2 w3 w2", "w4 w4", "w4 w4 w4 w4"]
+    share = lambda doc, item, width: len(shingle_set(item, width) & shingle_set(doc, width)) / len(shingle_set(item, width))
     expected = {
-        (i, k)
-        for i, doc in enumerate(docs)
-        for k, item in enumerate(items)
-        if len(shingle_set(" ".join(item)) & shingle_set(doc)) >= 0.8 * len(shingle_set(" ".join(item)))
+        (i, k) for i, doc in enumerate(docs) for k, item in enumerate(items) if share(doc, " ".join(item), min(5, len(item))) >= 0.8
     }
+    leaked = {i for i, k in expected if len(items[k]) >= 5 or shingle_set(docs[i]) == {tuple(items[k])}}
     table = spark.createDataFrame([(i, doc) for i, doc in enumerate(docs)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)] + [(98, None), (99, "")], "item_id long, text string")
     for block in (1_000_000, 300):
@@ -129,7 +129,7 @@ def test_leaks_match_brute_force(spark, odd_documents, monkeypatch):
         found = decontamination.contained_items(table, benchmark).collect()
         assert {(row.doc_id, row.item_id) for row in found} == expected
     clean = {row.doc_id for row in decontamination.without_items(table, benchmark).collect()}
-    assert clean == set(range(len(docs))) - {i for i, _ in expected}
+    assert clean == set(range(len(docs))) - leaked
     assert decontamination.contained_items(odd_documents, benchmark).count() == 0
     assert decontamination.contained_items(table, benchmark.limit(0)).count() == 0
     assert decontamination.without_items(odd_documents, benchmark).count() == odd_documents.count()
