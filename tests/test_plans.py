@@ -29,6 +29,12 @@ def test_flagship_one_exchange_no_join(spark, sf001):
     assert "PushedFilters: [IsNotNull(symbol)" in plan
 
 
+def test_pairs_of_a_month_are_made_one_start_at_a_time(spark, sf001):
+    # A generator over another one's rows holds all pairs of a month in memory.
+    plan = physical(bars.month_boundary_pairs(spark, sf001))
+    assert plan.count("Generate explode") == 1
+
+
 def test_one_per_month_is_partial_aggregation(spark, sf001):
     plan = physical(bars.run_monthly_profit_one(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
