@@ -11,11 +11,13 @@ from ..sources.tables import stream_table
 from ..streaming.bars import current_profits, start_profit_updates
 
 BARS_TABLE = "price_bars"
+# Every batch costs a round of state store commits, however few bars it brings, so batches are cut by size.
+BATCH_BYTES = 256 << 20
 
 
-def bar_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The parsed bars of the data folder as a stream, in batches of ``files_per_batch`` files."""
-    stream = stream_table(spark, data_dir, BARS_TABLE, maxFilesPerTrigger=files_per_batch)
+def bar_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The parsed bars of the data folder as a stream, in batches of whole files of about ``batch_bytes``."""
+    stream = stream_table(spark, data_dir, BARS_TABLE, maxBytesPerTrigger=batch_bytes)
     return uppercase_columns(stream).withColumnRenamed(SYMBOL, COMPANY)
 
 
