@@ -31,6 +31,8 @@ from .landing import _COMPLETE, _lines_cte
 from .requests import _REPLAYED_CTE
 
 TOPIC_TABLE = "topic_messages"
+# Every task of a batch reports its state store to Spark's driver, however few records it saw, so batches are cut by size.
+WATCH_BATCH_BYTES = 32 << 20
 
 
 def topic_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -115,14 +117,15 @@ def stop_after_first_batch(query, timeout_s: float = 300.0) -> None:
     query.stop()
 
 
-def silent_feeds(spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def silent_feeds(spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None,
+                 batch_bytes: int = WATCH_BATCH_BYTES) -> DataFrame:
     """Companies whose topic has brought no bars for a week, by the topics' own clock: COMPANY, LAST_BAR_AT.
 
-    Watches the topic one part file per batch, so reports are made and withdrawn while it runs. With the
-    same ``path`` and ``checkpoint`` it goes on where it stopped.
+    Watches the topic in batches of whole files of about ``batch_bytes``, so reports are made and withdrawn
+    while it runs. With the same ``path`` and ``checkpoint`` it goes on where it stopped.
     """
     path = path or fresh_path(spark, "feeds")
-    stream = topic_stream(spark, data_dir, maxFilesPerTrigger=1)
+    stream = topic_stream(spark, data_dir, maxBytesPerTrigger=batch_bytes)
     start_feed_watch(stream, path, checkpoint or fresh_path(spark, "feeds-state")).awaitTermination()
     return silent_companies(spark, path)
 

@@ -3,8 +3,11 @@
 import datetime as dt
 
 from pricebars.plans.live_profit import streamed_monthly_profit
+from pricebars.plans.topics import silent_feeds
+from pricebars.streaming.feeds import report_log
 
 BARS = "symbol string, run_ts bigint, time timestamp_ntz, open float, high float, low float, close float, volume int"
+RECORDS = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestamp_type int"
 
 
 def _bars(spark, folder, files=4):
@@ -19,3 +22,13 @@ def test_small_bar_files_share_a_batch(spark, scratch):
     _bars(spark, folder)
     assert [row.PROFIT for row in streamed_monthly_profit(spark, folder, table).collect()] == [300.0]
     assert spark.read.parquet(table).select("BATCH_ID").distinct().count() == 1
+
+
+def test_small_topic_files_share_a_batch(spark, scratch):
+    folder, path = scratch("tables"), scratch("feeds")
+    for i, day in enumerate((1, 2, 20, 28)):
+        row = (f"T{i}", 0, i, b"1", b"{}", dt.datetime(2023, 1, day, tzinfo=dt.timezone.utc), 0)
+        spark.createDataFrame([row], RECORDS).coalesce(1).write.mode("append").parquet(f"{folder}/topic_messages.parquet")
+    assert {row.COMPANY for row in silent_feeds(spark, folder, path).collect()} == {"T0", "T1", "T2"}
+    assert spark.read.parquet(f"{path}/feeds").count() == 4
+    assert {row.BATCH_ID for row in report_log(spark, path).collect()} == {0}
