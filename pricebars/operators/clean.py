@@ -8,7 +8,7 @@ Nothing else is removed: zero prices, odd times and revised bars stay.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DatetimeType, DoubleType, FloatType, IntegralType, StringType
 
 
 def complete_row(df: DataFrame) -> Column:
@@ -28,8 +28,14 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row; NULLs equal NULLs and NaNs equal NaNs."""
-    return df.distinct()
+    """One row per distinct row; NULLs equal NULLs and NaNs equal NaNs.
+
+    Bars hardly ever repeat, so gathering distinct rows before the shuffle would fill a task's memory with
+    nearly all the rows that it scans. They are shuffled first, by the columns that aren't floating-point
+    (equal floats may differ in their bits); a task then holds the rows of one shuffle partition.
+    """
+    exact = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, (StringType, IntegralType, DatetimeType))]
+    return (df.repartition(*exact) if exact else df).distinct()
 
 
 def clean_bars(df: DataFrame) -> DataFrame:

@@ -73,3 +73,9 @@ def test_bucketed_bars_need_no_shuffle(spark, sf001, scratch):
     plain = monthly_profit(as_run_series(uppercase_columns(bars)))
     key = [F.col(c) for c in plain.columns]
     assert bucketed.sort(*key).collect() == plain.sort(*key).collect()
+
+
+def test_bars_are_shuffled_before_distinct_rows_are_gathered(spark, sf001):
+    plan = physical(bars.cleaned_bars(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
