@@ -98,20 +98,18 @@ def land_records(spark: SparkSession, data_dir: str, run_ts: int | None = None,
 
 
 def stop_after_first_batch(query, timeout_s: float = 300.0) -> None:
-    """Stop a running stream between batches, once a batch with records has committed.
+    """Stop a running stream as soon as a batch with records has committed.
 
     A stream that has nothing to read counts as done after two triggers in a
     row found no records (a file source may report one empty trigger while it
-    starts). Waiting for the trigger to go idle means the stop never
-    interrupts a batch in flight; after ``timeout_s`` it stops regardless,
-    which is safe too.
+    starts). Where batches outlast the trigger's interval, the next one has
+    begun by then; it is broken off, and the next start runs it again. After
+    ``timeout_s`` the stream stops regardless, which is safe too.
     """
     deadline = time.monotonic() + timeout_s
     while query.isActive and time.monotonic() < deadline:
         rows = [p["numInputRows"] for p in query.recentProgress]
-        landed = any(n > 0 for n in rows)
-        caught_up = len(rows) >= 2 and rows[-1] == 0 and rows[-2] == 0
-        if (landed or caught_up) and not query.status["isTriggerActive"]:
+        if any(n > 0 for n in rows) or rows[-2:] == [0, 0]:
             break
         time.sleep(0.05)
     query.stop()

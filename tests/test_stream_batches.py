@@ -1,10 +1,13 @@
 """How streams are cut into batches. All bars and records are made up for the tests."""
 
 import datetime as dt
+import time
 
+from pricebars.plans.ingest import topic_log_stream
 from pricebars.plans.live_profit import streamed_monthly_profit
-from pricebars.plans.topics import silent_feeds
+from pricebars.plans.topics import silent_feeds, stop_after_first_batch
 from pricebars.streaming.feeds import report_log
+from pricebars.streaming.landing import start_run_landing
 
 BARS = "symbol string, run_ts bigint, time timestamp_ntz, open float, high float, low float, close float, volume int"
 RECORDS = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestamp_type int"
@@ -32,3 +35,29 @@ def test_small_topic_files_share_a_batch(spark, scratch):
     assert {row.COMPANY for row in silent_feeds(spark, folder, path).collect()} == {"T0", "T1", "T2"}
     assert spark.read.parquet(f"{path}/feeds").count() == 4
     assert {row.BATCH_ID for row in report_log(spark, path).collect()} == {0}
+
+
+def _topic_file(spark, folder, runs):
+    """One part file of a topic log, with a record for each run."""
+    rows = [("AA", b"1", b"text", dt.datetime(2023, 1, 1), [("run_ts", str(run).encode())]) for run in runs]
+    schema = "topic string, key binary, value binary, timestamp timestamp, headers array<struct<key:string,value:binary>>"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_a_stream_stops_after_one_batch_though_the_next_has_begun(spark, scratch):
+    log = scratch("topic-log")
+    for run in range(5):
+        _topic_file(spark, log, [run])
+    # Every batch outlasts the trigger's interval, so the stream is never idle while files are left.
+    writer = topic_log_stream(spark, log, files_per_batch=1).writeStream.foreachBatch(lambda batch, number: time.sleep(1) or batch.count())
+    query = writer.option("checkpointLocation", scratch("offsets")).trigger(processingTime="100 milliseconds").start()
+    stop_after_first_batch(query, 60)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [1]
+
+
+def test_one_large_topic_file_is_landed_by_many_tasks(spark, scratch):
+    log, root = scratch("topic-log"), scratch("landing")
+    _topic_file(spark, log, range(40))
+    start_run_landing(topic_log_stream(spark, log), root, scratch("offsets")).awaitTermination()
+    names = [row[0] for row in spark.read.text(root, wholetext=True).select("_metadata.file_name").collect()]
+    assert len(names) == 40 and len({name.split("-")[1] for name in names}) > 1
