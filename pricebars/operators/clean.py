@@ -10,6 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, DoubleType, FloatType, IntegralType, StringType
 
+from ..session import input_bytes
+
+# A task that gathers distinct bars holds some 25 times the bytes that they take in a Parquet file.
+TASK_BYTES = 8 << 20
+# More shuffle partitions than this are for the session to ask for.
+MOST_PARTITIONS = 10_000
+
 
 def complete_row(df: DataFrame) -> Column:
     """True when no column is NULL and no floating-point column is NaN."""
@@ -32,10 +39,16 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
     Bars hardly ever repeat, so gathering distinct rows before the shuffle would fill a task's memory with
     nearly all the rows that it scans. They are shuffled first, by the columns that aren't floating-point
-    (equal floats may differ in their bits); a task then holds the rows of one shuffle partition.
+    (equal floats may differ in their bits); a task then holds the rows of one shuffle partition. Where the
+    session's number of partitions is too small for the table, there is one for every ``TASK_BYTES`` of it.
     """
     exact = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, (StringType, IntegralType, DatetimeType))]
-    return (df.repartition(*exact) if exact else df).distinct()
+    if not exact:
+        return df.distinct()
+    partitions = min(-(-input_bytes(df) // TASK_BYTES), MOST_PARTITIONS)
+    if partitions > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(partitions, *exact).distinct()
+    return df.repartition(*exact).distinct()
 
 
 def clean_bars(df: DataFrame) -> DataFrame:

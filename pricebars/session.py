@@ -52,6 +52,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """Size of the tables that a frame is made from, as Spark estimates it; runs nothing.
+
+    Tables without an estimate, such as rows handed over by the caller or a stream, count as empty.
+    """
+    if frame.isStreaming:
+        return 0
+    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [tables.apply(i).stats().sizeInBytes() for i in range(tables.size())]
+    # Spark gives the largest long where it knows nothing.
+    return sum(size for size in sizes if size < 1 << 62)
+
+
 _FINISHED = "_finished"
 
 

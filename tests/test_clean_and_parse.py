@@ -10,6 +10,7 @@ from pricebars.functions.calendar import with_calendar
 from pricebars.operators.clean import clean_bars, distinct_rows, drop_incomplete_rows
 from pricebars.operators.columns import tag_company, uppercase_columns
 from pricebars.operators.profit import monthly_profit
+from pricebars.plans import bars
 from pricebars.sources.landed import file_lines, parse_files, run_counts
 
 # A made-up payload with the defects real answers show: header, repeats written
@@ -166,3 +167,27 @@ def test_union_all_keeps_repeats_by_position(spark):
     b = spark.createDataFrame([(2, "path_2")], "n int, p string")
     assert sorted(map(tuple, union_all([a, b]).collect())) == [(1, "path_1"), (2, "path_2")]
     assert union_all([a, a]).count() == 2
+
+
+def _largest_share(spark, job, folder):
+    """The largest part of a job's rows that one task holds, where the session has a single shuffle partition."""
+    # Bars made up for the test; random prices take about as much of a file as in memory.
+    rows = spark.range(600_000).select(
+        F.concat(F.lit("S"), F.col("id") % 50).alias("symbol"), F.lit(1).cast("bigint").alias("run_ts"),
+        F.timestamp_seconds(F.col("id") * 60).cast("timestamp_ntz").alias("time"),
+        *[(F.rand(seed) - 0.2).cast("float").alias(name) for seed, name in enumerate(("open", "high", "low", "close"))],
+        (F.rand(4) * 1e9).cast("int").alias("volume"),
+    )
+    rows.write.parquet(f"{folder}/price_bars.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        held = [row["count"] for row in job(spark, folder).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    return max(held) / sum(held)
+
+
+@pytest.mark.parametrize("job", [bars.distinct_bars])
+def test_a_large_table_is_made_distinct_in_several_tasks(spark, scratch, job):
+    assert _largest_share(spark, job, scratch("tables")) < 0.6
