@@ -10,7 +10,7 @@ from pricebars.functions.calendar import with_calendar
 from pricebars.operators.clean import clean_bars, distinct_rows, drop_incomplete_rows
 from pricebars.operators.columns import tag_company, uppercase_columns
 from pricebars.operators.profit import monthly_profit
-from pricebars.plans import bars
+from pricebars.plans import bars, quality
 from pricebars.sources.landed import file_lines, parse_files, run_counts
 
 # A made-up payload with the defects real answers show: header, repeats written
@@ -188,6 +188,6 @@ def _largest_share(spark, job, folder):
     return max(held) / sum(held)
 
 
-@pytest.mark.parametrize("job", [bars.distinct_bars])
+@pytest.mark.parametrize("job", [bars.distinct_bars, quality.inconsistent_bars])
 def test_a_large_table_is_made_distinct_in_several_tasks(spark, scratch, job):
     assert _largest_share(spark, job, scratch("tables")) < 0.6
