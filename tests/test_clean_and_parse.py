@@ -188,6 +188,6 @@ def _largest_share(spark, job, folder):
     return max(held) / sum(held)
 
 
-@pytest.mark.parametrize("job", [bars.distinct_bars, quality.inconsistent_bars])
+@pytest.mark.parametrize("job", [bars.distinct_bars, quality.inconsistent_bars, bars.projected_prices])
 def test_a_large_table_is_made_distinct_in_several_tasks(spark, scratch, job):
     assert _largest_share(spark, job, scratch("tables")) < 0.6
