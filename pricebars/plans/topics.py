@@ -112,6 +112,8 @@ def stop_after_first_batch(query, timeout_s: float = 300.0) -> None:
         if any(n > 0 for n in rows) or rows[-2:] == [0, 0]:
             break
         time.sleep(0.05)
+    # A stop cancels the jobs that run now; a batch between two of its jobs would go on to its end.
+    SparkSession.active()._jsc.sc().cancelJobGroupAndFutureJobs(str(query.runId))
     query.stop()
 
 
