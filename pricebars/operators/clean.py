@@ -39,16 +39,19 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
     Bars hardly ever repeat, so gathering distinct rows before the shuffle would fill a task's memory with
     nearly all the rows that it scans. They are shuffled first, by the columns that aren't floating-point
-    (equal floats may differ in their bits); a task then holds the rows of one shuffle partition. Where the
-    session's number of partitions is too small for the table, there is one for every ``TASK_BYTES`` of it.
+    (equal floats may differ in their bits); a task then holds the rows of one shuffle partition. A table of
+    more than ``TASK_BYTES`` gets one for every so many bytes, and enough to keep all cores busy. Their number
+    is given, as adaptive execution would otherwise merge them into ones that grow with the table.
     """
     exact = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, (StringType, IntegralType, DatetimeType))]
     if not exact:
         return df.distinct()
     partitions = min(-(-input_bytes(df) // TASK_BYTES), MOST_PARTITIONS)
-    if partitions > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartition(partitions, *exact).distinct()
-    return df.repartition(*exact).distinct()
+    if partitions <= 1:
+        return df.repartition(*exact).distinct()
+    spark = df.sparkSession
+    busy = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(max(partitions, busy), *exact).distinct()
 
 
 def clean_bars(df: DataFrame) -> DataFrame:

@@ -169,8 +169,13 @@ def test_union_all_keeps_repeats_by_position(spark):
     assert union_all([a, a]).count() == 2
 
 
-def _largest_share(spark, job, folder):
-    """The largest part of a job's rows that one task holds, where the session has a single shuffle partition."""
+ONE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
+# Adaptive execution merges shuffle partitions up to a size that this table doesn't reach.
+MERGED_PARTITIONS = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+
+
+def _largest_share(spark, job, folder, settings=ONE_PARTITION):
+    """The largest part of a job's rows that one task holds under these session settings."""
     # Bars made up for the test; random prices take about as much of a file as in memory.
     rows = spark.range(600_000).select(
         F.concat(F.lit("S"), F.col("id") % 50).alias("symbol"), F.lit(1).cast("bigint").alias("run_ts"),
@@ -179,15 +184,22 @@ def _largest_share(spark, job, folder):
         (F.rand(4) * 1e9).cast("int").alias("volume"),
     )
     rows.write.parquet(f"{folder}/price_bars.parquet")
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         held = [row["count"] for row in job(spark, folder).groupBy(F.spark_partition_id()).count().collect()]
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return max(held) / sum(held)
 
 
 @pytest.mark.parametrize("job", [bars.distinct_bars, quality.inconsistent_bars, bars.projected_prices])
 def test_a_large_table_is_made_distinct_in_several_tasks(spark, scratch, job):
     assert _largest_share(spark, job, scratch("tables")) < 0.6
+
+
+@pytest.mark.parametrize("job", [quality.inconsistent_bars])
+def test_partitions_of_a_large_table_are_not_merged(spark, scratch, job):
+    assert _largest_share(spark, job, scratch("tables"), MERGED_PARTITIONS) < 0.6
