@@ -200,6 +200,6 @@ def test_a_large_table_is_made_distinct_in_several_tasks(spark, scratch, job):
     assert _largest_share(spark, job, scratch("tables")) < 0.6
 
 
-@pytest.mark.parametrize("job", [quality.inconsistent_bars])
+@pytest.mark.parametrize("job", [quality.inconsistent_bars, bars.projected_prices])
 def test_partitions_of_a_large_table_are_not_merged(spark, scratch, job):
     assert _largest_share(spark, job, scratch("tables"), MERGED_PARTITIONS) < 0.6
