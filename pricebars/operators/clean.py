@@ -14,6 +14,8 @@ from ..session import input_bytes
 
 # A task that gathers distinct bars holds some 25 times the bytes that they take in a Parquet file.
 TASK_BYTES = 8 << 20
+# It may take this many times as much where more partitions would make the tasks that read the bars sort them in memory.
+UNSORTED_SHARE = 4
 # More shuffle partitions than this are for the session to ask for.
 MOST_PARTITIONS = 10_000
 
@@ -42,14 +44,21 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     (equal floats may differ in their bits); a task then holds the rows of one shuffle partition. A table of
     more than ``TASK_BYTES`` gets one for every so many bytes, and enough to keep all cores busy. Their number
     is given, as adaptive execution would otherwise merge them into ones that grow with the table.
+
+    Above ``spark.shuffle.sort.bypassMergeThreshold`` partitions, a task that reads bars holds all those of its
+    split to sort them. Up to ``UNSORTED_SHARE`` times ``TASK_BYTES`` a partition, their number stays at that.
     """
     exact = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, (StringType, IntegralType, DatetimeType))]
     if not exact:
         return df.distinct()
-    partitions = min(-(-input_bytes(df) // TASK_BYTES), MOST_PARTITIONS)
+    size = input_bytes(df)
+    partitions = min(-(-size // TASK_BYTES), MOST_PARTITIONS)
     if partitions <= 1:
         return df.repartition(*exact).distinct()
     spark = df.sparkSession
+    unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if size <= unsorted * UNSORTED_SHARE * TASK_BYTES:
+        partitions = min(partitions, unsorted)
     busy = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return df.repartition(max(partitions, busy), *exact).distinct()
 

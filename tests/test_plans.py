@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from pricebars.operators import clean
 from pricebars.plans import bars, landing
+from pricebars.session import input_bytes
 
 
 def physical(df) -> str:
@@ -79,3 +81,16 @@ def test_bars_are_shuffled_before_distinct_rows_are_gathered(spark, sf001):
     plan = physical(bars.cleaned_bars(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
+
+
+@pytest.mark.parametrize("tasks, partitions", [(100, 100), (300, 200), (900, 900)])
+def test_tasks_that_read_bars_sort_them_only_for_very_large_tables(spark, scratch, monkeypatch, tasks, partitions):
+    # Spark sorts a task's output in memory where there are more than 200 shuffle partitions.
+    folder = scratch("tables")
+    # Bars made up for the test.
+    rows = spark.range(20_000).selectExpr("'S' AS symbol", "id AS run_ts", "CAST(rand(1) AS float) AS close")
+    rows.write.parquet(f"{folder}/price_bars.parquet")
+    size = input_bytes(bars.raw_bars(spark, folder))
+    monkeypatch.setattr(clean, "TASK_BYTES", -(-size // tasks))
+    found = re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", physical(bars.distinct_bars(spark, folder)))
+    assert int(found[1]) == pytest.approx(partitions, rel=0.01)
