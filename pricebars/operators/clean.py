@@ -36,31 +36,37 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     return df.where(complete_row(df))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row; NULLs equal NULLs and NaNs equal NaNs.
+def shuffled_bars(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """The same rows, with those of equal ``keys`` in one task, which holds no more of them however large the table is.
 
-    Bars hardly ever repeat, so gathering distinct rows before the shuffle would fill a task's memory with
-    nearly all the rows that it scans. They are shuffled first, by the columns that aren't floating-point
-    (equal floats may differ in their bits); a task then holds the rows of one shuffle partition. A table of
-    more than ``TASK_BYTES`` gets one for every so many bytes, and enough to keep all cores busy. Their number
-    is given, as adaptive execution would otherwise merge them into ones that grow with the table.
+    A table of more than ``TASK_BYTES`` gets a shuffle partition for every so many bytes, and enough to keep
+    all cores busy. Their number is given, as adaptive execution would otherwise merge them into ones that
+    grow with the table, and hold more rows the fewer columns are shuffled.
 
     Above ``spark.shuffle.sort.bypassMergeThreshold`` partitions, a task that reads bars holds all those of its
     split to sort them. Up to ``UNSORTED_SHARE`` times ``TASK_BYTES`` a partition, their number stays at that.
     """
-    exact = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, (StringType, IntegralType, DatetimeType))]
-    if not exact:
-        return df.distinct()
     size = input_bytes(df)
     partitions = min(-(-size // TASK_BYTES), MOST_PARTITIONS)
     if partitions <= 1:
-        return df.repartition(*exact).distinct()
+        return df.repartition(*keys)
     spark = df.sparkSession
     unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
     if size <= unsorted * UNSORTED_SHARE * TASK_BYTES:
         partitions = min(partitions, unsorted)
     busy = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(max(partitions, busy), *exact).distinct()
+    return df.repartition(max(partitions, busy), *keys)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row per distinct row; NULLs equal NULLs and NaNs equal NaNs.
+
+    Bars hardly ever repeat, so gathering distinct rows before the shuffle would fill a task's memory with
+    nearly all the rows that it scans. They are shuffled first, by the columns that aren't floating-point
+    (equal floats may differ in their bits); a task then holds the rows of one shuffle partition.
+    """
+    exact = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, (StringType, IntegralType, DatetimeType))]
+    return (shuffled_bars(df, *exact) if exact else df).distinct()
 
 
 def clean_bars(df: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import with_calendar
+from ..functions.calendar import calendar_month, calendar_year, with_calendar
 from ..schema import COMPANY, MONTH, RUN_TS, TIME, YEAR
+from .clean import shuffled_bars
 
 
 def newest_runs(df: DataFrame, company: str, run: str) -> DataFrame:
@@ -30,7 +31,10 @@ def keep_newest_run_of_day(bars: DataFrame) -> DataFrame:
     """Bars of the newest run that has any on their day, per COMPANY; adds YEAR, MONTH and DAY.
 
     The bars are shuffled once, by company and month; later steps per month or day find them in place.
+    YEAR, MONTH and DAY are worked out behind the shuffle, which needn't carry them.
     """
-    dated = with_calendar(bars).withColumn("DAY", F.to_date(TIME)).repartition(COMPANY, YEAR, MONTH)
+    time = F.col(TIME)
+    monthly = shuffled_bars(bars, COMPANY, calendar_year(time), calendar_month(time))
+    dated = with_calendar(monthly).withColumn("DAY", F.to_date(time))
     day = Window.partitionBy(COMPANY, YEAR, MONTH, "DAY")
     return dated.withColumn("_newest", F.max(RUN_TS).over(day)).where(F.col(RUN_TS) == F.col("_newest")).drop("_newest")

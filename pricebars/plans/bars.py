@@ -219,8 +219,10 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     Of several bars at one time the one with the greatest close counts, then volume, open, high and low.
     """
     bars = keep_newest_run_of_day(drop_incomplete_rows(as_run_series(raw_bars(spark, data_dir))))
+    # The close is also gathered by itself, so jobs that need no other price don't shuffle the rest of the bar.
     chosen = F.max(F.struct(CLOSE, "VOLUME", "OPEN", "HIGH", "LOW")).alias("_bar")
-    one = bars.groupBy(COMPANY, YEAR, MONTH, "DAY", TIME).agg(chosen).select(COMPANY, YEAR, MONTH, "DAY", TIME, "_bar.*")
+    one = bars.groupBy(COMPANY, YEAR, MONTH, "DAY", TIME).agg(F.max(CLOSE).alias(CLOSE), chosen)
+    one = one.select(COMPANY, YEAR, MONTH, "DAY", TIME, CLOSE, *[F.col("_bar")[c].alias(c) for c in ("VOLUME", "OPEN", "HIGH", "LOW")])
     return one.groupBy(COMPANY, YEAR, MONTH, "DAY").agg(
         F.min_by("OPEN", TIME).alias("OPEN"), F.max("HIGH").alias("HIGH"), F.min("LOW").alias("LOW"),
         F.max_by(CLOSE, TIME).alias("CLOSE"), F.sum("VOLUME").alias("VOLUME"), F.count(F.lit(1)).alias("BARS"),

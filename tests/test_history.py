@@ -67,6 +67,26 @@ def test_constant_and_equal_returns(spark, scratch):
     assert most_correlated(frame.limit(0), scratch("returns"), 2, 20).collect() == []
 
 
+def test_daily_bars_of_odd_rows(spark, scratch):
+    at = lambda day, hour: dt.datetime(2022, 5, day, hour)
+    nan, day = float("nan"), lambda d: dt.date(2022, 5, d)
+    # Bars made up for the test: repeats, several bars at one time, incomplete ones, and days that a newer run covers in part.
+    rows = [
+        ("A", 1, at(2, 10), 1.0, 9.0, 1.0, 5.0, 10), ("A", 1, at(2, 11), 2.0, 8.0, 2.0, 6.0, 10),
+        ("A", 2, at(2, 10), 3.0, 7.0, 3.0, 4.0, 20), ("A", 2, at(2, 10), 3.0, 7.0, 3.0, 4.0, 20),
+        ("A", 2, at(2, 12), 2.0, 6.0, 1.0, 3.0, 5), ("A", 2, at(2, 12), 1.0, 5.0, 2.0, 3.0, 7), ("A", 2, at(2, 12), 9.0, 9.0, 9.0, 2.0, 9),
+        ("A", 3, at(2, 13), 1.0, 1.0, 1.0, None, 1), ("A", 3, at(2, 13), nan, 1.0, 1.0, 1.0, 1), ("A", 3, None, 1.0, 1.0, 1.0, 1.0, 1),
+        ("A", 1, at(3, 10), 1.0, 2.0, 1.0, 0.0, 1), ("", 1, at(3, 10), 1.0, 2.0, 1.0, 2.0, 1), (None, 1, at(3, 10), 1.0, 2.0, 1.0, 2.0, 1),
+    ]
+    schema = "symbol string, run_ts long, time timestamp_ntz, open float, high float, low float, close float, volume int"
+    folder = scratch("tables")
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/price_bars.parquet")
+    assert sorted(map(tuple, daily_bars(spark, folder).collect())) == [
+        ("", day(3), 1.0, 2.0, 1.0, 2.0, 1, 1), ("A", day(2), 3.0, 7.0, 2.0, 3.0, 27, 2), ("A", day(3), 1.0, 2.0, 1.0, 0.0, 1, 1),
+    ]
+    assert daily_returns(daily_bars(spark, folder)).collect() == []
+
+
 def _check_ranges(spark, bars, ranges):
     closes = {}
     for row in bars.select("COMPANY", "TIME", "CLOSE").collect():

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from pricebars.operators import clean
-from pricebars.plans import bars, landing
+from pricebars.plans import bars, history, landing
 from pricebars.session import input_bytes
 
 
@@ -94,3 +94,16 @@ def test_tasks_that_read_bars_sort_them_only_for_very_large_tables(spark, scratc
     monkeypatch.setattr(clean, "TASK_BYTES", -(-size // tasks))
     found = re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", physical(bars.distinct_bars(spark, folder)))
     assert int(found[1]) == pytest.approx(partitions, rel=0.01)
+
+
+def test_daily_returns_shuffle_only_the_close_of_a_bar(spark, sf001):
+    plan = physical(history.daily_returns(bars.daily_bars(spark, sf001)))
+    shuffled = plan.split("REPARTITION_BY_", 1)[1].split("Project [", 1)[1].split("\n", 1)[0]
+    assert re.findall(r" AS (\w+)#", shuffled) == ["COMPANY", "RUN_TS", "TIME", "CLOSE"]
+    # The steps per day find the bars of a month in place; only daily closes move again, to their company.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_newest_runs_of_days_are_chosen_in_more_tasks_for_larger_tables(spark, sf001, monkeypatch):
+    monkeypatch.setattr(clean, "TASK_BYTES", -(-input_bytes(bars.raw_bars(spark, sf001)) // 50))
+    assert re.search(r"hashpartitioning\(.*, (50|49)\), REPARTITION_BY_NUM", physical(bars.daily_bars(spark, sf001)))
