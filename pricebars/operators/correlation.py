@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from ..schema import COMPANY
 
-#: Companies in a block, on average.
-BLOCK = 256
+#: Companies in a block, on average. Every history goes to as many tasks as there are blocks.
+BLOCK = 512
+#: Companies of a block whose days are laid out as a matrix at a time.
+TILE = 64
 #: Correlations from sums may be off by this much.
 ROUNDING = 1e-6
 _RESULT = "COMPANY string, PARTNER string, CORRELATION double, DAYS long"
@@ -30,18 +32,15 @@ def correlation(one: np.ndarray, two: np.ndarray) -> float | None:
     return float(np.clip((one * two).sum() / np.sqrt((one * one).sum() * (two * two).sum()), -1, 1))
 
 
-def best_partners(names: list[str], days: list[np.ndarray], returns: list[np.ndarray], left: np.ndarray,
-                  right: np.ndarray, partners: int, min_days: int) -> list[tuple]:
-    """(company, partner, correlation, common days) of the best partners across two groups of companies, from both sides.
-
-    ``left`` and ``right`` are the numbers of the companies in the groups; they may be the same group.
-    """
-    columns, places = np.unique(np.concatenate(days), return_inverse=True)
-    rows = np.repeat(np.arange(len(names)), [len(each) for each in days])
-    values, known = np.zeros((2, len(names), len(columns)))
+def rough_correlations(days: list[np.ndarray], returns: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The common days and the correlation, by sums, of each company of ``left`` with each of ``right``; infinite where rounding may hide it."""
+    chosen = np.concatenate([left, right])
+    columns, places = np.unique(np.concatenate([days[i] for i in chosen]), return_inverse=True)
+    rows = np.repeat(np.arange(len(chosen)), [len(days[i]) for i in chosen])
+    values, known = np.zeros((2, len(chosen), len(columns)))
     known[rows, places] = 1
-    values[rows, places] = np.concatenate([each - each.mean() for each in returns])
-    a, b, has_a, has_b = values[left], values[right], known[left], known[right]
+    values[rows, places] = np.concatenate([returns[i] - returns[i].mean() for i in chosen])
+    (a, b), (has_a, has_b) = np.split(values, [len(left)]), np.split(known, [len(left)])
     n = has_a @ has_b.T
     with np.errstate(divide="ignore", invalid="ignore"):
         sum_a, sum_b = a @ has_b.T, has_a @ b.T
@@ -51,7 +50,20 @@ def best_partners(names: list[str], days: list[np.ndarray], returns: list[np.nda
     # Next to no spread leaves rounding error only: such pairs are always looked at again.
     whole_a, whole_b = (a * a).sum(1)[:, None], (b * b).sum(1)[None]
     unsure = ~np.isfinite(rough) | (spread_a <= ROUNDING * whole_a) | (spread_b <= ROUNDING * whole_b)
-    rough = np.where(unsure, np.inf, rough)
+    return n, np.where(unsure, np.inf, rough)
+
+
+def best_partners(names: list[str], days: list[np.ndarray], returns: list[np.ndarray], left: np.ndarray,
+                  right: np.ndarray, partners: int, min_days: int) -> list[tuple]:
+    """(company, partner, correlation, common days) of the best partners across two groups of companies, from both sides.
+
+    ``left`` and ``right`` are the numbers of the companies in the groups; they may be the same group.
+    """
+    n, rough = np.empty((2, len(left), len(right)))
+    for i in range(0, len(left), TILE):
+        for j in range(0, len(right), TILE):
+            tile = np.s_[i : i + TILE, j : j + TILE]
+            n[tile], rough[tile] = rough_correlations(days, returns, left[i : i + TILE], right[j : j + TILE])
     rough[(n < min_days) | (left[:, None] == right[None])] = -np.inf
 
     exact: dict[tuple[int, int], tuple | None] = {}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricebars.operators.correlation import correlation, most_correlated
+from pricebars.operators.correlation import best_partners, correlation, most_correlated
 from pricebars.operators.price_ranges import add_price_ranges, price_ranges
 from pricebars.operators.splits import split_adjusted_profit
 from pricebars.plans.history import correlated_companies, daily_returns, monthly_price_ranges
@@ -67,6 +67,20 @@ def test_constant_and_equal_returns(spark, scratch):
     assert most_correlated(frame.limit(0), scratch("returns"), 2, 20).collect() == []
 
 
+@pytest.mark.parametrize("same", [True, False])
+def test_partners_do_not_depend_on_the_size_of_tiles(monkeypatch, same):
+    rng = np.random.default_rng(2)
+    days = [np.sort(rng.choice(60, rng.integers(1, 60), replace=False)) for _ in range(23)]
+    returns = [rng.normal(size=len(each)) for each in days]
+    names, left = [f"C{i:02d}" for i in range(23)], np.arange(23) if same else np.arange(0, 23, 2)
+    right = left if same else np.arange(1, 23, 2)
+    found = {}
+    for tile in (5, 100):
+        monkeypatch.setattr("pricebars.operators.correlation.TILE", tile)
+        found[tile] = best_partners(names, days, returns, left, right, 3, 10)
+    assert found[5] and found[5] == found[100]
+
+
 def test_daily_bars_of_odd_rows(spark, scratch):
     at = lambda day, hour: dt.datetime(2022, 5, day, hour)
     nan, day = float("nan"), lambda d: dt.date(2022, 5, d)
