Shuffle the bars of newest runs once in month_coverage

Symptom: month_coverage shuffled 244 MB over 0.07 GB of bars.
Evidence: 146 MB were the bars of all runs, shuffled to join the list of newest runs, which Spark took for nearly as large as the bars. The bars of the newest runs then moved again to remove repeats (64 MB) and to be counted per day (31 MB).
Fix: For a large table the list of newest runs is written first, so Spark plans the join by its true size and filters the bars where they are read; it broadcasts the list only below its own limit. Repeats are removed by run and month, where the months are then summed up in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 304 -> 254 s, shuffle 2.82 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 107 -> 139 MB; at 6 GB of input CPU 1039 -> 748 s, shuffle 18.13 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.53 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 155 -> 273 MB; with hot keys, at 1 GB of input CPU 287 -> 241 s, shuffle 2.36 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 101 -> 136 MB.

@@ -6,6 +6,8 @@ narrow, pushable filter that shrinks the data before the distinct shuffles it.
 Nothing else is removed: zero prices, odd times and revised bars stay.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, DoubleType, FloatType, IntegralType, StringType
@@ -36,7 +38,7 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     return df.where(complete_row(df))
 
 
-def shuffled_bars(df: DataFrame, *keys: str | Column) -> DataFrame:
+def shuffled_bars(df: DataFrame, *keys: str | Column, share: int = 1) -> DataFrame:
     """The same rows, with those of equal ``keys`` in one task, which holds no more of them however large the table is.
 
     A table of more than ``TASK_BYTES`` gets a shuffle partition for every so many bytes, and enough to keep
@@ -45,8 +47,10 @@ def shuffled_bars(df: DataFrame, *keys: str | Column) -> DataFrame:
 
     Above ``spark.shuffle.sort.bypassMergeThreshold`` partitions, a task that reads bars holds all those of its
     split to sort them. Up to ``UNSORTED_SHARE`` times ``TASK_BYTES`` a partition, their number stays at that.
+
+    Where several steps in a row gather the rows of a partition, ``share`` is their number, and partitions are so much smaller.
     """
-    size = input_bytes(df)
+    size = input_bytes(df) * share
     partitions = min(-(-size // TASK_BYTES), MOST_PARTITIONS)
     if partitions <= 1:
         return df.repartition(*keys)
@@ -58,17 +62,20 @@ def shuffled_bars(df: DataFrame, *keys: str | Column) -> DataFrame:
     return df.repartition(max(partitions, busy), *keys)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per distinct row; NULLs equal NULLs and NaNs equal NaNs.
 
     Bars hardly ever repeat, so gathering distinct rows before the shuffle would fill a task's memory with
     nearly all the rows that it scans. They are shuffled first, by the columns that aren't floating-point
     (equal floats may differ in their bits); a task then holds the rows of one shuffle partition.
+    With ``keys``, they are shuffled by those instead, and later steps per key find their rows in place.
     """
     exact = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, (StringType, IntegralType, DatetimeType))]
+    if keys:
+        return shuffled_bars(df, *keys, share=2).distinct()
     return (shuffled_bars(df, *exact) if exact else df).distinct()
 
 
-def clean_bars(df: DataFrame) -> DataFrame:
-    """Distinct rows with no NULL and no NaN. Idempotent."""
-    return distinct_rows(drop_incomplete_rows(df))
+def clean_bars(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Distinct rows with no NULL and no NaN, shuffled by ``keys`` if given. Idempotent."""
+    return distinct_rows(drop_incomplete_rows(df), keys)

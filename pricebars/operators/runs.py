@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_month, calendar_year, with_calendar
 from ..schema import COMPANY, MONTH, RUN_TS, TIME, YEAR
-from .clean import shuffled_bars
+from ..session import fresh_path, input_bytes
+from .clean import TASK_BYTES, shuffled_bars
 
 
 def newest_runs(df: DataFrame, company: str, run: str) -> DataFrame:
@@ -23,8 +24,18 @@ def newest_runs(df: DataFrame, company: str, run: str) -> DataFrame:
 
 
 def keep_newest_run(df: DataFrame, company: str, run: str) -> DataFrame:
-    """Rows of ``df`` that belong to their company's newest run."""
-    return df.join(newest_runs(df.select(company, run), company, run), [company, run], "left_semi")
+    """Rows of ``df`` that belong to their company's newest run.
+
+    Spark takes the list of newest runs for nearly as large as the table that it comes from, and would shuffle
+    the rows of all runs to join them. For a large table the list is written to the shared folder first, so
+    the join is planned by its true size.
+    """
+    newest = newest_runs(df.select(company, run), company, run)
+    if input_bytes(df) > TASK_BYTES:
+        path = fresh_path(df.sparkSession, "newest-runs")
+        newest.write.parquet(path)
+        newest = df.sparkSession.read.schema(newest.schema).parquet(path)
+    return df.join(newest, [company, run], "left_semi")
 
 
 def keep_newest_run_of_day(bars: DataFrame) -> DataFrame:

@@ -169,20 +169,18 @@ def boundary_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each company-month the newest run's clean bars cover.
 
-    Days are counted per (run, month, date) first and then per month, and the
-    run stays in both keys (each company has one newest run), so both
-    aggregations and the repeat removal reuse the join's partitioning by
-    (company, run).
+    The bars of the newest runs are shuffled once, by run and month: repeats are removed and months
+    summed up in place (each company has one newest run). Days are counted as the set bits of a number with one
+    for each day of the month, which takes no step of its own.
     """
-    clean = clean_bars(newest_run_bars(as_run_series(raw_bars(spark, data_dir))))
-    per_day = with_calendar(clean).groupBy(*SERIES, YEAR, MONTH, F.to_date(TIME).alias("_day")).agg(
-        F.min(TIME).alias("_first"), F.max(TIME).alias("_last"), F.count(F.lit(1)).alias("_bars")
-    )
-    return per_day.groupBy(*SERIES, YEAR, MONTH).agg(
-        F.min("_first").alias("FIRST_TIME"),
-        F.max("_last").alias("LAST_TIME"),
-        F.sum("_bars").alias("BARS"),
-        F.count(F.lit(1)).alias("TRADING_DAYS"),
+    newest = with_calendar(newest_run_bars(as_run_series(raw_bars(spark, data_dir))))
+    clean = clean_bars(newest, (*SERIES, YEAR, MONTH))
+    day = F.call_function("shiftleft", F.lit(1), F.dayofmonth(TIME) - 1)
+    return clean.groupBy(*SERIES, YEAR, MONTH).agg(
+        F.min(TIME).alias("FIRST_TIME"),
+        F.max(TIME).alias("LAST_TIME"),
+        F.count(F.lit(1)).alias("BARS"),
+        F.bit_count(F.bit_or(day)).cast("long").alias("TRADING_DAYS"),
     ).select(COMPANY, YEAR, MONTH, "FIRST_TIME", "LAST_TIME", "BARS", "TRADING_DAYS")
 
 

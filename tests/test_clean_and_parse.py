@@ -203,3 +203,24 @@ def test_a_large_table_is_made_distinct_in_several_tasks(spark, scratch, job):
 @pytest.mark.parametrize("job", [quality.inconsistent_bars, bars.projected_prices])
 def test_partitions_of_a_large_table_are_not_merged(spark, scratch, job):
     assert _largest_share(spark, job, scratch("tables"), MERGED_PARTITIONS) < 0.6
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_month_coverage_of_odd_rows(spark, scratch, monkeypatch, large):
+    if large:
+        monkeypatch.setattr("pricebars.operators.runs.TASK_BYTES", 1)
+    at = lambda month, day, hour=10: dt.datetime(2022, month, day, hour)
+    # Bars made up for the test: repeats, a revised bar, missing values, and a newest run without a complete bar.
+    rows = [
+        ("A", 1, at(1, 5), 1.0, 5), ("A", 2, at(1, 1), 1.0, 5), ("A", 2, at(1, 1), 1.0, 5), ("A", 2, at(1, 1), 2.0, 5),
+        ("A", 2, at(1, 31, 9), 1.0, 5), ("A", 2, at(1, 31, 11), 1.0, 5), ("A", 2, at(1, 31, 12), None, 5), ("A", 2, at(3, 2), 1.0, 5),
+        ("B", 1, at(1, 5), 1.0, 5), ("B", 2, at(1, 5), float("nan"), 5), ("B", 2, None, 1.0, 5),
+        ("C", 1, at(2, 5), 1.0, 5), ("C", None, at(2, 6), 1.0, 5), (None, 3, at(2, 5), 1.0, 5), ("", 7, at(2, 28), 1.0, 5),
+    ]
+    folder = scratch("tables")
+    schema = "symbol string, run_ts long, time timestamp_ntz, close float, volume int"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/price_bars.parquet")
+    assert sorted(map(tuple, bars.newest_month_coverage(spark, folder).collect())) == [
+        ("", 2022, 2, at(2, 28), at(2, 28), 1, 1), ("A", 2022, 1, at(1, 1), at(1, 31, 11), 4, 2),
+        ("A", 2022, 3, at(3, 2), at(3, 2), 1, 1), ("C", 2022, 2, at(2, 5), at(2, 5), 1, 1),
+    ]

@@ -107,3 +107,15 @@ def test_daily_returns_shuffle_only_the_close_of_a_bar(spark, sf001):
 def test_newest_runs_of_days_are_chosen_in_more_tasks_for_larger_tables(spark, sf001, monkeypatch):
     monkeypatch.setattr(clean, "TASK_BYTES", -(-input_bytes(bars.raw_bars(spark, sf001)) // 50))
     assert re.search(r"hashpartitioning\(.*, (50|49)\), REPARTITION_BY_NUM", physical(bars.daily_bars(spark, sf001)))
+
+
+def test_coverage_shuffles_the_bars_of_newest_runs_once(spark, sf001, monkeypatch):
+    monkeypatch.setattr("pricebars.operators.runs.TASK_BYTES", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        # The table is larger than what may be broadcast, its list of newest runs is not.
+        assert input_bytes(bars.raw_bars(spark, sf001)) > 100 << 10
+        plan = physical(bars.newest_month_coverage(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
