@@ -45,7 +45,7 @@ def keep_newest_run_of_day(bars: DataFrame) -> DataFrame:
     YEAR, MONTH and DAY are worked out behind the shuffle, which needn't carry them.
     """
     time = F.col(TIME)
-    monthly = shuffled_bars(bars, COMPANY, calendar_year(time), calendar_month(time))
+    monthly = shuffled_bars(bars, COMPANY, calendar_year(time), calendar_month(time), share=2)
     dated = with_calendar(monthly).withColumn("DAY", F.to_date(time))
     day = Window.partitionBy(COMPANY, YEAR, MONTH, "DAY")
     return dated.withColumn("_newest", F.max(RUN_TS).over(day)).where(F.col(RUN_TS) == F.col("_newest")).drop("_newest")

@@ -106,7 +106,7 @@ def test_daily_returns_shuffle_only_the_close_of_a_bar(spark, sf001):
 
 def test_newest_runs_of_days_are_chosen_in_more_tasks_for_larger_tables(spark, sf001, monkeypatch):
     monkeypatch.setattr(clean, "TASK_BYTES", -(-input_bytes(bars.raw_bars(spark, sf001)) // 50))
-    assert re.search(r"hashpartitioning\(.*, (50|49)\), REPARTITION_BY_NUM", physical(bars.daily_bars(spark, sf001)))
+    assert re.search(r"hashpartitioning\(.*, (100|99)\), REPARTITION_BY_NUM", physical(bars.daily_bars(spark, sf001)))
 
 
 def test_coverage_shuffles_the_bars_of_newest_runs_once(spark, sf001, monkeypatch):
